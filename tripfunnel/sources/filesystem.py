@@ -1,0 +1,41 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``."""
+    filesystem, target = _resolve(spark, path)
+    return filesystem.exists(target)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The fully qualified paths that match ``pattern``, sorted."""
+    filesystem, target = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(target) or ())
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small UTF-8 file, failing if it exists."""
+    filesystem, target = _resolve(spark, path)
+    stream = filesystem.create(target, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``. It is removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    filesystem, folder = _resolve(spark, path)
+    filesystem.mkdirs(folder)
+    filesystem.deleteOnExit(folder)
+    return path
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

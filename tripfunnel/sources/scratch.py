@@ -1,0 +1,74 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+
+from tripfunnel.sources import filesystem
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_WORD_BYTES = 8
+
+
+class Materialized(NamedTuple):
+    """A table that has been computed once, with its measured size."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tripfunnel-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for files that only this application needs."""
+    return f"{filesystem.create_temporary_folder(spark, shared_folder(spark))}/files"
+
+
+def temporary_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that later reads skip columns and partitions."""
+    path = temporary_path(rows.sparkSession)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into the shared folder and continue from there, without their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> Materialized:
+    """Checkpoint ``rows`` and measure them in the same pass."""
+    size = Observation()
+    measures = F.count("*").alias("rows"), F.sum(_row_bytes(rows.schema)).alias("bytes")
+    stored = checkpoint(rows.observe(size, *measures))
+    measured = size.get
+    return Materialized(stored, measured["rows"], measured["bytes"] or 0)
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """Roughly what a row takes in memory: a word per field, plus its text and nested values."""
+    total = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            total += F.coalesce(F.octet_length(field.name) + _WORD_BYTES, F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            as_text = F.octet_length(F.col(field.name).cast("string")).cast("bigint")
+            total += F.coalesce(as_text * 3, F.lit(0))
+    return total
