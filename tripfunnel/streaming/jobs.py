@@ -1,0 +1,67 @@
+"""Jobs that stream a stored log into a sink in several batches.
+
+Run again with the same results folder, a job takes in only what the log has gained since. To
+follow a folder in which files keep arriving, give the same kind of sink to ``runner.follow``.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripfunnel.plans.context import JobContext
+from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
+from tripfunnel.streaming.events import CleanEventSink
+from tripfunnel.streaming.runner import replay
+from tripfunnel.streaming.timelines import FinishedSessionSink, LiveScoreSink, RevisedFeatureSink
+
+N_BATCHES = 3
+
+
+def stream_clean_events(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Clean the log continuously into a table that has each event once, however late it comes."""
+    job = JobContext(spark, data_dir, results_dir)
+    return replay(job.log, "seq", CleanEventSink(job.results / "streamed_events"), n_batches)
+
+
+def stream_user_features(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Maintain sequence and session features from a stream, revising them for late events."""
+    job = JobContext(spark, data_dir, results_dir)
+    sink = RevisedFeatureSink(job.results / "streamed_features", job.position_lookup())
+    return replay(job.log, "seq", sink, n_batches)
+
+
+def stream_booking_sessions(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Report, as each booking arrives, how many attempts and routes led to it."""
+    job = JobContext(spark, data_dir, results_dir)
+    return replay(job.log, "seq", FinishedSessionSink(job.results / "streamed_sessions"), n_batches)
+
+
+def stream_score_events(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Score each event with the stored model as it arrives, from what was known by then."""
+    job = JobContext(spark, data_dir, results_dir)
+    sink = LiveScoreSink(job.results / "streamed_scores", job.position_lookup(), job.forest())
+    return replay(job.log, "seq", sink, n_batches)
+
+
+def stream_hourly_conversion(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Keep hourly counts of searches and bookings per destination country."""
+    job = JobContext(spark, data_dir, results_dir)
+    sink = HourlyConversionSink(job.results / "hourly_conversion", job.airport_lookup())
+    return replay(job.log, "seq", sink, n_batches)
+
+
+def stream_model_monitor(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+) -> DataFrame:
+    """Track each served model's daily volume, faults, calibration and errors."""
+    job = JobContext(spark, data_dir, results_dir)
+    sink = ModelMonitorSink(job.results / "model_monitor")
+    return replay(job.table("score_log"), "score_id", sink, n_batches)

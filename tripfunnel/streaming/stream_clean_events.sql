@@ -1,0 +1,2 @@
+-- uses: clean_events
+SELECT * EXCLUDE (seq) FROM clean_events
