@@ -40,6 +40,10 @@ _TRIP = ("origin", "destination", "num_adults", "num_children")
 _TRIP_DATES = ("date_from", "date_to")
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Timelines:
     """Clean events, laid out for work along each user's timeline. No user is in two parts."""
@@ -54,29 +58,16 @@ class Timelines:
             "user_id", F.col("ts").try_cast("timestamp_ntz").alias("ts"), "seq"
         )
         cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, log.count())
-        return cls._lay_out(usable_rows(log), cuts, EVENT_TIME_ORDER, distinct_events)
+        return cls(_lay_out(log, cuts, usable_rows, distinct_events), EVENT_TIME_ORDER)
 
     @classmethod
     def from_events(
-        cls,
-        events: DataFrame,
-        order: tuple[str, ...] = EVENT_TIME_ORDER,
-        first_step: Step = lambda events: events,
+        cls, events: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER, dedupe: Step = _unchanged
     ) -> Timelines:
-        """The timelines of typed events. ``first_step`` may still remove copies from them."""
+        """The timelines of typed events, which are distinct or become so through ``dedupe``."""
         events, n_rows, _ = materialize(events)
-        return cls._lay_out(events, Cuts.find(events, _USER, order, n_rows), order, first_step)
-
-    @classmethod
-    def _lay_out(
-        cls, rows: DataFrame, cuts: Cuts, order: tuple[str, ...], first_step: Step
-    ) -> Timelines:
-        if not cuts.points:
-            return cls((first_step(rows.repartition("user_id")),), order)
-        is_heavy = F.col("user_id").isin(sorted({point["user_id"] for point in cuts.points}))
-        ordinary = first_step(rows.where(~is_heavy).repartition("user_id"))
-        heavy = cuts.assign(first_step(rows.where(is_heavy)))
-        return cls((ordinary, heavy), order)
+        cuts = Cuts.find(events, _USER, order, n_rows)
+        return cls(_lay_out(events, cuts, _unchanged, dedupe), order)
 
     def events(self) -> DataFrame:
         """All events as one table, with the columns added so far."""
@@ -164,6 +155,15 @@ class Timelines:
         return mark(candidates).unionByName(in_slices.where("NOT is_new_route"))
 
 
+def _lay_out(rows: DataFrame, cuts: Cuts, parse: Step, dedupe: Step) -> tuple[DataFrame, ...]:
+    """The ordinary users' events by user and, if there are cuts, the heavy users' in slices."""
+    if not cuts.points:
+        return (dedupe(parse(rows).repartition("user_id")),)
+    is_heavy = F.col("user_id").isin(sorted({point["user_id"] for point in cuts.points}))
+    ordinary = dedupe(parse(rows.where(~is_heavy)).repartition("user_id"))
+    return ordinary, cuts.assign(dedupe(parse(rows.where(is_heavy))))
+
+
 def _settle(part: DataFrame) -> DataFrame:
     """Checkpoint a sliced part, because the next scan over it reads it twice."""
     return checkpoint(part) if SLICE in part.columns else part

@@ -8,7 +8,7 @@ file ``c`` in the place of ``a`` for all that follows.
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
+SQL_FILES = {path.stem: path for path in Path(__file__).parents[1].rglob("*.sql")}
 
 
 def statement(name: str) -> str:
@@ -18,7 +18,7 @@ def statement(name: str) -> str:
     def add(step: str, file: str) -> None:
         if step in steps:
             return
-        text = _FILES[file].read_text(encoding="utf-8")
+        text = SQL_FILES[file].read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 alias, _, replacement = used.partition("=")
