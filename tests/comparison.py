@@ -25,7 +25,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[dict]:
 
 
 def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict], tolerance: float = 1e-9
+    actual: DataFrame | pa.Table,
+    expected: DataFrame | pa.Table | list[dict],
+    tolerance: float = 1e-9,
 ) -> None:
     """Both have the same columns in the same order, and the same rows in any order."""
     found = rows_of(actual)
@@ -34,7 +36,7 @@ def assert_same_rows(
     for row, expected_row in zip(_sorted(found), _sorted(wanted), strict=True):
         assert list(row) == list(expected_row)
         if row != expected_row:
-            differing = [name for name in row if not _close(row[name], expected_row[name], tolerance)]
+            differing = [key for key in row if not _close(row[key], expected_row[key], tolerance)]
             assert not differing, f"{differing} differ:\n{row}\n{expected_row}"
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfunnel.models.forest import Node
 from tripfunnel.schema import CODED_INPUTS, EVENT_FIELDS, INPUT_TABLES, MODEL_INPUTS
-from tripfunnel.sources.tables import local_table
+from tripfunnel.scratch import local_table
 
 CRAWLER = 2**40 + 7
 HEADER = ",".join(EVENT_FIELDS)
@@ -77,7 +77,7 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for name, columns in INPUT_TABLES.items():
-        schema = pa.schema({column: _ARROW_TYPES.get(kind, _NODES) for column, kind in columns.items()})
+        schema = pa.schema({key: _ARROW_TYPES.get(kind, _NODES) for key, kind in columns.items()})
         table = pa.Table.from_pylist(tables.get(name, []), schema)
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -135,7 +135,8 @@ def odd_log(rng: random.Random, n_visits: int = 220) -> list[dict]:
         event(0, user_id=904, origin="A", destination="B-C"),
     ]
     rows += [dict(row) for row in rng.sample(rows, 40) + [event(0, user_id=905)] * n_visits]
-    rows.sort(key=lambda row: (row["ts"] or "") if rng.random() < 0.8 else rng.choice(_ODD_TIMES[:3]))
+    delays = _ODD_TIMES[:3]
+    rows.sort(key=lambda row: (row["ts"] or "") if rng.random() < 0.8 else rng.choice(delays))
     for place, row in enumerate(rows):
         row["seq"] = 2**33 + 3 * place
         row["received_at"] = datetime(2017, 4, 25) + timedelta(days=9) * place / len(rows)
@@ -179,7 +180,7 @@ def _odd_files(rng: random.Random, log: list[dict]) -> list[dict]:
     twice = text(fields, False, "\n") + "\n"
     texts = [
         twice,
-        "﻿" + text(fields[::-1], True, "\r\n"),
+        "\N{BYTE ORDER MARK}" + text(fields[::-1], True, "\r\n"),
         "\n".join([HEADER, *damaged]),
         *(None, "", HEADER, "status,message\n503,not ready\n", f"\n{HEADER}\n{good}"),
         *(f"{header}\n{good}" for header in (HEADER + ",x", HEADER.replace("origin", "ts"))),
@@ -214,7 +215,7 @@ def _odd_cache() -> list[dict]:
 def _odd_places(rng: random.Random) -> list[dict]:
     places = [
         *((-17.0, -179.8, "Across"), (-17.0, 179.0, "Same side"), (89.0, 170.0, "Far North")),
-        *((10.0, 0.0, ""), (10.0, 0.0, None), (10.5, 0.0, "Tie, first"), (10.5, 0.0, "Tie, second")),
+        *((10.0, 0.0, ""), (10.0, 0.0, None), (10.5, 0.0, "Tie, won"), (10.5, 0.0, "Tie, lost")),
         *((-60.0, 260.0, "Off the map"), (None, -100.0, "Nowhere"), (-61.8, -100.0, "Too far")),
         *((rng.uniform(-3, 16), rng.uniform(5, 23), rng.choice([" Ä ", "NA"])) for _ in range(200)),
         *((50.0 + rng.gauss(0, 0.05), 8.0 + rng.gauss(0, 0.05), "Crowded") for _ in range(200)),

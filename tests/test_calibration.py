@@ -14,7 +14,8 @@ from tripfunnel.plans.scoring.jobs import calibrate_stored_model
 
 EIGHT_SCORES = [
     {"model_name": "m", "score": score, "booked": booked}
-    for score, booked in [(0, 0), (0.1, 0), (0.3, 1), (0.3, 0), (0.6, 0), (0.7, 1), (0.9, 0), (1, 1)]
+    for booked, scores in enumerate([(0, 0.1, 0.3, 0.6, 0.9), (0.3, 0.7, 1)])
+    for score in scores
 ]
 
 
@@ -25,7 +26,8 @@ def scores(odd_data):
 
 @pytest.fixture(scope="module")
 def sigmoid_values(spark, odd_data):
-    return dict(jobs.sigmoid_calibration(spark, odd_data).select("score_id", "calibrated").collect())
+    calibrated = jobs.sigmoid_calibration(spark, odd_data)
+    return dict(calibrated.select("score_id", "calibrated").collect())
 
 
 def isotonic_values(fitted_on, rows, balanced=True):
@@ -35,10 +37,10 @@ def isotonic_values(fitted_on, rows, balanced=True):
 
 
 def test_isotonic_map_pools_interpolates_and_keeps_its_end_values(spark):
-    steps = fit_isotonic(frame(spark, "score_log", EIGHT_SCORES[1:-1] + EIGHT_SCORES[1:2]))
+    steps = fit_isotonic(frame(spark, "score_log", EIGHT_SCORES[1:-1]))
     probes = frame(spark, "score_log", [{"score": score} for score in (0, 0.2, 0.5, 0.8, 1)])
     found = apply_isotonic(probes, steps).toArrow().sort_by("score")["calibrated"].to_pylist()
-    assert found == pytest.approx([0, 7 / 22, 7 / 11, 7 / 9, 7 / 9])
+    assert found == pytest.approx([0, 0.3, 0.6, 0.75, 0.75])
 
 
 def test_sigmoid_of_eight_scores(spark):
@@ -70,12 +72,14 @@ def test_sigmoid_calibration_is_a_logistic_curve_with_no_gradient_left(scores, s
             gradient = basis @ (brute_force.class_weights(booked) * (calibrated - targets))
             assert gradient == pytest.approx([0, 0], abs=1e-5)
             log_odds = np.log(calibrated / (1 - calibrated))
-            assert np.linalg.lstsq(basis.T, log_odds)[0] @ basis == pytest.approx(log_odds, abs=1e-6)
+            straight_line = np.linalg.lstsq(basis.T, log_odds)[0] @ basis
+            assert log_odds == pytest.approx(straight_line, abs=1e-6)
 
 
 def test_method_comparison_equals_brute_force(spark, odd_data, scores, sigmoid_values):
     expected = []
-    for model, test in ((model, rows) for (model, split), rows in scores.items() if split == "test"):
+    tested = {model: rows for (model, split), rows in scores.items() if split == "test"}
+    for model, test in tested.items():
         methods = {"original": column(test, "score")}
         if train := scores.get((model, "train")):
             methods["isotonic_train"] = isotonic_values(train, test)

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -47,9 +46,11 @@ def test_percentiles(spark, medium_data):
     assert len(estimates) == len(exact) == 3 * 17
     for group in exact:
         values, rows = np.sort(group["value_list"]), estimates[group["split"], group["feature"]]
-        assert [(row["pct"], row["n_rows"]) for row in rows] == [(n, len(values)) for n in range(1, 100)]
+        assert list(column(rows, "pct")) == list(range(1, 100))
+        assert set(column(rows, "n_rows")) == {len(values)}
         # The two engines' distances differ in their last digits.
-        below, reached = (values.searchsorted(column(rows, "quantile_value") + e) for e in (-1e-6, 1e-6))
+        below = values.searchsorted(column(rows, "quantile_value") - 1e-6)
+        reached = values.searchsorted(column(rows, "quantile_value") + 1e-6)
         wanted, slack = len(values) * column(rows, "pct") / 100, 0.001 * len(values) + 1
         assert ((below < reached) & (below <= wanted + slack) & (reached >= wanted - slack)).all()
 
@@ -64,18 +65,20 @@ def test_destination_audience(spark, data, request):
     assert len(estimates) == sum(map(len, days.values()))
     for row in estimates:
         today, history = row["event_day"], days[row["destination"]]
-        week = (rows for (day,), rows in history.items() if timedelta(0) <= today - day < timedelta(7))
+        week = (rows for (day,), rows in history.items() if 0 <= (today - day).days < 7)
         assert row["n_events"] == len(history[(today,)])
         n_today = len({each["user_id"] for each in history[(today,)]})
         n_week = len({each["user_id"] for rows in week for each in rows})
-        assert (row["n_users_day"], row["n_users_week"]) == pytest.approx((n_today, n_week), rel=0.08)
+        assert row["n_users_day"] == pytest.approx(n_today, rel=0.08)
+        assert row["n_users_week"] == pytest.approx(n_week, rel=0.08)
 
 
 def test_heavy_users(spark, medium_data):
     users = pq.read_table(f"{medium_data}/travel_log.parquet")["user_id"].drop_null().to_pylist()
     exact, total = Counter(users), len(users)
     found = rows_of(approx_heavy_users(spark, medium_data))
-    assert {user for user, n in exact.items() if n > 0.0002 * total} <= set(column(found, "user_id"))
+    heavy = {user for user, n_rows in exact.items() if n_rows > 0.0002 * total}
+    assert heavy <= set(column(found, "user_id"))
     for row in found:
         assert row["n_total"] == total
         assert exact[row["user_id"]] >= 0.0001 * total >= abs(row["n_rows"] - exact[row["user_id"]])
@@ -109,7 +112,8 @@ def test_daily_summaries_stay_small_and_accurate_for_many_crowded_scores(spark):
     summaries = sketches.daily_score_summaries(scores, ["model"])
     assert len(summaries.first().other_scores) == 1000
     exact = ranking.score_quality(scores, ["model"]).first().auc
-    assert sketches.daily_auc(summaries, ["model"]).first().auc_day == pytest.approx(exact, abs=0.002)
+    estimate = sketches.daily_auc(summaries, ["model"]).first().auc_day
+    assert estimate == pytest.approx(exact, abs=0.002)
 
 
 def test_auc_error_agrees_with_redrawing_the_rows(cramped, odd_data):
@@ -144,7 +148,8 @@ def test_permutation_importance_agrees_with_trying_every_donor(spark, odd_data,
         donors = Counter(each[row["feature"]] for each in rows)
         losses = [loss(**{row["feature"]: value}) for value in donors]
         assert row["base_loss"] == pytest.approx(loss())
-        assert row["shuffled_loss"] == pytest.approx(np.average(losses, weights=[*donors.values()]), abs=0.01)
+        expected = np.average(losses, weights=list(donors.values()))
+        assert row["shuffled_loss"] == pytest.approx(expected, abs=0.01)
         assert row["importance"] == pytest.approx(row["shuffled_loss"] - row["base_loss"])
     assert [row["importance"] for row in found if row["feature"] == "date_from_month"] == [0]
 

@@ -15,7 +15,7 @@ from tripfunnel.operators.timelines import Timelines
 from tripfunnel.operators.vocabulary import Codebook
 from tripfunnel.schema import CHANGE_FLAGS
 
-FIELDS = ("event_type", "origin", "destination", "date_from", "date_to", "num_adults", "num_children")
+FIELDS = "event_type origin destination date_from date_to num_adults num_children".split()
 TIMELINE = [
     event(seq, f"2017-{ts}", user_id=user, **dict(zip(FIELDS, values, strict=True)))
     for seq, user, ts, *values in [
@@ -31,7 +31,8 @@ TIMELINE = [
 ]
 POINTS = [
     {"iata_code": code, "lat": lat, "lon": lon}
-    for code, lat, lon in [("AAA", 0, 0), ("BBB", 0, 9), ("BBB", 0, 9), ("BBB", 0, 11), ("CCC", 10, 0)]
+    for code, lat, lons in [("AAA", 0, [0]), ("BBB", 0, [9, 9, 11]), ("CCC", 10, [0])]
+    for lon in lons
 ]
 
 
@@ -39,7 +40,8 @@ def feature_table(spark, rows):
     log = frame(spark, "travel_log", rows)
     positions = airports.airport_positions(frame(spark, "airport_points", POINTS))
     known = airports.with_country(positions, frame(spark, "country_cache", []))
-    return features.feature_table(Timelines.from_log(log), Codebook.fit(cleaning.usable_rows(log), known))
+    codebook = Codebook.fit(cleaning.usable_rows(log), known)
+    return features.feature_table(Timelines.from_log(log), codebook)
 
 
 def counters(spark, rows):

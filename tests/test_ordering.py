@@ -17,14 +17,16 @@ from tripfunnel.operators.ordering import (
     Total,
     scan,
 )
-from tripfunnel.session import slice_rows
-from tripfunnel.sources.tables import local_table
+from tripfunnel.scratch import local_table
+from tripfunnel.session import MAX_BROADCAST_BYTES, slice_rows
 
 
 def skewed_rows(spark, n_rows=600):
     rng = random.Random(1)
     keys = ["hot"] * 8 + [None] * 4 + ["", "é", *map(str, range(8))]
-    rows = ({"key": rng.choice(keys), "at": n / 7, "value": rng.randint(-9, 9)} for n in range(n_rows))
+    rows = (
+        {"key": rng.choice(keys), "at": n / 7, "value": rng.randint(-9, 9)} for n in range(n_rows)
+    )
     return local_table(spark, rows, {"key": "string", "at": "double", "value": "int"})
 
 
@@ -88,4 +90,5 @@ def test_a_hot_key_is_spread_over_tasks(spark):
 
 def test_long_text_counts_toward_the_broadcast_limit(spark):
     assert Lookup.of(spark.range(40).selectExpr("id", "'x' AS text"), "id").is_small
-    assert not Lookup.of(spark.range(40).selectExpr("id", "repeat('x', 1e6) AS text"), "id").is_small
+    long_texts = spark.range(40).selectExpr("id", "repeat('x', 1000000) AS text")
+    assert not Lookup.of(long_texts, "id").is_small

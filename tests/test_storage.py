@@ -7,14 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import samples
-from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.samples import HEADER, event, frame
+from tripfunnel import scratch
 from tripfunnel.plans.events import jobs as event_jobs
 from tripfunnel.plans.features import jobs as feature_jobs
 from tripfunnel.plans.geography import jobs as geography_jobs
 from tripfunnel.plans.training.jobs import training_matrix
 from tripfunnel.schema import SchemaError
-from tripfunnel.sources import scratch
 from tripfunnel.sources.artifacts import CountryLookup, FeatureSet
 from tripfunnel.sources.deliveries import RawEventTable
 from tripfunnel.sources.incremental import RevisedTable
@@ -47,7 +47,7 @@ def test_a_stopped_run_leaves_the_last_result_in_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize("rows_per_key", [1, 2])
-def test_a_revised_table_keeps_each_keys_newest_rows_across_compaction(spark, tmp_path, rows_per_key):
+def test_each_keys_newest_rows_survive_compaction(spark, tmp_path, rows_per_key):
     folder, columns = ResultFolder.at(spark, tmp_path), {"id": "bigint", "batch": "int"}
     table = RevisedTable(folder, "rows", columns, "id", rows_per_key == 1, compact_after=2)
     for batch in range(4):
@@ -79,7 +79,8 @@ def test_a_wrong_input_is_refused_with_all_its_faults(spark, tmp_path):
 def test_csv_inputs_give_the_features_of_parquet_inputs(spark, small_data, tmp_path):
     for name in ("travel_log", "airport_points", "country_cache"):
         table = pq.read_table(f"{small_data}/{name}.parquet")
-        header, rows = table.column_names[::-1], [[*row.values()][::-1] for row in table.to_pylist()]
+        header = table.column_names[::-1]
+        rows = [[row[column] for column in header] for row in table.to_pylist()]
         if name != "travel_log":
             header, rows = ["", *header], [[index, *row] for index, row in enumerate(rows)]
         write_csv(tmp_path / f"{name}.csv", header, rows)
@@ -98,7 +99,8 @@ def test_a_csv_log_without_seq_is_numbered_in_file_order(spark, tmp_path):
 def test_the_feature_set_is_stored_with_nulls_and_loaded_without_the_log(spark, odd_data, tmp_path):
     returned = feature_jobs.feature_generation_job(spark, odd_data, str(tmp_path))
     stored = FeatureSet.latest(ResultFolder.at(spark, tmp_path))
-    assert stored.features().where("dt_ts IS NULL").count() == returned.where("dt_ts = -1").count() > 0
+    n_first_events = stored.features().where("dt_ts IS NULL").count()
+    assert returned.where("dt_ts = -1").count() == n_first_events > 0
     assert_same_rows(stored.vocabularies(), run_sql("shared_vocabularies", odd_data))
     reasons = pq.read_table(stored.version.path_of("quarantine"))["reason"].unique().to_pylist()
     assert sorted(reasons) == ["bad_date", "bad_ts", "no_user"]
@@ -136,7 +138,8 @@ def test_extending_the_vocabulary_keeps_ids_and_a_rerun_appends_nothing(spark, t
     for name, rows in (("a", log), ("b", [*log, event(2)]), ("c", [*log, event(2)])):
         data = samples.write_folder(tmp_path / name, travel_log=rows)
         terms = feature_jobs.extend_airport_vocabulary(spark, data, f"{tmp_path}/results")
-    assert dict(terms.select("term", "term_id").collect()) == {"MMM": 0, "ZZZ": 1, "AAA": 2, "BBB": 3}
+    ids = dict(terms.select("term", "term_id").collect())
+    assert ids == {"MMM": 0, "ZZZ": 1, "AAA": 2, "BBB": 3}
     assert len(ResultFolder.at(spark, f"{tmp_path}/results/airport_vocabulary").versions()) == 2
 
 
@@ -170,7 +173,8 @@ def test_each_file_is_loaded_once_and_bad_lines_are_kept_with_a_reason(spark, tm
     table.load(str(landing))
     assert sorted(table.events().select("file_id", "user_id").collect()) == [(2, 2), (5, 5)]
     quarantined = sorted(table.quarantine().select("line", "reason").collect())
-    assert quarantined == sorted([*bad_lines.items(), ("status", "bad_header"), ("503", "bad_header")])
+    bad_lines |= dict.fromkeys(("status", "503"), "bad_header")
+    assert quarantined == sorted(bad_lines.items())
 
 
 def test_ingesting_the_same_texts_again_adds_nothing(spark, odd_data, tmp_path):

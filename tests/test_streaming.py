@@ -12,9 +12,9 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.samples import event, frame
 from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.events.jobs import merge_event_deliveries
+from tripfunnel.plans.streams import jobs
 from tripfunnel.schema import TRAVEL_LOG
 from tripfunnel.session import concurrently
-from tripfunnel.streaming import jobs
 from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
 from tripfunnel.streaming.events import CleanEventSink, MergedEventSink
 from tripfunnel.streaming.runner import follow, replay
@@ -35,10 +35,11 @@ def test_batches_may_come_in_any_order_and_twice(job):
         assert_same_rows(sink.read(), run_sql(statement, job.data_dir), tolerance=2e-8)
 
     airports = job.airport_lookup()
+    hourly = HourlyConversionSink(job.results / "c", airports)
     cases = [
         (CleanEventSink(job.results / "a"), "travel_log", "stream_clean_events"),
         (RevisedFeatureSink(job.results / "b", airports), "travel_log", "timeline_features"),
-        (HourlyConversionSink(job.results / "c", airports), "travel_log", "stream_hourly_conversion"),
+        (hourly, "travel_log", "stream_hourly_conversion"),
         (ModelMonitorSink(job.results / "d"), "score_log", "stream_model_monitor"),
     ]
     concurrently(job.spark, *(partial(check, *case) for case in cases))
@@ -115,4 +116,5 @@ def test_merging_in_other_batches_or_again_changes_nothing(job):
     sink.apply(job.table("log_files"))
     assert_same_rows(sink.read(), run_sql("merge_event_deliveries", job.data_dir))
     assert_same_rows(sink.quarantine(), quarantined)
-    assert {"no_header", "bad_header", "bad_quoting", "bad_ts"} <= set(quarantined["reason"].to_pylist())
+    reasons = set(quarantined["reason"].to_pylist())
+    assert {"no_header", "bad_header", "bad_quoting", "bad_ts"} <= reasons

@@ -49,7 +49,7 @@ def test_one_tree_takes_exact_newton_steps_on_codes_flags_and_numbers(spark):
         "get(array('A', 'B', 'C', NULL), int(id % 4)) AS origin",
         "int(id div 4 % 2) AS d_origin",
         "id div 8 % 6 AS attempt_n",
-        "int(coalesce(origin IN ('A', 'C') AND d_origin = 1 AND attempt_n > 2, false)) AS event_type",
+        "if(origin IN ('A', 'C') AND d_origin = 1 AND attempt_n > 2, 1, 0) AS event_type",
         "1D + 6 * event_type AS weight",
     )
     exact = {"row_fraction": 1.0, "feature_fraction": 1.0, "learning_rate": 1.0, "l2": 50.0}
@@ -110,28 +110,31 @@ def test_the_summary_describes_the_stored_model(folders, scores):
             assert curve[n_trees - 1] == pytest.approx(measure(score, booked), rel=1e-9)
     stored = {row["feature"]: row for row in rows_of(feature_importance(*folders))}
     assert summary["importance_split"] == [stored[name]["n_splits"] for name in MODEL_INPUTS]
-    assert summary["importance_gain"] == pytest.approx([stored[name]["total_gain"] for name in MODEL_INPUTS])
+    gains = [stored[name]["total_gain"] for name in MODEL_INPUTS]
+    assert summary["importance_gain"] == pytest.approx(gains)
     assert 9 * n_trees < sum(summary["importance_split"]) <= 10 * n_trees
 
 
 def test_later_jobs_score_with_the_trained_model(folders, scores):
     p_book = dict(score_events(*folders).select("seq", "p_book").collect())
-    assert [p_book[row["seq"]] for row in scores["test"]] == [row["score"] for row in scores["test"]]
+    assert all(p_book[row["seq"]] == row["score"] for row in scores["test"])
 
 
 def test_the_evaluation_follows_from_the_scores(folders, scores):
     def figures(split, rows):
         booked, predicted = column(rows, "event_type"), column(rows, "score") > 0.6
-        counts = dict(zip(("tn", "fp", "fn", "tp"), np.bincount(2 * booked + predicted).tolist(), strict=True))
-        return {"split": split, "n_rows": len(rows), "n_booked": int(booked.sum()), "auc": auc_of(rows), **counts}
+        tn, fp, fn, tp = np.bincount(2 * booked + predicted).tolist()
+        sizes = {"split": split, "n_rows": len(rows), "n_booked": fn + tp}
+        return {**sizes, "auc": auc_of(rows), "tn": tn, "fp": fp, "fn": fn, "tp": tp}
 
-    assert_same_rows(jobs.evaluate_trained_model(*folders), [figures(*each) for each in scores.items()])
+    expected = [figures(split, rows) for split, rows in scores.items()]
+    assert_same_rows(jobs.evaluate_trained_model(*folders), expected)
 
 
 def test_calibrated_probabilities_match_the_booking_rate(folders, scores, monkeypatch):
     monkeypatch.delattr(jobs, "fit_boosted_trees")
     table = jobs.calibrated_booking_probabilities(*folders).toArrow().sort_by("score")
-    booked, score, probability = (table[name].to_numpy() for name in ("event_type", "score", "probability"))
+    booked, score, probability = map(np.array, table.select(["event_type", "score", "probability"]))
     assert len(booked) == len(scores["test"])
     assert (np.diff(probability) >= 0).all()
     assert probability.mean() == pytest.approx(booked.mean(), abs=0.02)
@@ -160,8 +163,9 @@ def test_the_search_tests_only_the_winner(folders):
 def test_lighter_bookings_give_lower_and_truer_scores(folders):
     full, none = rows_of(jobs.positive_weight_sweep(*folders, settings=ONE_STEP, percents=(100, 0)))
     balance = {row["split"]: row for row in rows_of(run_sql("split_class_balance", folders[1]))}
-    assert (full["positive_weight"], none["positive_weight"]) == (balance["train"]["positive_weight"], 1)
-    assert (none["n_rows"], none["n_booked"]) == (balance["val"]["n_rows"], balance["val"]["n_booked"])
+    assert full["positive_weight"] == balance["train"]["positive_weight"]
+    assert none["positive_weight"] == 1
+    assert all(none[name] == balance["val"][name] for name in ("n_rows", "n_booked"))
     assert all(none[name] < full[name] for name in ("mean_score", "brier", "tp", "fp"))
     assert min(full["auc"], none["auc"]) > 0.75
 
@@ -174,6 +178,7 @@ def test_the_backtest_trains_on_exactly_the_earlier_days(folders):
     for trial in trials:
         earlier = [row["booked"] for row in events if row["ts"].date() < trial["test_day"]]
         today = [row["booked"] for row in events if row["ts"].date() == trial["test_day"]]
-        assert (trial["n_train"], trial["positive_weight"]) == (len(earlier), len(earlier) / sum(earlier))
+        assert trial["n_train"] == len(earlier)
+        assert trial["positive_weight"] == len(earlier) / sum(earlier)
         assert (trial["n_rows"], trial["n_booked"]) == (len(today), sum(today))
         assert trial["auc"] > 0.75

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripfunnel.functions.scores import sigmoid
 from tripfunnel.schema import MODEL_TREES
-from tripfunnel.sources.tables import local_table
+from tripfunnel.scratch import local_table
 
 # A model of 500 trees with 11 leaves has about 10,000 nodes.
 MAX_MODEL_NODES = 2_000_000
@@ -137,7 +137,9 @@ class Forest:
             if node.feature is None:
                 return position(index)
             goes_left = self._goes_left(node, inputs[node.feature])
-            return goes_left * leaf_below(node.left_child) + ~goes_left * leaf_below(node.right_child)
+            left, right = leaf_below(node.left_child), leaf_below(node.right_child)
+            # On bytes, this is several times faster than np.where.
+            return goes_left * left + ~goes_left * right
 
         return np.array([node.leaf_value or 0.0 for node in tree.nodes]).take(leaf_below(0))
 

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tripfunnel.models.curves import exact_sum, total_loss
 from tripfunnel.models.forest import Forest
 from tripfunnel.schema import MODEL_INPUTS, TARGET
-from tripfunnel.sources.tables import local_table
+from tripfunnel.scratch import local_table
 
 N_SHUFFLES = 5
 
 _SHUFFLE_GROUP_ROWS = 20_000
+_GROUP_LOSSES = "feature string, base double, shuffled double, weight double"
 
 
 def split_importance(trees: DataFrame) -> DataFrame:
-    """Per model input, used or not: its splits, their total gain, and its share and rank of gain."""
+    """Per model input, used or not: its splits, their total gain, its share and its rank."""
     totals = (
         trees.select(F.inline("nodes"))
         .groupBy("feature")
@@ -80,7 +81,7 @@ def permutation_importance(
         .withColumn("_group", F.pmod("_lot", F.lit(n_groups)))
         .select("_shuffle", "_group", "_lot", TARGET, "weight", *forest.features)
         .groupBy("_shuffle", "_group")
-        .applyInArrow(shuffled_losses, "feature string, base double, shuffled double, weight double")
+        .applyInArrow(shuffled_losses, _GROUP_LOSSES)
         .groupBy("feature")
         .agg(
             (exact_sum("base") / exact_sum("weight")).alias("base_loss"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripfunnel.functions.scores import sigmoid
 from tripfunnel.operators.lookups import Lookup
-from tripfunnel.sources.scratch import checkpoint
+from tripfunnel.scratch import checkpoint
 
 _MAX_PASSES = 200
 # A Newton step this small leaves an error of about its square.
@@ -55,12 +55,10 @@ def fit_sigmoid(scores: DataFrame, group: Sequence[str], balanced: bool = True)
     raise RuntimeError(f"sigmoid calibration did not converge in {_MAX_PASSES} passes")
 
 
-def apply_sigmoid(
-    scores: DataFrame, curves: DataFrame, group: Sequence[str], name: str = "calibrated"
-) -> DataFrame:
-    """Add the fitted curve's value for each ``score``; null for a group that has no curve."""
-    calibrated = sigmoid(F.col("slope") * F.col("score") + F.col("intercept"))
-    return Lookup.of(curves, *group).attach(scores).select(*scores.columns, calibrated.alias(name))
+def apply_sigmoid(scores: DataFrame, curves: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``calibrated``, the curve's value for each ``score``; null for a group without one."""
+    calibrated = sigmoid(F.col("slope") * F.col("score") + F.col("intercept")).alias("calibrated")
+    return Lookup.of(curves, *group).attach(scores).select(*scores.columns, calibrated)
 
 
 def _starting_point(counts: DataFrame, group: Sequence[str], balanced: bool) -> DataFrame:

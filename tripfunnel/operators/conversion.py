@@ -13,7 +13,7 @@ from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.ordering import RunningSum, Total, scan
 from tripfunnel.operators.timelines import Timelines
 from tripfunnel.schema import CHANGE_FLAGS
-from tripfunnel.sources.scratch import checkpoint
+from tripfunnel.scratch import checkpoint
 
 # Sessions of this many attempts or more are reported together.
 LAST_ATTEMPT_BAND = 20
@@ -58,7 +58,8 @@ def by_route(events: DataFrame, positions: Lookup) -> DataFrame:
     audience = trips.groupBy(*codes).agg(F.count_distinct("user_id").alias("n_users"))
     routes = _with_median(lead_times, codes, "time_to_trip").join(audience, codes)
     for end in "ab":
-        routes = positions.attach(routes, [f"code_{end}"], {f"lat_{end}": "lat", f"lon_{end}": "lon"})
+        position = {f"lat_{end}": "lat", f"lon_{end}": "lon"}
+        routes = positions.attach(routes, [f"code_{end}"], position)
     return routes.select(
         *codes,
         (F.col("n_events") - F.col("n_booked")).alias("n_searches"),

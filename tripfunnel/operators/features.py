@@ -30,12 +30,12 @@ def feature_table(timelines: Timelines, codebook: Codebook, *keep: str) -> DataF
 
 def prepared_events(events: DataFrame, codebook: Codebook) -> DataFrame:
     """Clean events with both airports' geography, and label, airports and countries as numbers."""
-    return encode(with_positions(events, codebook.airports), codebook).select(*PREPARED_EVENTS)
+    return encode(with_airports(events, codebook.airports), codebook).select(*PREPARED_EVENTS)
 
 
 def trip_features(events: DataFrame, codebook: Codebook) -> DataFrame:
     """The features that need nothing but the event itself."""
-    featured = with_trip_features(with_positions(events, codebook.airports))
+    featured = with_trip_features(with_airports(events, codebook.airports))
     return encode(featured, codebook).select("seq", *TRIP_FEATURES)
 
 
@@ -66,18 +66,19 @@ def with_all_features(events: DataFrame, positions: Lookup) -> DataFrame:
 
 def with_sequence_features(events: DataFrame, positions: Lookup) -> DataFrame:
     """Add both airports' positions, and all that changed since the ``previous`` event."""
-    return with_shifts(with_changes(with_positions(events, positions)), positions)
+    return with_shifts(with_changes(with_airports(events, positions)), positions)
 
 
-def with_positions(events: DataFrame, positions: Lookup) -> DataFrame:
-    """Add latitude and longitude of both airports; null for a null or unknown code."""
+def with_airports(events: DataFrame, airports: Lookup) -> DataFrame:
+    """Add what is known of both airports, as ``lat_origin`` and so on; null for an unknown code."""
     for role in _ROLES:
-        events = positions.attach(events, [role], {f"lat_{role}": "lat", f"lon_{role}": "lon"})
+        columns = {f"{name}_{role}": name for name in airports.values}
+        events = airports.attach(events, [role], columns)
     return events
 
 
 def with_trip_features(events: DataFrame) -> DataFrame:
-    """After ``with_positions``, add whole kilometres, trip length, lead time and calendar parts."""
+    """After ``with_airports``, add whole kilometres, trip length, lead time and calendar parts."""
     km = haversine_km("lat_origin", "lon_origin", "lat_destination", "lon_destination")
     times = ("ts", "date_from", "date_to")
     return events.withColumns(
@@ -117,7 +118,7 @@ def with_changes(events: DataFrame) -> DataFrame:
 
 
 def with_shifts(events: DataFrame, positions: Lookup) -> DataFrame:
-    """After ``with_positions``, add how many km each airport lies from the ``previous`` one."""
+    """After ``with_airports``, add how many km each airport lies from the ``previous`` one."""
     for role in _ROLES:
         km = haversine_km("_lat", "_lon", f"lat_{role}", f"lon_{role}")
         events = (
@@ -129,15 +130,17 @@ def with_shifts(events: DataFrame, positions: Lookup) -> DataFrame:
 
 
 def encode(events: DataFrame, codebook: Codebook) -> DataFrame:
-    """Turn the label and both airports into numbers, and add country ids and the route key."""
-    for role in _ROLES:
-        ids = {role: "airport_id", f"countries_{role}": "country_id"}
-        named = events.withColumnRenamed(role, "_code")
-        events = codebook.airports.attach(named, ["_code"], ids).drop("_code")
-    return events.withColumns({TARGET: label(), "od_pair": route_key(*_ROLES, codebook.route_base)})
+    """After ``with_airports`` of the codebook, turn label, airports and route into numbers."""
+    return events.withColumns(
+        {
+            TARGET: label(),
+            **{role: F.col(f"id_{role}") for role in _ROLES},
+            "od_pair": route_key("id_origin", "id_destination", codebook.route_base),
+        }
+    )
 
 
 def fill_missing(features: DataFrame) -> DataFrame:
-    """Replace null numbers by ``MISSING``, but leave an unknown label null: it is no third class."""
+    """Replace null numbers by ``MISSING``. An unknown label stays null: it is no third class."""
     numbers = [name for name, kind in features.dtypes if kind in ("int", "bigint", "double")]
     return features.fillna(MISSING, [name for name in numbers if name != TARGET])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripfunnel.functions.geo import cartesian_km, haversine_km, is_on_earth
 from tripfunnel.operators.airports import NO_COUNTRY, answered_country
 from tripfunnel.operators.lookups import Lookup
-from tripfunnel.sources.scratch import checkpoint
+from tripfunnel.scratch import checkpoint
 
 MAX_DISTANCE_KM = 200.0
 
@@ -69,12 +69,12 @@ def _nearest_within(airports: DataFrame, places: DataFrame, radius_km: float) ->
         airports = airports.withColumn(axis, F.explode(F.sequence(index - 1, index + 1)))
     candidates = Lookup.of(airports, *_CELL).attach(
         places.withColumns(cube),
-        columns={"iata_code": "iata_code", "airport_lat": "lat", "airport_lon": "lon"},
+        columns={"iata_code": "iata_code", "from_lat": "lat", "from_lon": "lon"},
         how="inner",
     )
     answer = F.struct("distance_km", "place_id", F.col("country").alias("countries"))
     return (
-        candidates.withColumn("distance_km", haversine_km("airport_lat", "airport_lon", "lat", "lon"))
+        candidates.withColumn("distance_km", haversine_km("from_lat", "from_lon", "lat", "lon"))
         .where(F.col("distance_km") <= radius_km)
         .groupBy("iata_code")
         .agg(F.min(answer).alias("nearest"))

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfunnel.operators.ordering import SAMPLES_PER_SLICE
+from tripfunnel.scratch import checkpoint, materialize
 from tripfunnel.session import MAX_BROADCAST_BYTES, setting, slice_rows
-from tripfunnel.sources.scratch import checkpoint, materialize
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,11 @@ class Lookup:
         rows, n_rows, n_bytes = materialize(rows)
         return cls(rows, key, n_rows, n_bytes <= setting(rows.sparkSession, MAX_BROADCAST_BYTES))
 
+    @property
+    def values(self) -> list[str]:
+        """The columns other than the key."""
+        return [name for name in self.rows.columns if name not in self.key]
+
     def attach(
         self,
         facts: DataFrame,
@@ -44,7 +49,7 @@ class Lookup:
         names to columns of this table; by default all but the key are added as they are.
         """
         if columns is None:
-            columns = {name: name for name in self.rows.columns if name not in self.key}
+            columns = {name: name for name in self.values}
         fact_key = list(on or self.key)
         side_key = [f"_key_{name}" for name in self.key]
         side = self.rows.select(*self.key, *columns.values()).toDF(*side_key, *columns)

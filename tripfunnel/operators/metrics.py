@@ -126,15 +126,17 @@ def calibration_report(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     def in_bin(rule: str, name: str) -> Column:
         return F.sum(F.when(F.col(rule) == F.col("bin"), F.col(name)).otherwise(0))
 
-    n_reliability = in_bin("reliability_bin", "n_rows")
+    def mean_in_bin(name: str) -> Column:
+        return F.try_divide(in_bin("reliability_bin", name), in_bin("reliability_bin", "n_rows"))
+
     return (
         cells.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))))
         .groupBy(*group, "bin")
         .agg(
             in_bin("histogram_bin", "n_rows").alias("n_histogram"),
-            n_reliability.alias("n_reliability"),
-            F.try_divide(in_bin("reliability_bin", "score_sum"), n_reliability).alias("mean_score"),
-            F.try_divide(in_bin("reliability_bin", "n_booked"), n_reliability).alias("booking_rate"),
+            in_bin("reliability_bin", "n_rows").alias("n_reliability"),
+            mean_in_bin("score_sum").alias("mean_score"),
+            mean_in_bin("n_booked").alias("booking_rate"),
             (F.sum("error_sum") / F.sum("n_rows")).alias("brier"),
         )
     )

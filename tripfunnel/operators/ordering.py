@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tripfunnel.scratch import materialize
 from tripfunnel.session import slice_rows
-from tripfunnel.sources.scratch import materialize
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
@@ -41,12 +41,14 @@ class Cuts:
             return cls(columns)
         step = min(SAMPLES_PER_SLICE, size)
         window = Window.partitionBy(*group).orderBy(*order)
-        sample = rows.sample(step / size, seed=0).select(
+        # The sample has a few dozen rows per slice, so one task can rank all of it.
+        sample = rows.select(*columns).sample(step / size, seed=0).repartition(1)
+        ranked = sample.select(
             F.struct(*columns).alias("point"),
             (F.row_number().over(window) - 1).alias("n_before"),
             F.count("*").over(_whole(window)).alias("n_sampled"),
         )
-        chosen = sample.where(f"n_sampled > {2 * step} AND n_before > 0 AND n_before % {step} = 0")
+        chosen = ranked.where(f"n_sampled > {2 * step} AND n_before > 0 AND n_before % {step} = 0")
         points = chosen.agg(F.to_json(F.sort_array(F.collect_list("point")))).first()[0]
         return cls(columns, tuple(json.loads(points)))
 

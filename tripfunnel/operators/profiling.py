@@ -13,8 +13,7 @@ from tripfunnel.functions.times import seconds_between
 from tripfunnel.operators.ordering import RunningSum, Total, scan
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, SPLITS, TEST, TRAIN, VAL, Cutoffs, in_split
 from tripfunnel.schema import CATEGORICAL_INPUTS, CODED_INPUTS, CONTINUOUS_INPUTS, TARGET
-from tripfunnel.sources.scratch import materialize
-from tripfunnel.sources.tables import local_table
+from tripfunnel.scratch import local_table, materialize
 
 # Doubles count as the same value if they agree in this many decimals.
 DISTINCT_DECIMALS = 4
@@ -32,7 +31,7 @@ def column_profile(features: DataFrame) -> DataFrame:
     ``categorical`` is 1 for a categorical model input, 0 for a continuous one and -1 otherwise.
     """
     described = (
-        {"place": place, "column_name": name, "categorical": _ROLES.get(name, -1), "data_type": kind}
+        dict(place=place, column_name=name, categorical=_ROLES.get(name, -1), data_type=kind)
         for place, (name, kind) in enumerate(features.dtypes)
     )
     kinds = {"place": "int", "column_name": "string", "categorical": "int", "data_type": "string"}

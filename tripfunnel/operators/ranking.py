@@ -13,7 +13,7 @@ from tripfunnel.functions.scores import DECISION_THRESHOLD, f1_score
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.metrics import confusion_counts
 from tripfunnel.operators.ordering import RunningSum, Total, scan
-from tripfunnel.sources.scratch import checkpoint
+from tripfunnel.scratch import checkpoint
 
 # Half the width of a 95% confidence interval, in standard errors.
 Z_95 = 1.96
@@ -90,7 +90,7 @@ def auc_interval(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     """The AUC with its standard error and 95% interval, for the groups that have both classes.
 
     The error is that of redrawing each class with replacement. The AUC is a two-sample
-    U-statistic (Hoeffding 1948; DeLong et al. 1988), so that has a closed form and nothing is drawn.
+    U-statistic (Hoeffding 1948; DeLong et al. 1988), so a formula gives it and nothing is drawn.
     """
     booked, others = F.col("booked_at").cast("double"), F.col("others_at").cast("double")
     others_beaten = (F.col("n_others") - F.col("fp") + others / 2) / F.col("n_others")

@@ -27,7 +27,7 @@ from tripfunnel.operators.ordering import (
     Total,
     scan_slices,
 )
-from tripfunnel.sources.scratch import checkpoint, materialize
+from tripfunnel.scratch import checkpoint, materialize
 
 Step = Callable[[DataFrame], DataFrame]
 

@@ -7,7 +7,7 @@ from tripfunnel.functions.events import is_booking, route, route_text
 from tripfunnel.operators.cleaning import clean_events, usable_rows
 from tripfunnel.operators.ordering import SLICE, Cuts, RunningSum, scan_slices
 from tripfunnel.operators.timelines import EVENT_TIME_ORDER, Timelines
-from tripfunnel.sources.scratch import materialize
+from tripfunnel.scratch import materialize
 
 _LAST_EVENT = ("seq", "ts", "origin", "destination", "num_adults", "num_children")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.ordering import with_row_numbers
-from tripfunnel.sources.scratch import checkpoint
+from tripfunnel.scratch import checkpoint
 
 AIRPORT = "airport"
 COUNTRY = "country"
@@ -30,11 +30,14 @@ class Codebook:
         """The codebook for ``events``, which need not be free of copies."""
         used = checkpoint(used_airports(events, airports))
         vocabularies = number_terms(used)
-        coded = used.join(
-            terms_of(vocabularies, AIRPORT).toDF("iata_code", "airport_id"), "iata_code"
-        ).join(terms_of(vocabularies, COUNTRY).toDF("countries", "country_id"), "countries", "left")
-        columns = ("iata_code", "airport_id", "lat", "lon", "country_id")
-        return cls(vocabularies, Lookup.of(coded.select(*columns), "iata_code"))
+        airport_ids = terms_of(vocabularies, AIRPORT).toDF("iata_code", "id")
+        country_ids = terms_of(vocabularies, COUNTRY).toDF("countries", "country_id")
+        coded = (
+            used.join(airport_ids, "iata_code")
+            .join(country_ids, "countries", "left")
+            .select("iata_code", "id", "lat", "lon", F.col("country_id").alias("countries"))
+        )
+        return cls(vocabularies, Lookup.of(coded, "iata_code"))
 
     @property
     def route_base(self) -> int:

@@ -1,4 +1,4 @@
-"""Batch jobs: functions of a session and a data folder that return a DataFrame.
+"""The jobs: functions of a session and a data folder that return a DataFrame.
 
 Each subpackage has its jobs in ``jobs.py``. Beside them, ``.sql`` files state the same results
 plainly for DuckDB; the tests hold the jobs to them.

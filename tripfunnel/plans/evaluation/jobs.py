@@ -16,8 +16,8 @@ from tripfunnel.operators.airports import with_reported_country
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, TRAIN, VAL, Cutoffs, in_split
 from tripfunnel.plans.context import JobContext
+from tripfunnel.scratch import checkpoint
 from tripfunnel.session import concurrently
-from tripfunnel.sources.scratch import checkpoint
 
 _MODEL = ["model_name"]
 _MODEL_AND_SPLIT = ["model_name", "split"]
@@ -103,7 +103,8 @@ def threshold_selection(
 ) -> DataFrame:
     """Choose each model's threshold by F1 on validation, and report what it does on test."""
     scores = _scores(spark, data_dir, cutoffs)
-    return ranking.threshold_trial(scores.where(in_split(VAL)), scores.where(in_split(TEST)), _MODEL)
+    validation, test = scores.where(in_split(VAL)), scores.where(in_split(TEST))
+    return ranking.threshold_trial(validation, test, _MODEL)
 
 
 def approx_daily_auc(

@@ -1,12 +1,13 @@
 WITH files AS (
-    SELECT file_id, regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS texts
+    SELECT file_id,
+           regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS texts
     FROM log_files
 ), lines AS (
     SELECT file_id, generate_subscripts(texts, 1)::BIGINT AS line_no, unnest(texts) AS line
     FROM files
 ), records AS (
     SELECT file_id, line_no,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS fields
     FROM lines
     WHERE regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),){9}')

@@ -7,6 +7,7 @@ WITH terms AS (
     GROUP BY term
 )
 SELECT term,
-       (row_number() OVER (ORDER BY greatest(first_day, DATE '2017-04-28'), term) - 1)::INT AS term_id,
+       (row_number() OVER (ORDER BY greatest(first_day, DATE '2017-04-28'), term) - 1)::INT
+           AS term_id,
        first_day
 FROM terms

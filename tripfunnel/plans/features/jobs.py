@@ -16,9 +16,9 @@ from tripfunnel.operators.vocabulary import Codebook
 from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.geography.jobs import refresh_country_lookup
 from tripfunnel.schema import MODEL_INPUTS, SEQUENCE_FEATURES, SESSION_FEATURES, TARGET
+from tripfunnel.scratch import checkpoint
 from tripfunnel.session import concurrently
 from tripfunnel.sources.artifacts import FeatureSet
-from tripfunnel.sources.scratch import checkpoint
 from tripfunnel.streaming.timelines import RevisedFeatureSink
 
 PREVIEW_ROWS = 200

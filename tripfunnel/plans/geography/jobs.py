@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripfunnel.operators import airports, conversion, geocoding
 from tripfunnel.plans.context import JobContext
+from tripfunnel.scratch import checkpoint
 from tripfunnel.sources.artifacts import CountryLookup
-from tripfunnel.sources.scratch import checkpoint
 
 
 def airport_dimension(

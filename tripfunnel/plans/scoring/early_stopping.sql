@@ -3,7 +3,7 @@ WITH curve AS (
     SELECT *, row_number() OVER (ORDER BY round_no) AS place FROM learning_curve WHERE split = 'val'
 ), progress AS (
     SELECT round_no, place, unnest([50, 10, 1]) AS patience, best_place, is_last
-    FROM (SELECT *, (min({'loss': log_loss, 'place': place}) OVER (ORDER BY place)).place AS best_place,
+    FROM (SELECT *, arg_min(place, (log_loss, place)) OVER (ORDER BY place) AS best_place,
                  place = max(place) OVER () AS is_last
           FROM curve)
 ), stops AS (

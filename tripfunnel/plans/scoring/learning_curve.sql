@@ -11,6 +11,7 @@ WITH ranked AS (
 SELECT split, round_no,
        sum(-weight * ln(greatest(CASE booked WHEN 1 THEN p ELSE 1 - p END, 1e-15))) / sum(weight)
            AS log_loss,
-       (avg(mid_rank) FILTER (booked = 1) - (sum(booked) + 1) / 2) / nullif(sum(1 - booked), 0) AS auc
+       (avg(mid_rank) FILTER (booked = 1) - (sum(booked) + 1) / 2)
+           / nullif(sum(1 - booked), 0) AS auc
 FROM ranked
 GROUP BY ALL

@@ -6,8 +6,8 @@ WITH RECURSIVE all_nodes AS (
 ), inputs AS (
     SELECT seq, feature, value,
            CASE feature WHEN 'origin' THEN origin WHEN 'destination' THEN destination
-                WHEN 'od_pair' THEN CASE WHEN origin <= destination THEN origin || '-' || destination
-                                         ELSE destination || '-' || origin END END AS code
+                WHEN 'od_pair' THEN if(origin <= destination, origin || '-' || destination,
+                                       destination || '-' || origin) END AS code
     FROM (UNPIVOT (SELECT seq, COLUMNS(* EXCLUDE (seq, ts, date_from, date_to))::DOUBLE
                    FROM feature_generation_job)
           ON COLUMNS(* EXCLUDE (seq)) INTO NAME feature VALUE value)

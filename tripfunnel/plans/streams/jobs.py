@@ -12,11 +12,11 @@ from tripfunnel.streaming.events import CleanEventSink
 from tripfunnel.streaming.runner import replay
 from tripfunnel.streaming.timelines import FinishedSessionSink, LiveScoreSink, RevisedFeatureSink
 
-N_BATCHES = 3
+BATCHES = 3
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Clean the log continuously into a table that has each event once, however late it comes."""
     job = JobContext(spark, data_dir, results_dir)
@@ -24,7 +24,7 @@ def stream_clean_events(
 
 
 def stream_user_features(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Maintain sequence and session features from a stream, revising them for late events."""
     job = JobContext(spark, data_dir, results_dir)
@@ -33,7 +33,7 @@ def stream_user_features(
 
 
 def stream_booking_sessions(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Report, as each booking arrives, how many attempts and routes led to it."""
     job = JobContext(spark, data_dir, results_dir)
@@ -41,7 +41,7 @@ def stream_booking_sessions(
 
 
 def stream_score_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Score each event with the stored model as it arrives, from what was known by then."""
     job = JobContext(spark, data_dir, results_dir)
@@ -50,7 +50,7 @@ def stream_score_events(
 
 
 def stream_hourly_conversion(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Keep hourly counts of searches and bookings per destination country."""
     job = JobContext(spark, data_dir, results_dir)
@@ -59,7 +59,7 @@ def stream_hourly_conversion(
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
 ) -> DataFrame:
     """Track each served model's daily volume, faults, calibration and errors."""
     job = JobContext(spark, data_dir, results_dir)

@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tripfunnel import filesystem
 from tripfunnel.models.forest import Forest
 from tripfunnel.schema import COUNTRY_CACHE, FEATURE_TABLE, MODEL_TREES, VOCABULARIES, ddl
-from tripfunnel.sources import filesystem
 from tripfunnel.sources.tables import read_csv, write_csv
 from tripfunnel.sources.versions import ResultFolder, Version
 
@@ -44,10 +44,10 @@ class FeatureSet(NamedTuple):
 
     @classmethod
     def store(
-        cls, results: ResultFolder, features: DataFrame, vocabularies: DataFrame, **others: DataFrame
+        cls, results: ResultFolder, features: DataFrame, vocabularies: DataFrame, **more: DataFrame
     ) -> FeatureSet:
         with (results / "features").publish() as version:
-            version.write_all(features=features, vocabularies=vocabularies, **others)
+            version.write_all(features=features, vocabularies=vocabularies, **more)
         return cls(version)
 
     def features(self) -> DataFrame:

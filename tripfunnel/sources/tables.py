@@ -1,16 +1,11 @@
 """The input tables of a data folder, as ``NAME.parquet`` or ``NAME.csv``."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tripfunnel import filesystem
 from tripfunnel.operators.ordering import with_row_numbers
 from tripfunnel.schema import EVENT_FIELDS, INPUT_TABLES, TRAVEL_LOG, Columns, check_columns, ddl
-from tripfunnel.sources import filesystem
 
 # Quotes are doubled inside quoted fields, and white space belongs to the value.
 _CSV_DIALECT = {
@@ -81,12 +76,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.csv(path, **_CSV_DIALECT)
 
 
-def local_table(spark: SparkSession, rows: Iterable[dict], columns: Columns) -> DataFrame:
-    """The ``columns`` of a few dicts as a table. Going through Arrow, it needs no Python worker."""
-    schema = StructType.fromDDL(ddl(columns))
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
-
-
 def _scan_csv(spark: SparkSession, path: str, columns: Columns, multi_line: bool) -> DataFrame:
     options = {**_CSV_DIALECT, "multiLine": multi_line}
     header = spark.read.csv(path, **options).columns

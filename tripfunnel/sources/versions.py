@@ -15,9 +15,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripfunnel import filesystem, scratch
 from tripfunnel.schema import Columns, ddl
 from tripfunnel.session import concurrently
-from tripfunnel.sources import filesystem, scratch
 
 _MARKER = "_COMPLETE"
 

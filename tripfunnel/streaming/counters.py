@@ -68,7 +68,7 @@ class HourlyConversionSink(TotalsSink):
 
 
 class ModelMonitorSink(TotalsSink):
-    """Volume, faults, decisions and calibration per model and day, from batches of logged scores."""
+    """Volume, faults, decisions and calibration per model and day, from batches of scores."""
 
     keys = {"model_name": "string", "event_day": "date"}
     measures = {
@@ -79,7 +79,7 @@ class ModelMonitorSink(TotalsSink):
     def __init__(self, folder: ResultFolder, threshold: float = DECISION_THRESHOLD) -> None:
         super().__init__(folder)
         self._threshold = threshold
-        self._scores = DistinctTable(folder, "scores", SCORE_LOG, ("score_id",))
+        self._scores = DistinctTable(folder, "scores", SCORE_LOG, tuple(SCORE_LOG))
 
     def read(self) -> DataFrame:
         means = {
@@ -98,7 +98,7 @@ class ModelMonitorSink(TotalsSink):
             "tp": predicted & booked,
             "fp": predicted & ~booked,
         }
-        return self._scores.admit(batch.distinct(), version).withColumns(
+        return self._scores.admit(batch, version).withColumns(
             {
                 "event_day": F.col("ts").cast("date"),
                 **{name: flag.cast("int") for name, flag in flags.items()},
