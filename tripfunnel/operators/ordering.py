@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tripfunnel.scratch import materialize
-from tripfunnel.session import slice_rows
+from tripfunnel.session import shuffle_partitions, slice_rows
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
@@ -56,6 +56,10 @@ class Cuts:
     def n_slices(self) -> int:
         return len(self.points) + 1
 
+    def divide(self, key: str) -> Column:
+        """Whether a cut falls on the row's value of the integer column ``key``."""
+        return F.col(key).isin(sorted({point[key] for point in self.points}))
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, by a binary search that is unrolled into expressions."""
         points_type = ArrayType(rows.select(*self.columns).schema)
@@ -67,6 +71,10 @@ class Cuts:
             rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
         return rows
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Make slice *i* partition *i*. It suits tables in which every group has been cut."""
+        return rows.repartitionById(self.n_slices, F.col(SLICE))
+
 
 class Measure(Protocol):
     """A window function that can be put together from slices."""
@@ -160,9 +168,12 @@ def scan(
     """
     rows, n_rows, _ = materialize(rows)
     cuts = Cuts.find(rows, group, order, n_rows)
-    if cuts.points:
-        rows = cuts.assign(rows)
-    return scan_slices(rows, group, order, **measures).drop(SLICE)
+    if not cuts.points:
+        return scan_groups(rows, group, order, measures)
+    sliced = cuts.assign(rows)
+    # With their number given, Spark does not merge partitions that merely compress well.
+    spread = sliced.repartition(shuffle_partitions(rows.sparkSession), *group, SLICE)
+    return scan_slices(spread, group, order, measures, summarized=sliced).drop(SLICE)
 
 
 def with_row_numbers(
@@ -172,18 +183,29 @@ def with_row_numbers(
     return scan(rows, group, order, **{name: RunningSum(F.lit(1))})
 
 
+def scan_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """``scan`` by a plain window, for groups that are known to be small."""
+    window = Window.partitionBy(*group).orderBy(*order)
+    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+
+
 def scan_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    summarized: DataFrame,
 ) -> DataFrame:
-    """``scan`` for rows that already have their ``SLICE``, or are known to need none."""
-    if SLICE not in rows.columns:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+    """``scan`` for rows that have their ``SLICE``.
 
-    window = Window.partitionBy(*group, SLICE).orderBy(*order)
-    within = rows.withColumns({name: each.within(window) for name, each in measures.items()})
+    What is carried between slices comes from ``summarized``: the same rows before their shuffle,
+    or only those of the groups that have been cut.
+    """
+    within = scan_groups(rows, (*group, SLICE), order, measures)
     # A cut lies in one group only, so there are at most two carried rows per cut.
-    carried = F.broadcast(_carried(rows, group, order, measures))
+    carried = F.broadcast(_carried(summarized, group, order, measures))
     same_slice = [F.col(key).eqNullSafe(F.col(f"_into.{key}")) for key in (*group, SLICE)]
     combined = {
         name: each.combined(F.col(name), F.col(f"_carried.{name}"))

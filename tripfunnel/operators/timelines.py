@@ -7,8 +7,9 @@ on which their timelines are cut into slices. Both paths run the same steps and
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ from tripfunnel.operators.ordering import (
     RunningMin,
     RunningSum,
     Total,
+    scan_groups,
     scan_slices,
 )
 from tripfunnel.scratch import checkpoint, materialize
@@ -46,10 +48,14 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Timelines:
-    """Clean events, laid out for work along each user's timeline. No user is in two parts."""
+    """Clean events, laid out for work along each user's timeline.
 
-    parts: tuple[DataFrame, ...]
-    order: tuple[str, ...]
+    ``heavy`` has the events of the users whom ``cuts`` divide, if any, and ``ordinary`` the rest.
+    """
+
+    ordinary: DataFrame
+    heavy: DataFrame | None
+    cuts: Cuts
 
     @classmethod
     def from_log(cls, log: DataFrame) -> Timelines:
@@ -58,7 +64,7 @@ class Timelines:
             "user_id", F.col("ts").try_cast("timestamp_ntz").alias("ts"), "seq"
         )
         cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, log.count())
-        return cls(_lay_out(log, cuts, usable_rows, distinct_events), EVENT_TIME_ORDER)
+        return cls._lay_out(log, cuts, usable_rows, distinct_events)
 
     @classmethod
     def from_events(
@@ -66,16 +72,30 @@ class Timelines:
     ) -> Timelines:
         """The timelines of typed events, which are distinct or become so through ``dedupe``."""
         events, n_rows, _ = materialize(events)
-        cuts = Cuts.find(events, _USER, order, n_rows)
-        return cls(_lay_out(events, cuts, _unchanged, dedupe), order)
+        return cls._lay_out(events, Cuts.find(events, _USER, order, n_rows), _unchanged, dedupe)
+
+    @classmethod
+    def _lay_out(cls, rows: DataFrame, cuts: Cuts, parse: Step, dedupe: Step) -> Timelines:
+        heavy = None
+        if cuts.points:
+            is_heavy = cuts.divide("user_id")
+            # Here copies are removed first, because they may be what makes the user heavy.
+            rows, heavy = rows.where(~is_heavy), cuts.assign(dedupe(parse(rows.where(is_heavy))))
+        return cls(dedupe(parse(rows).repartition("user_id")), heavy, cuts)
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns that order one user's events."""
+        return self.cuts.columns[len(_USER) :]
 
     def events(self) -> DataFrame:
         """All events as one table, with the columns added so far."""
-        return self.per_user(lambda part: part.drop(SLICE))
+        return self.per_user(lambda events: events.drop(SLICE))
 
     def per_user(self, step: Step) -> DataFrame:
         """The result of a step that never combines rows of different users."""
-        return reduce(DataFrame.unionByName, map(step, self.parts))
+        result = step(self.ordinary)
+        return result if self.heavy is None else result.unionByName(step(self.heavy))
 
     def with_history(self, bookings: Column | None = None) -> Timelines:
         """Add what precedes each event.
@@ -85,19 +105,19 @@ class Timelines:
         the user's last one. ``bookings`` lets a row stand for more bookings than its own.
         """
         bookings = is_booking().cast("int") if bookings is None else bookings
-        scanned = self._along_users(
-            previous=PreviousRow(("ts", *_TRIP)),
-            user_bookings=Total(bookings),
-            _bookings_so_far=RunningSum(bookings),
-            _events_so_far=RunningSum(F.lit(1)),
-            _events=Total(F.lit(1)),
-        )
+        helpers = {
+            "_bookings_so_far": RunningSum(bookings),
+            "_events_so_far": RunningSum(F.lit(1)),
+            "_events": Total(F.lit(1)),
+        }
         derived = {
             "n_bookings": F.col("_bookings_so_far") - bookings,
             "is_last": F.col("_events_so_far") == F.col("_events"),
         }
-        helpers = ("_bookings_so_far", "_events_so_far", "_events")
-        return scanned._map(lambda part: part.withColumns(derived).drop(*helpers))
+        scanned = self._scan(
+            _USER, previous=PreviousRow(("ts", *_TRIP)), user_bookings=Total(bookings), **helpers
+        )
+        return scanned._map(lambda events: events.withColumns(derived).drop(*helpers))
 
     def with_sessions(self, attempts: Column | None = None, since: str = "ts") -> Timelines:
         """After ``with_history``, add how far each event's session has come.
@@ -106,13 +126,12 @@ class Timelines:
         is its earliest time so far, and ``is_new_route`` marks a route's first use in it.
         ``attempts`` and ``since`` let a row stand for several events and their earliest time.
         """
-        measures = {
-            "attempt_n": RunningSum(F.lit(1) if attempts is None else attempts),
-            "n_od_pairs": RunningSum(F.col("is_new_route").cast("int")),
-            "started_at": RunningMin(F.col(since)),
-        }
-        marked = self._map(self._mark_new_routes)
-        return marked._map(lambda part: scan_slices(part, _SESSION, self.order, **measures))
+        return self._map(self._mark_new_routes, self._mark_new_routes_across_slices)._scan(
+            _SESSION,
+            attempt_n=RunningSum(F.lit(1) if attempts is None else attempts),
+            n_od_pairs=RunningSum(F.col("is_new_route").cast("int")),
+            started_at=RunningMin(F.col(since)),
+        )
 
     def without(self, single_event_users: bool = False, repeat_bookings: bool = False) -> Timelines:
         """Drop noise. Both filters judge the timelines as they are before either is applied.
@@ -127,46 +146,34 @@ class Timelines:
             keep &= F.col("_typed_events") >= 2
         if repeat_bookings:
             keep &= ~_repeats_booking(F.col("_before"))
-        scanned = self._along_users(
-            _typed_events=Total(F.isnotnull("event_type").cast("int")),
-            _before=PreviousRow(("event_type", *_TRIP, *_TRIP_DATES)),
-        )
-        return scanned._map(lambda part: _settle(part.where(keep).drop("_typed_events", "_before")))
+        helpers = {
+            "_typed_events": Total(F.isnotnull("event_type").cast("int")),
+            "_before": PreviousRow(("event_type", *_TRIP, *_TRIP_DATES)),
+        }
+        return self._scan(_USER, **helpers)._map(lambda events: events.where(keep).drop(*helpers))
 
-    def _map(self, step: Step) -> Timelines:
-        return Timelines(tuple(map(step, self.parts)), self.order)
+    def _map(self, step: Step, heavy_step: Step | None = None) -> Timelines:
+        heavy = None if self.heavy is None else (heavy_step or step)(self.heavy)
+        return replace(self, ordinary=step(self.ordinary), heavy=heavy)
 
-    def _along_users(self, **measures: Measure) -> Timelines:
-        return self._map(lambda part: scan_slices(part, _USER, self.order, **measures))
+    def _scan(self, group: tuple[str, ...], **measures: Measure) -> Timelines:
+        return self._map(
+            lambda events: scan_groups(events, group, self.order, measures),
+            lambda events: scan_slices(self.cuts.spread(events), group, self.order, measures, events),
+        )
 
-    def _mark_new_routes(self, part: DataFrame) -> DataFrame:
-        def mark(rows: DataFrame, *within: str) -> DataFrame:
-            codes = F.least("origin", "destination"), F.greatest("origin", "destination")
-            has_route = route().isNotNull()
-            uses = Window.partitionBy(*_SESSION, *within, has_route, *codes).orderBy(*self.order)
-            return rows.withColumn("is_new_route", has_route & (F.row_number().over(uses) == 1))
+    def _mark_new_routes(self, events: DataFrame, *within: str) -> DataFrame:
+        has_route = route().isNotNull()
+        codes = F.least("origin", "destination"), F.greatest("origin", "destination")
+        uses = Window.partitionBy(*_SESSION, *within, has_route, *codes).orderBy(*self.order)
+        return events.withColumn("is_new_route", has_route & (F.row_number().over(uses) == 1))
 
-        if SLICE not in part.columns:
-            return mark(part)
+    def _mark_new_routes_across_slices(self, events: DataFrame) -> DataFrame:
         # Only a route's first use in each slice can be its first use in the session, so the
         # second window meets one row per slice even if a crawler asks for one route all day.
-        in_slices = _settle(mark(part, SLICE))
-        candidates = in_slices.where("is_new_route")
-        return mark(candidates).unionByName(in_slices.where("NOT is_new_route"))
-
-
-def _lay_out(rows: DataFrame, cuts: Cuts, parse: Step, dedupe: Step) -> tuple[DataFrame, ...]:
-    """The ordinary users' events by user and, if there are cuts, the heavy users' in slices."""
-    if not cuts.points:
-        return (dedupe(parse(rows).repartition("user_id")),)
-    is_heavy = F.col("user_id").isin(sorted({point["user_id"] for point in cuts.points}))
-    ordinary = dedupe(parse(rows.where(~is_heavy)).repartition("user_id"))
-    return ordinary, cuts.assign(dedupe(parse(rows.where(is_heavy))))
-
-
-def _settle(part: DataFrame) -> DataFrame:
-    """Checkpoint a sliced part, because the next scan over it reads it twice."""
-    return checkpoint(part) if SLICE in part.columns else part
+        in_slices = checkpoint(self._mark_new_routes(events, SLICE))
+        candidates = self._mark_new_routes(in_slices.where("is_new_route"))
+        return candidates.unionByName(in_slices.where("NOT is_new_route"))
 
 
 def _repeats_booking(before: Column) -> Column:
@@ -177,4 +184,4 @@ def _repeats_booking(before: Column) -> Column:
         *(before[name] == F.col(name) for name in _TRIP),
         *(days_between(before[name], F.col(name)) == 0 for name in _TRIP_DATES),
     ]
-    return F.coalesce(reduce(lambda a, b: a & b, matches), F.lit(False))
+    return F.coalesce(reduce(operator.and_, matches), F.lit(False))

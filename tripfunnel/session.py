@@ -32,6 +32,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is the measure of its cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_rows(spark: SparkSession, n_rows: int) -> int:
     """How many rows of one key a single task should get, in a table of ``n_rows`` rows.
 
@@ -39,8 +44,7 @@ def slice_rows(spark: SparkSession, n_rows: int) -> int:
     follows the size of the cluster and not that of the data, which is what makes it safe to
     broadcast a table with one row per slice.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most_slices = max(_FEWEST_SLICES, _SLICES_PER_PARTITION * partitions)
+    most_slices = max(_FEWEST_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
     return max(setting(spark, MIN_SLICE_ROWS), math.ceil(n_rows / most_slices))
 
 
