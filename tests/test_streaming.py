@@ -13,11 +13,10 @@ from tests.samples import event, frame
 from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.events.jobs import merge_event_deliveries
 from tripfunnel.plans.streams import jobs
-from tripfunnel.schema import TRAVEL_LOG
 from tripfunnel.session import concurrently
 from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
 from tripfunnel.streaming.events import CleanEventSink, MergedEventSink
-from tripfunnel.streaming.runner import follow, replay
+from tripfunnel.streaming.runner import replay
 from tripfunnel.streaming.timelines import FinishedSessionSink, RevisedFeatureSink
 
 
@@ -73,7 +72,7 @@ def test_a_job_takes_in_only_what_the_log_has_gained(spark, odd_data, tmp_path):
     rows = pq.read_table(f"{odd_data}/travel_log.parquet").sort_by("seq").to_pylist()
     yesterday = samples.write_folder(tmp_path / "yesterday", travel_log=rows[:700])
     for data_dir in (yesterday, odd_data, odd_data):
-        events = jobs.stream_clean_events(spark, data_dir, str(tmp_path), n_batches=1)
+        events = jobs.stream_clean_events(spark, data_dir, str(tmp_path), feed=jobs.Feed(1))
     assert_same_rows(events, run_sql("stream_clean_events", odd_data))
     assert len(list(tmp_path.glob("streamed_events/v*"))) == 2
 
@@ -81,10 +80,11 @@ def test_a_job_takes_in_only_what_the_log_has_gained(spark, odd_data, tmp_path):
 def test_following_a_folder_file_by_file(job, tmp_path):
     for rows in ([event(1), event(2, "bad")], [event(3), event(4, user_id=2)]):
         frame(job.spark, "travel_log", rows).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
-    sink = CleanEventSink(job.results)
-    follow(f"{tmp_path}/in", TRAVEL_LOG, sink, max_files_per_batch=1).awaitTermination()
-    assert len(job.results.versions()) == 2
-    assert sorted(row.user_id for row in sink.read().collect()) == [1, 2]
+    feed = jobs.Feed(source_dir=f"{tmp_path}/in", max_files_per_batch=1)
+    events = jobs.stream_clean_events(job.spark, job.data_dir, job.results.path, feed=feed)
+    assert sorted(row.user_id for row in events.collect()) == [1, 2]
+    sink = CleanEventSink(job.results / "streamed_events")
+    assert len(sink.folder.versions()) == 2
     assert sink.quarantine().select("seq", "ts", "reason").collect() == [(2, "bad", "bad_ts")]
 
 

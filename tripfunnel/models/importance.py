@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfunnel.models.curves import exact_sum, total_loss
+from tripfunnel.functions.numbers import exact_sum
+from tripfunnel.models.curves import total_loss
 from tripfunnel.models.forest import Forest
 from tripfunnel.schema import MODEL_INPUTS, TARGET
 from tripfunnel.scratch import local_table

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.geo import haversine_km, is_on_earth
+from tripfunnel.functions.numbers import exact_sum
 from tripfunnel.operators.lookups import Lookup
 
 # The geocoder was asked and had no answer. It is a value like any other country.
@@ -93,9 +94,7 @@ def _with_spread(airports: DataFrame) -> DataFrame:
 
 
 def _mean(name: str) -> Column:
-    # A decimal sum is exact, so the mean does not depend on the order in which rows arrive.
-    total = F.sum(F.col(name).cast("decimal(28, 25)")).cast("double")
-    return (total / F.count("*")).alias(name)
+    return (exact_sum(name) / F.count("*")).alias(name)
 
 
 def _reject_reason() -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -21,3 +22,15 @@ def blocks_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tab
 def group_columns(rows: pa.Table, group: Iterable[str], length: int) -> dict[str, pa.Array]:
     """The group's key columns, repeated for a result of ``length`` rows."""
     return {name: pa.repeat(rows[name][0], length) for name in group}
+
+
+def pairs_won(
+    scores: np.ndarray, counts: np.ndarray, rival_scores: np.ndarray, rival_counts: np.ndarray
+) -> float:
+    """In how many pairs with a rival a score is the higher one, a tie counting half."""
+    order = np.argsort(rival_scores, kind="stable")
+    rivals = rival_scores[order]
+    reached = np.concatenate([[0], np.cumsum(rival_counts[order], dtype=float)])
+    below = reached[rivals.searchsorted(scores, "left")]
+    below_or_tied = reached[rivals.searchsorted(scores, "right")]
+    return float((counts * (below + below_or_tied)).sum() / 2)

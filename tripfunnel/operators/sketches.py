@@ -4,19 +4,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfunnel.operators.blocks import blocks_of
+from tripfunnel.functions.numbers import double_array
+from tripfunnel.operators.blocks import blocks_of, pairs_won
 from tripfunnel.operators.profiling import value_key
 from tripfunnel.schema import CONTINUOUS_INPUTS
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
+_SKETCHES_PER_MERGE = 128
 # The rank of an estimated percentile is off by at most the number of rows over this.
-_PERCENTILE_ACCURACY = 5000
-_PERCENTS = range(1, 100)
-# With this many scores per class and day, an estimated AUC is off by less than 0.002.
+_PERCENTILE_ACCURACY = 2000
+# With this many scores per class and day, an estimated AUC is off by at most 0.002.
 _SCORES_PER_SUMMARY = 1000
 _COUNTING_BLOCK_ROWS = 4_000_000
 
@@ -26,31 +27,32 @@ HEAVY_USER_SHARE = 0.0002
 def distinct_counts(features: DataFrame) -> DataFrame:
     """Per column, the number of rows and an estimate of its distinct values, null included."""
     # Hashing gives null a value of its own, which the sketch would otherwise skip.
-    sketches = {
-        name: F.hll_sketch_agg(F.xxhash64(value_key(name, kind)), _DISTINCT_PRECISION)
+    sketches = (
+        F.hll_sketch_agg(F.xxhash64(value_key(name, kind)), _DISTINCT_PRECISION).alias(name)
         for name, kind in features.dtypes
-    }
-    estimates = (F.hll_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items())
+    )
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in features.columns)
+    # Merging in two levels spares the last task the sketches of all the others.
     return (
-        features.agg(F.count("*").alias("n_rows"), *estimates)
-        .unpivot("n_rows", list(sketches), "column_name", "n_unique")
+        features.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("n_rows"), *sketches)
+        .agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"), *estimates)
+        .unpivot("n_rows", features.columns, "column_name", "n_unique")
         .select("column_name", "n_rows", "n_unique")
     )
 
 
 def input_percentiles(examples: DataFrame) -> DataFrame:
     """Percentiles 1 to 99 of every continuous input, per split."""
-    shares = F.expr(f"array({', '.join(f'{percent}D / 100' for percent in _PERCENTS)})")
-    percentiles = (
-        F.percentile_approx(F.col(name).cast("double"), shares, _PERCENTILE_ACCURACY).alias(name)
-        for name in CONTINUOUS_INPUTS
-    )
+    values = F.array(*(F.col(name).cast("double") for name in CONTINUOUS_INPUTS))
+    percentiles = _quantiles(F.col("value"), [percent / 100 for percent in range(1, 100)])
+    feature = F.get(F.lit(list(CONTINUOUS_INPUTS)), "place").alias("feature")
     return (
-        examples.groupBy("split")
-        .agg(F.count("*").alias("n_rows"), *percentiles)
-        .unpivot(["split", "n_rows"], list(CONTINUOUS_INPUTS), "feature", "values")
-        .select("*", F.posexplode("values").alias("place", "quantile_value"))
-        .select("split", "feature", (F.col("place") + 1).alias("pct"), "n_rows", "quantile_value")
+        examples.select("split", F.posexplode(values).alias("place", "value"))
+        .groupBy("split", "place")
+        .agg(F.count("*").alias("n_rows"), percentiles.alias("values"))
+        .select("*", F.posexplode("values").alias("below", "quantile_value"))
+        .select("split", feature, (F.col("below") + 1).alias("pct"), "n_rows", "quantile_value")
     )
 
 
@@ -105,13 +107,9 @@ def daily_score_summaries(scores: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Quantiles follow the scores wherever they crowd together, which fixed bins would not.
     """
-    middles = ", ".join(f"{(i + 0.5) / _SCORES_PER_SUMMARY}D" for i in range(_SCORES_PER_SUMMARY))
+    middles = [(place + 0.5) / _SCORES_PER_SUMMARY for place in range(_SCORES_PER_SUMMARY)]
     quantiles = (
-        F.percentile_approx(
-            F.when(F.col("booked") == booked, F.col("score")),
-            F.expr(f"array({middles})"),
-            _PERCENTILE_ACCURACY,
-        ).alias(name)
+        _quantiles(F.when(F.col("booked") == booked, F.col("score")), middles).alias(name)
         for booked, name in ((1, "booked_scores"), (0, "other_scores"))
     )
     sizes = F.count("*").alias("n_rows"), F.sum("booked").alias("n_booked")
@@ -141,6 +139,10 @@ def daily_auc(summaries: DataFrame, group: Sequence[str]) -> DataFrame:
     return summaries.groupBy(*group).applyInArrow(along_days, schema)
 
 
+def _quantiles(value: Column, shares: list[float]) -> Column:
+    return F.percentile_approx(value, double_array(shares), _PERCENTILE_ACCURACY)
+
+
 def _weighted(quantiles: pa.ListScalar, n_rows: int) -> np.ndarray:
     """Two rows: the quantiles, and how many scores each stands for."""
     if not n_rows:
@@ -152,10 +154,7 @@ def _weighted(quantiles: pa.ListScalar, n_rows: int) -> np.ndarray:
 def _auc(bookings: list[np.ndarray], others: list[np.ndarray]) -> float | None:
     scores, weights = np.hstack(bookings)
     other_scores, other_weights = np.hstack(others)
-    if not len(scores) or not len(other_scores):
+    n_pairs = weights.sum() * other_weights.sum()
+    if not n_pairs:
         return None
-    order = np.argsort(other_scores, kind="stable")
-    reached = np.concatenate([[0], np.cumsum(other_weights[order])])
-    below = reached[np.searchsorted(other_scores[order], scores, "left")]
-    below_or_tied = reached[np.searchsorted(other_scores[order], scores, "right")]
-    return min(1.0, np.average((below + below_or_tied) / 2, weights=weights) / reached[-1])
+    return min(1.0, pairs_won(scores, weights, other_scores, other_weights) / n_pairs)

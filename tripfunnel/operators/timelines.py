@@ -158,8 +158,8 @@ class Timelines:
 
     def _scan(self, group: tuple[str, ...], **measures: Measure) -> Timelines:
         return self._map(
-            lambda events: scan_groups(events, group, self.order, measures),
-            lambda events: scan_slices(self.cuts.spread(events), group, self.order, measures, events),
+            lambda rows: scan_groups(rows, group, self.order, measures),
+            lambda rows: scan_slices(self.cuts.spread(rows), group, self.order, measures, rows),
         )
 
     def _mark_new_routes(self, events: DataFrame, *within: str) -> DataFrame:

@@ -1,67 +1,93 @@
-"""Jobs that stream a stored log into a sink in several batches.
+"""Jobs that stream the event log or the score log into a stored result.
 
-Run again with the same results folder, a job takes in only what the log has gained since. To
-follow a folder in which files keep arriving, give the same kind of sink to ``runner.follow``.
+Run again with the same results folder, a job continues where it ended or was stopped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfunnel.plans.context import JobContext
+from tripfunnel.schema import INPUT_TABLES
+from tripfunnel.sources.incremental import BatchSink
 from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
 from tripfunnel.streaming.events import CleanEventSink
-from tripfunnel.streaming.runner import replay
+from tripfunnel.streaming.runner import follow, replay
 from tripfunnel.streaming.timelines import FinishedSessionSink, LiveScoreSink, RevisedFeatureSink
 
-BATCHES = 3
+_POSITIONS = {"travel_log": "seq", "score_log": "score_id"}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where the stream comes from. One results folder must keep to one source.
+
+    By default the data folder's table is replayed in ``n_batches``. With ``source_dir``, the job
+    follows the Parquet files that arrive there: every ``interval``, or once if that is not given.
+    """
+
+    n_batches: int = 3
+    source_dir: str | None = None
+    interval: str | None = None
+    max_files_per_batch: int | None = None
+
+    def run(self, job: JobContext, table: str, sink: BatchSink) -> DataFrame:
+        if self.source_dir is None:
+            return replay(job.table(table), _POSITIONS[table], sink, self.n_batches)
+        pace = self.interval, self.max_files_per_batch
+        follow(self.source_dir, INPUT_TABLES[table], sink, *pace).awaitTermination()
+        return sink.read()
+
+
+REPLAY = Feed()
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Clean the log continuously into a table that has each event once, however late it comes."""
     job = JobContext(spark, data_dir, results_dir)
-    return replay(job.log, "seq", CleanEventSink(job.results / "streamed_events"), n_batches)
+    return feed.run(job, "travel_log", CleanEventSink(job.results / "streamed_events"))
 
 
 def stream_user_features(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Maintain sequence and session features from a stream, revising them for late events."""
     job = JobContext(spark, data_dir, results_dir)
     sink = RevisedFeatureSink(job.results / "streamed_features", job.position_lookup())
-    return replay(job.log, "seq", sink, n_batches)
+    return feed.run(job, "travel_log", sink)
 
 
 def stream_booking_sessions(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Report, as each booking arrives, how many attempts and routes led to it."""
     job = JobContext(spark, data_dir, results_dir)
-    return replay(job.log, "seq", FinishedSessionSink(job.results / "streamed_sessions"), n_batches)
+    return feed.run(job, "travel_log", FinishedSessionSink(job.results / "streamed_sessions"))
 
 
 def stream_score_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Score each event with the stored model as it arrives, from what was known by then."""
     job = JobContext(spark, data_dir, results_dir)
     sink = LiveScoreSink(job.results / "streamed_scores", job.position_lookup(), job.forest())
-    return replay(job.log, "seq", sink, n_batches)
+    return feed.run(job, "travel_log", sink)
 
 
 def stream_hourly_conversion(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep hourly counts of searches and bookings per destination country."""
     job = JobContext(spark, data_dir, results_dir)
     sink = HourlyConversionSink(job.results / "hourly_conversion", job.airport_lookup())
-    return replay(job.log, "seq", sink, n_batches)
+    return feed.run(job, "travel_log", sink)
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, n_batches: int = BATCHES
+    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Track each served model's daily volume, faults, calibration and errors."""
     job = JobContext(spark, data_dir, results_dir)
-    sink = ModelMonitorSink(job.results / "model_monitor")
-    return replay(job.table("score_log"), "score_id", sink, n_batches)
+    return feed.run(job, "score_log", ModelMonitorSink(job.results / "model_monitor"))
