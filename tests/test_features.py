@@ -99,7 +99,7 @@ def test_row_order_later_copies_and_later_events_change_no_row(spark, cramped):
 
 def test_a_crawler_that_sends_everything_in_one_second_is_still_sliced(cramped):
     rows = [event(n, num_adults=n, destination=str(n % 7)) for n in range(500)]
-    assert len(Timelines.from_log(frame(cramped, "travel_log", rows)).parts) == 2
+    assert Timelines.from_log(frame(cramped, "travel_log", rows)).cuts.n_slices > 10
     found = counters(cramped, rows).toArrow().sort_by("seq").to_pydict()
     assert found["attempt_n"] == list(range(1, 501))
     assert found["n_od_pairs"] == [min(n, 7) for n in range(1, 501)]

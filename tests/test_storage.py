@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
@@ -177,6 +178,13 @@ def test_each_file_is_loaded_once_and_bad_lines_are_kept_with_a_reason(spark, tm
     assert quarantined == sorted(bad_lines.items())
 
 
+def test_two_files_under_one_id_are_refused(spark, tmp_path):
+    deliver(tmp_path, 1, HEADER)
+    (tmp_path / "file_id=1" / "other.csv").write_text(HEADER)
+    with pytest.raises(SparkRuntimeException, match="several files have file_id 1"):
+        event_jobs.ingest_event_files(spark, "", landing_dir=str(tmp_path))
+
+
 def test_ingesting_the_same_texts_again_adds_nothing(spark, odd_data, tmp_path):
     event_jobs.ingest_event_files(spark, odd_data, str(tmp_path))
     again = event_jobs.ingest_event_files(spark, odd_data, str(tmp_path))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import samples
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import event, frame
+from tripfunnel.operators.cleaning import rejected_rows
 from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.events.jobs import merge_event_deliveries
 from tripfunnel.plans.streams import jobs
@@ -77,6 +78,15 @@ def test_a_job_takes_in_only_what_the_log_has_gained(spark, odd_data, tmp_path):
     assert len(list(tmp_path.glob("streamed_events/v*"))) == 2
 
 
+def test_a_delivery_that_was_cut_short_is_completed_before_the_stream_reads_it(job):
+    sink, middle = CleanEventSink(job.results), 2**33 + 2000
+    with pytest.raises(KeyboardInterrupt), (sink.folder / "inbox").publish() as delivery:
+        delivery.write("rows", job.log.where(f"seq < {middle} AND seq % 2 = 0"))
+        raise KeyboardInterrupt
+    assert_same_rows(replay(job.log, "seq", sink, 1), run_sql("stream_clean_events", job.data_dir))
+    assert_same_rows(sink.quarantine(), rejected_rows(job.log))
+
+
 def test_following_a_folder_file_by_file(job, tmp_path):
     for rows in ([event(1), event(2, "bad")], [event(3), event(4, user_id=2)]):
         frame(job.spark, "travel_log", rows).coalesce(1).write.parquet(f"{tmp_path}/in", "append")

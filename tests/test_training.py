@@ -82,8 +82,10 @@ def test_test_rows_never_enter_the_fit(spark):
     assert fit(0) == pytest.approx(fit(1), rel=1e-12)
 
 
-def test_odd_events_get_scores_too(spark, odd_data):
-    scored = jobs.train_booking_model(spark, odd_data, settings=replace(ONE_STEP, min_code_rows=1))
+def test_odd_events_get_scores_too_and_a_second_run_gives_the_same(spark, odd_data):
+    settings = replace(ONE_STEP, min_code_rows=1)
+    scored, again = (jobs.train_booking_model(spark, odd_data, settings=settings) for _ in range(2))
+    assert_same_rows(scored, again)
     expected = run_sql("training_matrix", odd_data).select(["seq", "split", "event_type", "weight"])
     assert_same_rows(scored.where("score BETWEEN 0 AND 1").drop("score"), expected)
 

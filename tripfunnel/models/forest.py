@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.scores import sigmoid
-from tripfunnel.schema import MODEL_TREES
+from tripfunnel.schema import MODEL_TREES, TARGET
 from tripfunnel.scratch import local_table
 
 # A model of 500 trees with 11 leaves has about 10,000 nodes.
@@ -171,3 +171,9 @@ def with_scores(inputs: DataFrame, forest: Forest) -> DataFrame:
         .withColumn("p_book", sigmoid(F.col("margin")))
         .withColumn("p_search", 1 - F.col("p_book"))
     )
+
+
+def outcomes(examples: DataFrame, forest: Forest, *keep: str) -> DataFrame:
+    """``score`` and ``booked`` of labelled model inputs, as metrics and calibration take them."""
+    score, booked = forest.probability().alias("score"), F.col(TARGET).alias("booked")
+    return examples.select(*keep, score, booked)

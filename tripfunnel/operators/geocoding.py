@@ -57,6 +57,23 @@ def top_up(
     return kept.unionByName(answers.join(asked.select("iata_code", "outcome"), "iata_code"))
 
 
+def disagreements(
+    cache: DataFrame,
+    airports: DataFrame,
+    places: DataFrame,
+    max_distance_km: float = MAX_DISTANCE_KM,
+) -> DataFrame:
+    """The airports for which cache and gazetteer both name a country, but not the same one."""
+    cached = cache.select("iata_code", answered_country().alias("cached_country"))
+    answers = geocode(airports, places, max_distance_km).where(F.col("countries") != NO_COUNTRY)
+    return (
+        answers.join(cached.where(F.col("cached_country") != NO_COUNTRY), "iata_code")
+        .withColumnRenamed("countries", "nearest_country")
+        .where("cached_country != nearest_country")
+        .select("iata_code", "cached_country", "nearest_country", "place_id", "distance_km")
+    )
+
+
 def _nearest_within(airports: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """The nearest place for those airports that have one within ``radius_km``.
 

@@ -69,8 +69,8 @@ def _salted_join(
         return marked.withColumn(name, salt).drop("_hot_key", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # The salt is a hash and not a random number, so that a retried task repeats its output.
-    facts = with_salt(facts, fact_key, "_salt", F.pmod(F.xxhash64(*facts.columns), n_salts))
+    # The salt is a row's place in the checkpoint and not random, so a retried task repeats it.
+    facts = with_salt(facts, fact_key, "_salt", F.monotonically_increasing_id() % n_salts)
     side = with_salt(side, side_key, "_side_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     same_key = _equal([*fact_key, "_salt"], [*side_key, "_side_salt"])
     return facts.join(side.hint("merge"), same_key, how).drop("_salt", "_side_salt")

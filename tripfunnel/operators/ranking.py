@@ -55,6 +55,17 @@ def roc_curve(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def precision_recall_curve(scores: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Precision and recall of predicting a booking at or above each distinct score."""
+    return threshold_counts(scores, group).select(
+        *group,
+        "point_no",
+        F.col("score").alias("threshold"),
+        _precision().alias("precision_score"),
+        F.try_divide("tp", "n_booked").alias("recall_score"),
+    )
+
+
 def score_quality(
     scores: DataFrame, group: Sequence[str], threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
@@ -66,7 +77,6 @@ def score_quality(
     """
     booked, others, score = F.col("booked_at"), F.col("others_at"), F.col("score")
     n_rows, n_booked = F.sum(booked + others), F.sum(booked)
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
     predicted = (score > threshold).cast("int")
     return (
         threshold_counts(scores, group)
@@ -75,7 +85,7 @@ def score_quality(
             n_rows.alias("n_rows"),
             n_booked.alias("n_booked"),
             _auc().alias("auc"),
-            F.try_divide(F.sum(booked * precision), n_booked).alias("average_precision"),
+            F.try_divide(F.sum(booked * _precision()), n_booked).alias("average_precision"),
             (F.sum((booked + others) * score) / n_rows).alias("mean_score"),
             (F.sum(booked * (1 - score) ** 2 + others * score**2) / n_rows).alias("brier"),
             F.sum(others * (1 - predicted)).alias("tn"),
@@ -232,6 +242,10 @@ def paired_comparison(scores: DataFrame, threshold: float = DECISION_THRESHOLD)
     )
 
 
+def _precision() -> Column:
+    return F.col("tp") / (F.col("tp") + F.col("fp"))
+
+
 def _auc() -> Column:
     # Pair counts are doubles because they outgrow 64-bit integers on large tables.
     pairs_won = F.sum(F.col("others_at") * (F.col("tp") - F.col("booked_at") / 2))

@@ -83,6 +83,13 @@ def auc_confidence_interval(
     return ranking.auc_interval(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
+def precision_recall_curve(
+    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """Give precision and recall at every threshold, to see what a wanted recall would cost."""
+    return ranking.precision_recall_curve(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
+
+
 def average_precision(
     spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:

@@ -48,6 +48,19 @@ def top_up_country_cache(
     return stored.explained().select("iata_code", "countries", "outcome")
 
 
+def country_cache_audit(
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    *,
+    max_distance_km: float = geocoding.MAX_DISTANCE_KM,
+) -> DataFrame:
+    """List cached countries that the gazetteer contradicts, which a top-up would never correct."""
+    job = JobContext(spark, data_dir, results_dir)
+    places = job.table("geo_places")
+    return geocoding.disagreements(job.country_cache(), job.positions(), places, max_distance_km)
+
+
 def unknown_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes in use that have no position or no country, with the traffic they affect."""
     job = JobContext(spark, data_dir)
