@@ -63,6 +63,11 @@ def test_only_large_groups_are_cut_and_their_slices_are_even(spark):
     assert largest < 2 * slice_rows(spark, 900_000)
 
 
+def test_thousands_of_cuts_are_searched_correctly(spark):
+    cuts = Cuts(("id",), tuple({"id": start} for start in range(10, 50_000, 10)))
+    assert cuts.assign(spark.range(50_000)).where(f"{SLICE} != id div 10").isEmpty()
+
+
 def test_the_number_of_slices_does_not_grow_with_the_data(spark):
     assert 10**12 / slice_rows(spark, 10**12) == 10**9 / slice_rows(spark, 10**9) == 256
 

@@ -90,7 +90,7 @@ def _starting_point(counts: DataFrame, group: Sequence[str], balanced: bool) ->
 def _newton_step(counts: DataFrame, state: Lookup) -> DataFrame:
     constants = (*state.key, *_FIXED)
     measured = (
-        state.attach(counts, how="inner")
+        state.attach(counts, how="inner", stored=True)
         .selectExpr(
             "*",
             "booked_weight * n_booked + n_others AS weight",

@@ -88,6 +88,7 @@ def _nearest_within(airports: DataFrame, places: DataFrame, radius_km: float) ->
         places.withColumns(cube),
         columns={"iata_code": "iata_code", "from_lat": "lat", "from_lon": "lon"},
         how="inner",
+        stored=True,
     )
     answer = F.struct("distance_km", "place_id", F.col("country").alias("countries"))
     return (

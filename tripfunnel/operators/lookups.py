@@ -42,11 +42,13 @@ class Lookup:
         on: Sequence[str] | None = None,
         columns: Mapping[str, str] | None = None,
         how: str = "left",
+        stored: bool = False,
     ) -> DataFrame:
         """Add columns of this table to ``facts`` by a left or inner join.
 
         ``on`` names the key in ``facts`` if it is called differently there. ``columns`` maps new
         names to columns of this table; by default all but the key are added as they are.
+        Finding hot keys takes a look at ``facts``, so they are checkpointed unless ``stored``.
         """
         if columns is None:
             columns = {name: name for name in self.values}
@@ -55,30 +57,30 @@ class Lookup:
         side = self.rows.select(*self.key, *columns.values()).toDF(*side_key, *columns)
         if self.is_small:
             return facts.join(F.broadcast(side), _equal(fact_key, side_key), how).drop(*side_key)
+        facts = facts if stored else checkpoint(facts)
         return _salted_join(facts, fact_key, side, side_key, how).drop(*side_key)
 
 
 def _salted_join(
     facts: DataFrame, fact_key: list[str], side: DataFrame, side_key: list[str], how: str
 ) -> DataFrame:
-    facts, n_rows, _ = materialize(facts)
-    hot_keys = _hot_keys(facts, fact_key, n_rows)
+    hot_keys = _hot_keys(facts, fact_key)
 
     def with_salt(rows: DataFrame, key: list[str], name: str, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("_hot_key"), "left")
         return marked.withColumn(name, salt).drop("_hot_key", "_n_salts")
 
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    # The salt is a row's place in the checkpoint and not random, so a retried task repeats it.
+    # The salt is a row's place in its file and not random, so a retried task repeats it.
     facts = with_salt(facts, fact_key, "_salt", F.monotonically_increasing_id() % n_salts)
     side = with_salt(side, side_key, "_side_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     same_key = _equal([*fact_key, "_salt"], [*side_key, "_side_salt"])
     return facts.join(side.hint("merge"), same_key, how).drop("_salt", "_side_salt")
 
 
-def _hot_keys(facts: DataFrame, key: list[str], n_rows: int) -> DataFrame:
+def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame:
     """Hashes of the keys that would fill over two slices; there are fewer of them than slices."""
-    size = slice_rows(facts.sparkSession, n_rows)
+    size = slice_rows(facts.sparkSession, facts.count())
     step = min(SAMPLES_PER_SLICE, size)
     counts = facts.sample(step / size, seed=0).groupBy(F.xxhash64(*key).alias("_hot_key")).count()
     hot = counts.where(F.col("count") > 2 * step)

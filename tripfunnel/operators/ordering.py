@@ -61,14 +61,15 @@ class Cuts:
         return F.col(key).isin(sorted({point[key] for point in self.points}))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``SLICE`` column, by a binary search that is unrolled into expressions."""
+        """Add the ``SLICE`` column by a binary search: each expression settles one of its bits."""
         points_type = ArrayType(rows.select(*self.columns).schema)
-        points = F.from_json(F.lit(json.dumps(self.points)), points_type)
-        position, passed = F.struct(*self.columns), F.col(SLICE)
+        position, higher_bits = F.struct(*self.columns), F.col(SLICE)
         rows = rows.withColumn(SLICE, F.lit(0))
         for bit in reversed(range(len(self.points).bit_length())):
-            reached = F.get(points, passed + (2**bit - 1)) <= position
-            rows = rows.withColumn(SLICE, passed + F.when(reached, 2**bit).otherwise(0))
+            pivots = json.dumps(self.points[2**bit - 1 :: 2 ** (bit + 1)])
+            pivot = F.get(F.from_json(F.lit(pivots), points_type), higher_bits)
+            is_past = F.when(pivot <= position, 1).otherwise(0)
+            rows = rows.withColumn(SLICE, 2 * higher_bits + is_past)
         return rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
