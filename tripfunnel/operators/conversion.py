@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripfunnel.functions.events import is_booking, is_labelled, route
 from tripfunnel.functions.geo import haversine_km
 from tripfunnel.operators.airports import NO_COUNTRY, with_reported_country
+from tripfunnel.operators.cleaning import EVENT_IDENTITY, usable_rows
 from tripfunnel.operators.features import time_to_trip, with_changes, with_context
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.ordering import RunningSum, Total, scan
@@ -89,9 +90,13 @@ def by_country_pair(events: DataFrame, airports: Lookup) -> DataFrame:
     )
 
 
-def unknown_airports(events: DataFrame, airports: Lookup) -> DataFrame:
-    """The codes in use that lack a position or a country, with the traffic that this affects."""
-    uses = events.unpivot("user_id", ["origin", "destination"], "role", "iata_code")
+def unknown_airports(log: DataFrame, airports: Lookup) -> DataFrame:
+    """The codes in a raw log that lack a position or a country, with the events that use them.
+
+    Copies are removed last, so that only the few affected rows are shuffled.
+    """
+    events = usable_rows(log).withColumn("event", F.struct(*EVENT_IDENTITY))
+    uses = events.unpivot("event", ["origin", "destination"], "role", "iata_code")
     problem = (
         F.when(F.isnull("lat"), "no_position")
         .when(F.isnull("countries"), "not_cached")
@@ -101,11 +106,13 @@ def unknown_airports(events: DataFrame, airports: Lookup) -> DataFrame:
         airports.attach(uses.where(F.isnotnull("iata_code")))
         .withColumn("problem", problem)
         .where(F.isnotnull("problem"))
+        .select("iata_code", "problem", "role", "event")
+        .distinct()
         .groupBy("iata_code", "problem")
         .agg(
             F.count_if(F.col("role") == "origin").alias("n_as_origin"),
             F.count_if(F.col("role") == "destination").alias("n_as_destination"),
-            F.count_distinct("user_id").alias("n_users"),
+            F.count_distinct("event.user_id").alias("n_users"),
         )
     )
 

@@ -64,4 +64,4 @@ def country_cache_audit(
 def unknown_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the codes in use that have no position or no country, with the traffic they affect."""
     job = JobContext(spark, data_dir)
-    return conversion.unknown_airports(job.events(), job.airport_lookup())
+    return conversion.unknown_airports(job.log, job.airport_lookup())
