@@ -7,6 +7,7 @@ from tests import brute_force
 from tests.brute_force import column, grouped
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import frame
+from tripfunnel.models.calibration import Calibration
 from tripfunnel.models.isotonic import apply_isotonic, fit_isotonic
 from tripfunnel.models.sigmoid import fit_sigmoid
 from tripfunnel.plans.evaluation import jobs
@@ -129,6 +130,14 @@ def test_stored_model_report_equals_brute_force(cramped, odd_data):
     assert_same_rows(calibrate_stored_model(cramped, odd_data), expected)
 
 
+def test_an_unweighted_sigmoid_brings_the_mean_score_to_the_booking_rate(spark, odd_data):
+    unweighted = Calibration("sigmoid", fit_on="test", balanced=False)
+    report = calibrate_stored_model(spark, odd_data, calibration=unweighted)
+    bins = rows_of(report.where("split = 'test' AND variant = 'calibrated' AND n_reliability > 0"))
+    gaps = column(bins, "mean_score") - column(bins, "booking_rate")
+    assert np.average(gaps, weights=column(bins, "n_reliability")) == pytest.approx(0, abs=1e-3)
+
+
 @pytest.mark.parametrize("job", [jobs.calibration_method_comparison, calibrate_stored_model])
 def test_no_scores_give_no_rows(job, spark, empty_data):
     assert job(spark, empty_data).isEmpty()

@@ -1,4 +1,4 @@
-"""Training, judged on held-out rows and by recomputing what its summary claims."""
+"""Training, checked on held-out rows and by recomputing what its summary claims."""
 
 import json
 from dataclasses import replace

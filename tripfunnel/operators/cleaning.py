@@ -79,7 +79,7 @@ def quality_report(log: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
         "n_unlabelled": is_clean & ~is_labelled(),
         "n_late": is_clean & (delay > F.make_dt_interval(secs=F.lit(late_after_seconds))),
     }
-    judged = first_copies.groupBy(day).agg(
+    classified = first_copies.groupBy(day).agg(
         F.count("*").alias("n_distinct"),
         *(F.count_if(condition).alias(name) for name, condition in classes.items()),
     )
@@ -89,7 +89,7 @@ def quality_report(log: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
         return F.coalesce(F.sum(name), F.lit(0))
 
     return (
-        received.unionByName(judged, allowMissingColumns=True)
+        received.unionByName(classified, allowMissingColumns=True)
         .groupBy("received_day")
         .agg(
             total("n_rows").alias("n_rows"),

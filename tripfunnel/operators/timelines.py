@@ -134,7 +134,7 @@ class Timelines:
         )
 
     def without(self, single_event_users: bool = False, repeat_bookings: bool = False) -> Timelines:
-        """Drop noise. Both filters judge the timelines as they are before either is applied.
+        """Drop noise. Both filters see the timelines as they are before either is applied.
 
         ``single_event_users`` are those with fewer than two events that have a type.
         ``repeat_bookings`` directly follow a booking of the same trip, as after a double click.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripfunnel.functions.events import is_booking, route, route_text
 from tripfunnel.operators.cleaning import clean_events, usable_rows
-from tripfunnel.operators.ordering import Cuts, RunningSum, scan_slices
+from tripfunnel.operators.ordering import Cuts, RunningSum, scan_groups, scan_slices
 from tripfunnel.operators.timelines import EVENT_TIME_ORDER, Timelines
 from tripfunnel.scratch import materialize
 
@@ -69,10 +69,15 @@ def in_timeline_order(events: DataFrame) -> DataFrame:
     order = ("user_id", *EVENT_TIME_ORDER)
     events, n_rows, _ = materialize(events)
     cuts = Cuts.find(events, (), order, n_rows)
-    sliced, count = cuts.assign(events), RunningSum(F.lit(1))
-    rows = scan_slices(cuts.spread(sliced), (), order, {"row_no": count}, sliced)
-    divided_users = sliced.where(cuts.divide("user_id"))
-    rows = scan_slices(rows, ("user_id",), EVENT_TIME_ORDER, {"event_no": count}, divided_users)
+    row_no, event_no = ({name: RunningSum(F.lit(1))} for name in ("row_no", "event_no"))
+    if cuts.points:
+        sliced = cuts.assign(events)
+        rows = scan_slices(cuts.spread(sliced), (), order, row_no, sliced)
+        divided_users = sliced.where(cuts.divide("user_id"))
+        rows = scan_slices(rows, ["user_id"], EVENT_TIME_ORDER, event_no, divided_users)
+    else:
+        rows = scan_groups(events, (), order, row_no)
+        rows = scan_groups(rows, ["user_id"], EVENT_TIME_ORDER, event_no)
     return rows.select("row_no", "event_no", *events.columns).sortWithinPartitions("row_no")
 
 

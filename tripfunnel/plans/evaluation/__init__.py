@@ -1 +1 @@
-"""Judging and calibrating the scores that served models have logged."""
+"""Measuring and calibrating the scores that served models have logged."""

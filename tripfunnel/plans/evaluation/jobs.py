@@ -1,22 +1,18 @@
-"""Jobs that judge and calibrate the scores in the score log.
+"""Jobs that measure and calibrate the scores in the score log.
 
 They count each ``score_id`` once, and leave out rows without a 0/1 outcome or a probability.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.scores import DECISION_THRESHOLD
-from tripfunnel.models.isotonic import apply_isotonic, fit_isotonic
-from tripfunnel.models.sigmoid import apply_sigmoid, fit_sigmoid
+from tripfunnel.models.calibration import HELD_OUT, ISOTONIC, SIGMOID, compare
 from tripfunnel.operators import metrics, ranking, sketches
 from tripfunnel.operators.airports import with_reported_country
 from tripfunnel.operators.lookups import Lookup
-from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, TRAIN, VAL, Cutoffs, in_split
+from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, VAL, Cutoffs, in_split
 from tripfunnel.plans.context import JobContext
-from tripfunnel.scratch import checkpoint
 from tripfunnel.session import concurrently
 
 _MODEL = ["model_name"]
@@ -147,42 +143,21 @@ def isotonic_calibration(
     spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Fit a class-weighted, non-decreasing map on each model's train period, and apply it."""
-    scores = _scores(spark, data_dir, cutoffs)
-    steps = fit_isotonic(scores.where(in_split(TRAIN)), _MODEL)
-    return apply_isotonic(scores, steps, _MODEL).select(*_CALIBRATED)
+    return ISOTONIC.apply(_scores(spark, data_dir, cutoffs), _MODEL).select(*_CALIBRATED)
 
 
 def sigmoid_calibration(
     spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Fit class-weighted Platt scaling on each model's train period, and apply it."""
-    scores = _scores(spark, data_dir, cutoffs)
-    curves = fit_sigmoid(scores.where(in_split(TRAIN)), _MODEL)
-    return apply_sigmoid(scores, curves, _MODEL).select(*_CALIBRATED)
+    return SIGMOID.apply(_scores(spark, data_dir, cutoffs), _MODEL).select(*_CALIBRATED)
 
 
 def calibration_method_comparison(
     spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Compare raw scores and three ways of calibrating them on the test period."""
-    scores = checkpoint(_scores(spark, data_dir, cutoffs).drop("score_id"))
-    train, validation, test = (scores.where(in_split(split)) for split in (TRAIN, VAL, TEST))
-    methods = {
-        "original": lambda: test.withColumn("calibrated", F.col("score")),
-        "isotonic_train": lambda: apply_isotonic(test, fit_isotonic(train, _MODEL), _MODEL),
-        "sigmoid_train": lambda: apply_sigmoid(test, fit_sigmoid(train, _MODEL), _MODEL),
-        "isotonic_val": lambda: apply_isotonic(
-            test, fit_isotonic(validation, _MODEL, balanced=False), _MODEL
-        ),
-    }
-    outcomes = (
-        rows.selectExpr("model_name", f"'{method}' AS method", "calibrated AS score", "booked")
-        for method, rows in zip(methods, concurrently(spark, *methods.values()), strict=True)
-    )
-    fitted = reduce(DataFrame.unionByName, outcomes).where(F.isnotnull("score"))
-    return metrics.brier_scores(fitted, ["model_name", "method"]).selectExpr(
-        "model_name", "method", "n_rows", "booking_rate", "mean_score AS mean_probability", "brier"
-    )
+    return compare(_scores(spark, data_dir, cutoffs), _MODEL, [ISOTONIC, SIGMOID, HELD_OUT])
 
 
 def _scores(spark: SparkSession, data_dir: str, cutoffs: Cutoffs) -> DataFrame:

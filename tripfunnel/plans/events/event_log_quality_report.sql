@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: classified_rows
 SELECT received_at::DATE AS received_day, count(*) AS n_rows,
        count(*) FILTER (fate = 'repeated') AS n_repeated,
        count(*) FILTER (fate = 'no_user') AS n_no_user,
@@ -10,5 +10,5 @@ SELECT received_at::DATE AS received_day, count(*) AS n_rows,
                         AND coalesce(event_type, '') NOT IN ('search', 'book')) AS n_unlabelled,
        count(*) FILTER (fate = 'clean'
                         AND received_at > try_cast(ts AS TIMESTAMP) + INTERVAL 1 HOUR) AS n_late
-FROM judged_rows
+FROM classified_rows
 GROUP BY ALL

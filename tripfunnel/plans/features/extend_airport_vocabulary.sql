@@ -1,8 +1,8 @@
--- uses: judged_rows
+-- uses: classified_rows
 WITH terms AS (
     SELECT term, min(received_at)::DATE AS first_day
     FROM (SELECT unnest([origin, destination]) AS term, received_at
-          FROM judged_rows WHERE fate = 'clean')
+          FROM classified_rows WHERE fate = 'clean')
     WHERE term IS NOT NULL
     GROUP BY term
 )
