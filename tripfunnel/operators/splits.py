@@ -25,11 +25,14 @@ class Cutoffs:
         if self.val_end < self.val_start:
             raise ValueError("the validation period ends before it starts")
 
-    def split(self, ts: str = "ts") -> Column:
+    def covers(self, split: str) -> Column:
+        """Whether ``ts`` lies in that period, as comparisons that a Parquet scan can apply."""
+        ts, start, end = F.col("ts"), moment(self.val_start), moment(self.val_end)
+        return {TRAIN: ts < start, VAL: ts.between(start, end), TEST: ts > end}[split]
+
+    def split(self) -> Column:
         """The name of the period in which ``ts`` lies."""
-        time = F.col(ts)
-        before, within = time < moment(self.val_start), time <= moment(self.val_end)
-        return F.when(before, TRAIN).when(within, VAL).otherwise(TEST)
+        return F.when(self.covers(TRAIN), TRAIN).when(self.covers(TEST), TEST).otherwise(VAL)
 
 
 DEFAULT_CUTOFFS = Cutoffs()

@@ -11,7 +11,7 @@ from tripfunnel.models.calibration import HELD_OUT, ISOTONIC, SIGMOID, compare
 from tripfunnel.operators import metrics, ranking, sketches
 from tripfunnel.operators.airports import with_reported_country
 from tripfunnel.operators.lookups import Lookup
-from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, VAL, Cutoffs, in_split
+from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, VAL, Cutoffs
 from tripfunnel.plans.context import JobContext
 from tripfunnel.session import concurrently
 
@@ -105,8 +105,8 @@ def threshold_selection(
     spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Choose each model's threshold by F1 on validation, and report what it does on test."""
-    scores = _scores(spark, data_dir, cutoffs)
-    validation, test = scores.where(in_split(VAL)), scores.where(in_split(TEST))
+    scores = JobContext(spark, data_dir).scores("ts")
+    validation, test = scores.where(cutoffs.covers(VAL)), scores.where(cutoffs.covers(TEST))
     return ranking.threshold_trial(validation, test, _MODEL)
 
 
