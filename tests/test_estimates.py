@@ -19,6 +19,7 @@ from tripfunnel.plans.events.jobs import approx_heavy_users
 from tripfunnel.plans.features.jobs import stored_examples
 from tripfunnel.plans.profiles.jobs import approx_column_profile, approx_feature_quantiles
 from tripfunnel.plans.scoring.jobs import permutation_importance
+from tripfunnel.schema import CONTINUOUS_INPUTS
 
 
 def auc_of(rows):
@@ -55,6 +56,13 @@ def test_percentiles(spark, medium_data):
         assert ((below < reached) & (below <= wanted + slack) & (reached >= wanted - slack)).all()
 
 
+def test_percentiles_keep_their_error_when_many_summaries_are_merged(spark):
+    inputs = (f"id * 7919 % 200000 AS {name}" for name in CONTINUOUS_INPUTS)
+    examples = spark.range(0, 200_000, 1, 100).selectExpr("'train' AS split", *inputs)
+    percentiles = sketches.input_percentiles(examples)
+    assert percentiles.selectExpr("max(abs(quantile_value / 2000 - pct))").first()[0] <= 0.1
+
+
 @pytest.mark.parametrize("data", ["medium_data", "odd_data"])
 def test_destination_audience(spark, data, request):
     data_dir = request.getfixturevalue(data)

@@ -10,10 +10,11 @@ import pytest
 from tests import brute_force
 from tests.brute_force import column, grouped
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tripfunnel.models import curves
 from tripfunnel.models.boosting import BoostingSettings, fit_boosted_trees
 from tripfunnel.models.curves import early_stop
 from tripfunnel.operators.splits import Cutoffs
-from tripfunnel.plans.scoring.jobs import feature_importance, score_events
+from tripfunnel.plans.scoring.jobs import feature_importance, learning_curve, score_events
 from tripfunnel.plans.training import jobs
 from tripfunnel.schema import MODEL_INPUTS
 
@@ -43,6 +44,15 @@ def test_a_tie_is_no_improvement_and_rounds_after_the_stop_do_not_count():
     assert early_stop(losses, patience=3) == (6, 6, False)
 
 
+def test_a_learning_curve_in_several_passes_or_thinned_out(spark, odd_data, tmp_path, monkeypatch):
+    expected = rows_of(run_sql("learning_curve", odd_data))
+    monkeypatch.setattr(curves, "_SLICES_PER_SMALL_PASS", 0)
+    assert_same_rows(learning_curve(spark, odd_data, str(tmp_path)), expected)
+    measured = np.unique(column(expected, "round_no"))[::-5]
+    thinned = [row if row["round_no"] in measured else row | {"auc": None} for row in expected]
+    assert_same_rows(learning_curve(spark, odd_data, str(tmp_path), auc_every=5), thinned)
+
+
 def test_one_tree_takes_exact_newton_steps_on_codes_flags_and_numbers(spark):
     examples = spark.range(4800).selectExpr(
         "'train' AS split",

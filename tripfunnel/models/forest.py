@@ -78,6 +78,10 @@ class Forest:
         )
         return local_table(spark, rows, MODEL_TREES)
 
+    @property
+    def rounds(self) -> list[int]:
+        return [tree.round_no for tree in self.trees]
+
     def up_to(self, round_no: int) -> Forest:
         """The model as it was after that round."""
         return Forest(tuple(tree for tree in self.trees if tree.round_no <= round_no))

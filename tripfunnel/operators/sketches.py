@@ -144,11 +144,11 @@ def _quantiles(value: Column, shares: list[float]) -> Column:
 
 
 def _weighted(quantiles: pa.ListScalar, n_rows: int) -> np.ndarray:
-    """Two rows: the quantiles, and how many scores each stands for."""
+    """Two rows: the distinct quantiles, and how many scores each stands for."""
     if not n_rows:
         return np.empty((2, 0))
-    scores = quantiles.values.to_numpy()
-    return np.stack([scores, np.full(len(scores), n_rows / len(scores))])
+    scores, repeats = np.unique(quantiles.values.to_numpy(), return_counts=True)
+    return np.stack([scores, repeats * (n_rows / len(quantiles))])
 
 
 def _auc(bookings: list[np.ndarray], others: list[np.ndarray]) -> float | None:
