@@ -36,6 +36,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _KNOWN_CODES = ["AAA", "BBB", "CCC", "ANT", "DLN", "POL", "SEA", "MNY", "A-B", "ÜMP"]
+# Made-up oddities: valid values on the edge of a rule, and damaged ones just beyond it.
 _ODD_CODES = ["aaa", "AAA ", "A", "B-C", "C", "ＡＡＡ", "🛫", "X" * 3000, 'Q,"Q"', "BAD", "", None]
 _ODD_TIMES = [
     *("2017-04-29 00:00:00", "2017-05-01 00:00:00", "2017-05-01 00:00:01", "2017-03-12 02:30:00"),
@@ -169,6 +170,7 @@ def _odd_files(rng: random.Random, log: list[dict]) -> list[dict]:
         return line_end.join(",".join(map(cell, record)) for record in records)
 
     good = "2017-04-24 10:00:00,search,77,2017-05-10,,AAA,BBB,1,0"
+    # Lines that are corrupted on purpose for the test.
     damaged = [
         *("", " ", ",,,,,,,,", good[:30], good + ",", good + "\r\r", good.replace("AAA", "A\rA")),
         *(good.replace("AAA", field) for field in ('A"A', '"AA', '"A"A', ' "A"', '""', '"""",""')),
