@@ -105,6 +105,14 @@ def test_a_crawler_that_sends_everything_in_one_second_is_still_sliced(cramped):
     assert found["n_od_pairs"] == [min(n, 7) for n in range(1, 501)]
 
 
+def test_features_are_recomputed_alike_when_all_shuffle_output_is_lost(cramped):
+    table = feature_table(cramped, samples.odd_log(random.Random(4), 120))
+    before = table.toArrow()
+    environment = cramped._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(table, before, tolerance=0)
+
+
 def test_ordinary_users_take_one_shuffle_and_stay_in_the_jvm(spark, capsys):
     feature_table(spark, TIMELINE).explain()
     plan = capsys.readouterr().out
