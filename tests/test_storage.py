@@ -14,6 +14,7 @@ from tripfunnel import scratch
 from tripfunnel.plans.events import jobs as event_jobs
 from tripfunnel.plans.features import jobs as feature_jobs
 from tripfunnel.plans.geography import jobs as geography_jobs
+from tripfunnel.plans.profiles.jobs import feature_column_profile, feature_drift
 from tripfunnel.plans.training.jobs import training_matrix
 from tripfunnel.schema import SchemaError
 from tripfunnel.sources.artifacts import CountryLookup, FeatureSet
@@ -105,8 +106,9 @@ def test_the_feature_set_is_stored_with_nulls_and_loaded_without_the_log(spark,
     assert_same_rows(stored.vocabularies(), run_sql("shared_vocabularies", odd_data))
     reasons = pq.read_table(stored.version.path_of("quarantine"))["reason"].unique().to_pylist()
     assert sorted(reasons) == ["bad_date", "bad_ts", "no_user"]
-    matrix = training_matrix(spark, "/no/such/folder", str(tmp_path))
-    assert_same_rows(matrix, run_sql("training_matrix", odd_data), tolerance=2e-8)
+    for job in (training_matrix, feature_column_profile, feature_drift):
+        result = job(spark, "/no/such/folder", str(tmp_path))
+        assert_same_rows(result, run_sql(job.__name__, odd_data), tolerance=2e-8)
 
 
 def test_a_trial_run_stores_no_features_and_can_refresh_countries(spark, odd_data, tmp_path):

@@ -38,7 +38,7 @@ def test_batches_may_come_in_any_order_and_twice(job):
     hourly = HourlyConversionSink(job.results / "c", airports)
     cases = [
         (CleanEventSink(job.results / "a"), "travel_log", "stream_clean_events"),
-        (RevisedFeatureSink(job.results / "b", airports), "travel_log", "timeline_features"),
+        (RevisedFeatureSink(job.results / "b", airports), "travel_log", "stream_user_features"),
         (hourly, "travel_log", "stream_hourly_conversion"),
         (ModelMonitorSink(job.results / "d"), "score_log", "stream_model_monitor"),
     ]

@@ -1,22 +1,31 @@
-"""Jobs that describe the features and the periods into which they are split."""
+"""Jobs that describe the features and the periods into which they are split.
+
+They read the feature set in the results folder if there is one. Otherwise they derive just the
+features that they need from the log, and store nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripfunnel.operators import profiling, sketches, splits
+from tripfunnel.operators import features, profiling, sketches, splits
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TRAIN, Cutoffs, in_split
 from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.features.jobs import feature_generation_job
 from tripfunnel.schema import CONTINUOUS_INPUTS, TARGET
+from tripfunnel.sources.artifacts import FeatureSet
 
 
-def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_column_profile(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """List every feature column with its role in the model, its type and its distinct values."""
-    return profiling.column_profile(feature_generation_job(spark, data_dir, save=False).drop("seq"))
+    return profiling.column_profile(_feature_columns(JobContext(spark, data_dir, results_dir)))
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(
+    spark: SparkSession, data_dir: str, results_dir: str | None = None
+) -> DataFrame:
     """Estimate every feature column's number of distinct values, without shuffling the values."""
-    return sketches.distinct_counts(feature_generation_job(spark, data_dir, save=False).drop("seq"))
+    return sketches.distinct_counts(_feature_columns(JobContext(spark, data_dir, results_dir)))
 
 
 def split_class_balance(
@@ -34,33 +43,59 @@ def unseen_categories(
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    *,
+    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Estimate the percentiles of every continuous input per period, to choose bins and limits."""
-    return sketches.input_percentiles(_examples(spark, data_dir, cutoffs))
+    return sketches.input_percentiles(_examples(JobContext(spark, data_dir, results_dir), cutoffs))
 
 
 def booking_rate_by_feature(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    *,
+    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Show the train period's booking rate across the deciles of every continuous input."""
-    return profiling.booking_rate_by_decile(_examples(spark, data_dir, cutoffs))
+    examples = _examples(JobContext(spark, data_dir, results_dir), cutoffs)
+    return profiling.booking_rate_by_decile(examples)
 
 
 def feature_drift(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    *,
+    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Measure how far each continuous input has moved from the train period to the later ones."""
-    return profiling.drift(_examples(spark, data_dir, cutoffs))
+    return profiling.drift(_examples(JobContext(spark, data_dir, results_dir), cutoffs))
 
 
 def feature_correlation(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    results_dir: str | None = None,
+    *,
+    cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Correlate the continuous inputs with each other and the label, to find redundant ones."""
-    train = _examples(spark, data_dir, cutoffs).where(in_split(TRAIN))
+    train = _examples(JobContext(spark, data_dir, results_dir), cutoffs).where(in_split(TRAIN))
     return profiling.correlations(train, [*CONTINUOUS_INPUTS, TARGET])
 
 
-def _examples(spark: SparkSession, data_dir: str, cutoffs: Cutoffs) -> DataFrame:
-    return splits.labelled_examples(JobContext(spark, data_dir).model_inputs(), cutoffs)
+def _feature_columns(job: JobContext) -> DataFrame:
+    if stored := FeatureSet.latest(job.results):
+        return features.fill_missing(stored.features()).drop("seq")
+    return feature_generation_job(job.spark, job.data_dir, job.results.path, save=False).drop("seq")
+
+
+def _examples(job: JobContext, cutoffs: Cutoffs) -> DataFrame:
+    """The labelled events with their split and continuous inputs."""
+    stored = FeatureSet.latest(job.results)
+    inputs = features.fill_missing(stored.features()) if stored else job.model_inputs()
+    return splits.labelled_examples(inputs, cutoffs)
