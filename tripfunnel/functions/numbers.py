@@ -1,4 +1,4 @@
-"""Sums that are repeatable to the last digit, and long constant arrays."""
+"""Sums that are repeatable to the last digit, long constant arrays, and costly values."""
 
 import json
 
@@ -14,3 +14,8 @@ def exact_sum(name: str) -> Column:
 def double_array(values: list[float]) -> Column:
     """A constant array, handed to the JVM in one call and not one per element."""
     return F.from_json(F.lit(json.dumps(values)), "array<double>")
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, whose formula Spark never copies to where it is used."""
+    return F.explode(F.array(value))

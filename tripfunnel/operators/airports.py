@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.geo import haversine_km, is_on_earth
-from tripfunnel.functions.numbers import exact_sum
+from tripfunnel.functions.numbers import computed_once, exact_sum
 from tripfunnel.operators.lookups import Lookup
 
 # The geocoder was asked and had no answer. It is a value like any other country.
@@ -86,8 +86,7 @@ def _with_spread(airports: DataFrame) -> DataFrame:
     return (
         airports.withColumn("_radii", F.transform("lat_lon", with_radius))
         .withColumn("_outermost", F.array_max("_radii"))
-        # A generator is evaluated once per row, where a plain column would be inlined in the loop.
-        .withColumn("_least_radius", F.explode(F.array(least_radius)))
+        .withColumn("_least_radius", computed_once(least_radius))
         .withColumn("_rim", rim)
         .withColumn("max_distance", F.array_max(F.transform("_rim", lambda p: reach(p, "_rim"))))
     )

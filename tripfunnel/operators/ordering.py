@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tripfunnel.functions.numbers import computed_once
 from tripfunnel.scratch import materialize
 from tripfunnel.session import shuffle_partitions, slice_rows
 
@@ -70,7 +71,8 @@ class Cuts:
             pivot = F.get(F.from_json(F.lit(pivots), points_type), higher_bits)
             is_past = F.when(pivot <= position, 1).otherwise(0)
             rows = rows.withColumn(SLICE, 2 * higher_bits + is_past)
-        return rows
+        # Inlined into a later filter, the search would double in size with every bit.
+        return rows.withColumn(SLICE, computed_once(F.col(SLICE)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Make slice *i* partition *i*. It suits tables in which every group has been cut."""
