@@ -84,7 +84,7 @@ class Words(NamedTuple):
         starts = edges.take(words)
         lengths = edges.take(words + 1) - starts
         counts = np.diff(starts.searchsorted(texts.offsets))
-        return cls(starts, lengths, _hash_stretches(texts.data, starts, lengths), counts)
+        return cls(starts, lengths, hash_stretches(texts.data, starts, lengths), counts)
 
     @property
     def rows(self) -> np.ndarray:
@@ -108,8 +108,9 @@ def ngram_hashes(hashes: np.ndarray, remaining: np.ndarray, longest: int) -> lis
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each bounded in bytes and in rows."""
-    return budget_slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, slice_bytes)
+    """Consecutive slices of whole texts or lists, each bounded in total length and in rows."""
+    length = pc.list_value_length if pa.types.is_nested(texts.type) else pc.binary_length
+    return budget_slices(length(texts).fill_null(0).to_numpy() + _ROW_BYTES, slice_bytes)
 
 
 def text_function(
@@ -142,7 +143,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum a scramble of every eight bytes of a stretch and of their distance from its end."""
     eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
 
