@@ -145,11 +145,14 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns."""
-    groups = near_duplicates(documents, id_column=id_column, **options)
+def drop_near_duplicates(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all columns. A repeated row stays once."""
+    groups = near_duplicates(documents, id_column=id_column, text_column=text_column, **options)
     dropped = groups.where(~F.col("kept")).select(id_column).hint("shuffle_hash")
-    return documents.join(dropped, id_column, "left_anti").select(*documents.columns)
+    kept = documents.join(dropped, id_column, "left_anti").dropDuplicates([id_column, text_column])
+    return kept.select(*documents.columns)
 
 
 def shingles(text: bytes, shingle_words: int) -> set[bytes]:

@@ -1,31 +1,163 @@
 """The corpus jobs: each applies one operator, as it is run in production, to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripfunnel.llm.decontamination import find_benchmark_items
+from tripfunnel.llm.embeddings import similar_vectors
+from tripfunnel.llm.language import fit_language_model, identify_languages
+from tripfunnel.llm.licenses import scan_licenses
 from tripfunnel.llm.minhash import near_duplicates
+from tripfunnel.llm.pieces import Vocabulary
+from tripfunnel.llm.pii import find_personal_data
+from tripfunnel.llm.quality import fit_quality_model, score_quality
 from tripfunnel.llm.repeats import remove_repeats
+from tripfunnel.llm.tables import store
+from tripfunnel.llm.tokenization import decoded, encode
+from tripfunnel.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+
+QUALITY_THRESHOLD = 0.3
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+# The kinds of personal data that are recognised by their form alone, and counted one by one.
+COUNTED_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder, with the columns and types that it was stored with."""
+    """One Parquet table of a corpus folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, holding the labels of a fifth out of training."""
+    texts, held_out = _texts(spark, data_dir), _is_in_fold(0, n_folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
+    labelled = store(texts.join(labels.where(~held_out).hint("shuffle_hash"), "doc_id")).rows
+    scored = score_quality(texts, fit_quality_model(labelled))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share at least 85% of their three-word shingles."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return near_duplicates(documents, shingle_words=3, threshold=0.85)
+    return near_duplicates(_texts(spark, data_dir), shingle_words=3, threshold=0.85)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by the site rules and otherwise by the words of its URL."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    terms = [F.array_join(F.map_keys(name), ",").alias(name) for name in ("strict_terms", "soft_terms")]
+    return judge_urls(pages, URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", *terms, "soft_weight"
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that are linked by a cosine of 0.95 or more."""
+    return similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document whether it holds benchmark items, and which."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_benchmark_items(_texts(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("matches.distance").alias("min_distance"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, with counts and a digest of the common kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
+        F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document, and check that its ids decode to its text."""
+    return with_checked_tokens(_texts(spark, data_dir), Vocabulary.load(model_path))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or whose notices it holds.
+
+    The score is the highest containment of a template, and 1 where a license is named.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    is_named = (F.size("places") > 0).cast("double")
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        listed(F.col("places.label")).alias("base_labels"),
+        listed(F.concat("places.label", "matches.label")).alias("labels"),
+        F.greatest(is_named, F.array_max("matches.containment")).alias("score"),
+    )
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all 50-byte strings that an earlier document has, and give a digest of what is left."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
-    return cut.select(
+    return remove_repeats(_texts(spark, data_dir), min_length=50).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Predict every document's language, holding a quarter out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    identified = with_learned_languages(documents, Vocabulary.load(model_path))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def with_learned_languages(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Learn ``lang`` from the rows that are not ``held_out``, and predict it for all rows."""
+    marked = documents.withColumn("held_out", _is_in_fold(2, n_folds=4))
+    model = fit_language_model(marked.where(~F.col("held_out")), vocabulary)
+    return identify_languages(marked, model)
+
+
+def with_checked_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the text by ``token_ids``, ``n_tokens`` and ``round_trip``: do the ids spell it."""
+    encoded = encode(documents.withColumn("round_trip", F.md5("text")), vocabulary)
+    is_same = F.md5(decoded("token_ids", vocabulary)).eqNullSafe(F.col("round_trip"))
+    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint")
+    return encoded.withColumns({"round_trip": is_same, "n_tokens": n_tokens})
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    """Folds follow from the id alone, so a document stays in its fold as the corpus grows."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
