@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,43 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(target) or ())
 
 
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """``glob`` from the last path down. Only those that are consumed leave the JVM."""
+    filesystem, target = _resolve(spark, pattern)
+    found = filesystem.globStatus(target) or ()
+    return (found[place].getPath().toString() for place in reversed(range(len(found))))
+
+
+def children(spark: SparkSession, path: str) -> Iterator[str]:
+    """The paths in a folder, in no order, fetched page by page however many there are."""
+    filesystem, target = _resolve(spark, path)
+    listing = filesystem.listStatusIterator(target)
+    while listing.hasNext():
+        yield listing.next().getPath().toString()
+
+
+def describe(spark: SparkSession, path: str) -> dict:
+    """Place, size and age of a file or folder, by which a later run can tell that it changed."""
+    filesystem, target = _resolve(spark, path)
+    status, content = filesystem.getFileStatus(target), filesystem.getContentSummary(target)
+    return {
+        "path": status.getPath().toString(),
+        "modified": status.getModificationTime(),
+        "n_files": content.getFileCount(),
+        "n_bytes": content.getLength(),
+    }
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small UTF-8 file."""
+    filesystem, target = _resolve(spark, path)
+    stream = filesystem.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small UTF-8 file, failing if it exists."""
     filesystem, target = _resolve(spark, path)

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.events import is_labelled
+from tripfunnel.functions.numbers import computed_once
 from tripfunnel.functions.text import null_if_empty
 from tripfunnel.functions.times import parse_date, parse_timestamp
 from tripfunnel.schema import CLEAN_EVENTS, EVENT_FIELDS, TYPED_FIELDS
+from tripfunnel.scratch import temporary_table
 
 # Typed rows are equal in these columns exactly if their raw fields are. The flag keeps a missing
 # departure apart from a stated one that happens to equal the event time.
@@ -27,15 +29,16 @@ def usable_rows(log: DataFrame) -> DataFrame:
     A user who names no departure is taken to mean "from now on", so it becomes the event time.
     Empty text becomes null; no other value is changed.
     """
-    rows = _without_empty_text(log.where(reject_reason().isNull()))
-    return rows.withColumns(
-        {
-            "ts": F.col("ts").try_cast("timestamp_ntz"),
-            "date_from": F.coalesce("date_from", "ts").try_cast("timestamp_ntz"),
-            "date_to": F.col("date_to").try_cast("timestamp_ntz"),
-            "departure_filled": F.isnull("date_from"),
-        }
-    )
+    return _typed(log.where(reject_reason().isNull()))
+
+
+def classified_rows(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``usable_rows`` and ``rejected_rows`` from one scan of the log, stored for many reads."""
+    raw = F.when(F.isnotnull("reason"), F.struct(*log.columns)).alias("raw")
+    checked = log.withColumn("reason", computed_once(reject_reason())).select("*", raw)
+    stored = temporary_table(_typed(checked).select("seq", *EVENT_IDENTITY, "reason", "raw"))
+    usable = stored.where(F.isnull("reason")).drop("reason", "raw")
+    return usable, stored.where(F.isnotnull("reason")).select("raw.*", "reason")
 
 
 def rejected_rows(log: DataFrame) -> DataFrame:
@@ -99,6 +102,17 @@ def quality_report(log: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
     )
 
 
+def _typed(log: DataFrame) -> DataFrame:
+    return _without_empty_text(log).withColumns(
+        {
+            "ts": F.col("ts").try_cast("timestamp_ntz"),
+            "date_from": F.coalesce("date_from", "ts").try_cast("timestamp_ntz"),
+            "date_to": F.col("date_to").try_cast("timestamp_ntz"),
+            "departure_filled": F.isnull("date_from"),
+        }
+    )
+
+
 def _without_empty_text(log: DataFrame) -> DataFrame:
     texts = (name for name, kind in EVENT_FIELDS.items() if kind == "string")
     return log.withColumns({name: null_if_empty(F.col(name)) for name in texts})

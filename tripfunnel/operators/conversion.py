@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfunnel.functions.events import is_booking, is_labelled, route
+from tripfunnel.functions.events import is_booking, is_labelled, label, route
 from tripfunnel.functions.geo import haversine_km
+from tripfunnel.functions.times import SECONDS_PER_DAY, seconds_between
 from tripfunnel.operators.airports import NO_COUNTRY, with_reported_country
 from tripfunnel.operators.cleaning import EVENT_IDENTITY, usable_rows
 from tripfunnel.operators.features import time_to_trip, with_changes, with_context
@@ -18,6 +19,28 @@ from tripfunnel.scratch import checkpoint
 
 # Sessions of this many attempts or more are reported together.
 LAST_ATTEMPT_BAND = 20
+CONVERSION_HORIZON_SECONDS = SECONDS_PER_DAY
+
+
+def search_outcomes(timelines: Timelines, log_end: Column, horizon_seconds: int) -> DataFrame:
+    """Each search with the user's next booking, and whether that came within the horizon.
+
+    ``converted`` is null if the log ends before the horizon has passed, even after a booking:
+    counting those would favour the quick bookings of the last day.
+    """
+    booking = F.when(is_booking(), F.struct("seq", "ts", route().alias("route")))
+    searches = timelines.with_next(booking=booking).events().where(label() == 0)
+    seconds = seconds_between(F.col("ts"), F.col("booking.ts"))
+    is_settled = seconds_between(F.col("ts"), log_end) >= horizon_seconds
+    same_route = F.coalesce(route() == F.col("booking.route"), F.lit(False))
+    return searches.select(
+        "seq",
+        "user_id",
+        F.col("booking.seq").alias("booking_seq"),
+        seconds.alias("seconds_to_booking"),
+        F.when(F.isnotnull("booking"), same_route).alias("same_route"),
+        F.when(is_settled, F.when(seconds <= horizon_seconds, 1).otherwise(0)).alias("converted"),
+    )
 
 
 def by_attempt(timelines: Timelines, last_band: int = LAST_ATTEMPT_BAND) -> DataFrame:

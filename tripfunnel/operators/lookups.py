@@ -60,6 +60,13 @@ class Lookup:
         facts = facts if stored else checkpoint(facts)
         return _salted_join(facts, fact_key, side, side_key, how).drop(*side_key)
 
+    def narrow(self, facts: DataFrame, key: Column) -> DataFrame:
+        """Spare a later shuffle the ``facts`` whose ``key`` this table lacks, if that is cheap."""
+        if not self.is_small:
+            return facts
+        keys = F.broadcast(self.rows.select(*self.key).toDF("_key"))
+        return facts.join(keys, key == F.col("_key"), "left_semi")
+
 
 def _salted_join(
     facts: DataFrame, fact_key: list[str], side: DataFrame, side_key: list[str], how: str

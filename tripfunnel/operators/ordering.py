@@ -1,4 +1,4 @@
-"""Running totals, row numbers and previous values over groups of any size.
+"""Running totals, row numbers and neighbouring values over groups of any size.
 
 A plain window gives each group to one task, which stalls when a crawler, a model or the whole
 table is the group. Here large groups are cut into consecutive *slices*. Windows run inside each
@@ -162,6 +162,25 @@ class PreviousRow:
         return F.coalesce(within, carried)
 
 
+@dataclass(frozen=True)
+class NextValue:
+    """The first ``value`` after the row that is not null."""
+
+    value: Column
+
+    def within(self, window: WindowSpec) -> Column:
+        return _next_not_null(self.value).over(window)
+
+    def summary(self, position: Column) -> Column:
+        return F.min_by(self.value, F.when(self.value.isNotNull(), position))
+
+    def carried(self, summary: Column, slices: WindowSpec) -> Column:
+        return _next_not_null(summary).over(slices)
+
+    def combined(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(within, carried)
+
+
 def scan(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
@@ -238,6 +257,11 @@ def _carried(
     )
 
 
+def _next_not_null(value: Column) -> Column:
+    # SQL's LEAD ... IGNORE NULLS. Unlike a frame that ends with the group, it takes linear time.
+    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

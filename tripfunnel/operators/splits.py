@@ -1,7 +1,10 @@
 """Chronological train, validation and test periods, and the class weights within them."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,12 @@ class Cutoffs:
         ts, start, end = F.col("ts"), moment(self.val_start), moment(self.val_end)
         return {TRAIN: ts < start, VAL: ts.between(start, end), TEST: ts > end}[split]
 
+    def touches(self, day: Column, splits: Sequence[str]) -> Column:
+        """Whether a day, written as ``yyyy-MM-dd``, can have rows of any of those periods."""
+        start, end = self.val_start.date().isoformat(), self.val_end.date().isoformat()
+        days = {TRAIN: day <= start, VAL: day.between(start, end), TEST: day >= end}
+        return reduce(operator.or_, (days[split] for split in splits))
+
     def split(self) -> Column:
         """The name of the period in which ``ts`` lies."""
         return F.when(self.covers(TRAIN), TRAIN).when(self.covers(TEST), TEST).otherwise(VAL)

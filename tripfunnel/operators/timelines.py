@@ -22,6 +22,7 @@ from tripfunnel.operators.ordering import (
     SLICE,
     Cuts,
     Measure,
+    NextValue,
     PreviousRow,
     RunningMin,
     RunningSum,
@@ -66,6 +67,12 @@ class Timelines:
         cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, log.count())
         return cls._lay_out(log, cuts, usable_rows, distinct_events)
 
+    @classmethod
+    def from_usable_rows(cls, rows: DataFrame) -> Timelines:
+        """The timelines of a stored table of typed rows, whose copies are removed on the way."""
+        cuts = Cuts.find(rows, _USER, EVENT_TIME_ORDER, rows.count())
+        return cls._lay_out(rows, cuts, _unchanged, distinct_events)
+
     @classmethod
     def from_events(
         cls, events: DataFrame, order: tuple[str, ...] = EVENT_TIME_ORDER, dedupe: Step = _unchanged
@@ -97,12 +104,13 @@ class Timelines:
         result = step(self.ordinary)
         return result if self.heavy is None else result.unionByName(step(self.heavy))
 
-    def with_history(self, bookings: Column | None = None) -> Timelines:
+    def with_history(self, bookings: Column | None = None, **later: Column) -> Timelines:
         """Add what precedes each event.
 
         ``n_bookings`` counts the user's earlier bookings and ``user_bookings`` all of them.
         ``previous`` holds time, airports and party of the preceding event, and ``is_last`` marks
         the user's last one. ``bookings`` lets a row stand for more bookings than its own.
+        Any ``later`` values are added as by ``with_next``, in the same pass.
         """
         bookings = is_booking().cast("int") if bookings is None else bookings
         helpers = {
@@ -114,9 +122,9 @@ class Timelines:
             "n_bookings": F.col("_bookings_so_far") - bookings,
             "is_last": F.col("_events_so_far") == F.col("_events"),
         }
-        scanned = self._scan(
-            _USER, previous=PreviousRow(("ts", *_TRIP)), user_bookings=Total(bookings), **helpers
-        )
+        kept = {"previous": PreviousRow(("ts", *_TRIP)), "user_bookings": Total(bookings)}
+        kept |= {name: NextValue(value) for name, value in later.items()}
+        scanned = self._scan(_USER, **kept, **helpers)
         return scanned._map(lambda events: events.withColumns(derived).drop(*helpers))
 
     def with_sessions(self, attempts: Column | None = None, since: str = "ts") -> Timelines:
@@ -133,6 +141,10 @@ class Timelines:
             started_at=RunningMin(F.col(since)),
         )
 
+    def with_next(self, **values: Column) -> Timelines:
+        """Add, under each name, the first value among the user's later events that is not null."""
+        return self._scan(_USER, **{name: NextValue(value) for name, value in values.items()})
+
     def without(self, single_event_users: bool = False, repeat_bookings: bool = False) -> Timelines:
         """Drop noise. Both filters see the timelines as they are before either is applied.
 

@@ -7,11 +7,13 @@ stores, a stopped run leaves the previous result in force, and a reader never lo
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,19 @@ class Version:
         rows.write.parquet(self.path_of(table))
         return self.read(table, dict(rows.dtypes))
 
+    def has(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self.path_of(name))
+
+    def write_note(self, name: str, value: object) -> None:
+        """Store a small value as a JSON file."""
+        filesystem.create_file(self.spark, self.path_of(name), json.dumps(value, indent=2))
+
+    def read_note(self, name: str) -> Any:
+        """What ``write_note`` stored under that name, or None."""
+        if not self.has(name):
+            return None
+        return json.loads(filesystem.read_file(self.spark, self.path_of(name)))
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Store several tables side by side and return them as read back."""
         writes = (partial(self.write, table, rows) for table, rows in tables.items())
@@ -72,12 +87,19 @@ class ResultFolder:
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/v[0-9]*/{_MARKER}")
-        return [Version(self.spark, marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self, pattern: str = "v[0-9]*") -> Iterator[Version]:
+        """The complete versions. Older ones are looked into only if they are asked for."""
+        for path in filesystem.glob_backwards(self.spark, f"{self.path}/{pattern}"):
+            if (version := Version(self.spark, path)).has(_MARKER):
+                yield version
 
     def latest(self) -> Version | None:
-        versions = self.versions()
-        return versions[-1] if versions else None
+        return next(self.newest_first(), None)
+
+    def numbered(self, number: int) -> Version | None:
+        return next(self.newest_first(f"v{number:010d}-*"), None)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
