@@ -45,17 +45,19 @@ def isotonic(scores: np.ndarray, booked: np.ndarray, weights: np.ndarray, at: np
     return np.interp(at, knots, fitted)
 
 
+def path(tree: dict, inputs: dict) -> list[int]:
+    """The positions of the nodes that one event passes in a stored tree, from root to leaf."""
+    passed = [0]
+    while (node := tree["nodes"][passed[-1]])["feature"]:
+        value = inputs[node["feature"]]
+        if node["threshold"] is not None:
+            goes_left = value <= node["threshold"]
+        else:
+            goes_left = value is not None and value in node["codes"]
+        passed.append(node["left_child" if goes_left else "right_child"])
+    return passed
+
+
 def p_book(trees: list[dict], inputs: dict) -> float:
-    """Walk each stored tree for one event."""
-    margin = 0.0
-    for tree in trees:
-        node = tree["nodes"][0]
-        while node["feature"]:
-            value = inputs[node["feature"]]
-            if node["threshold"] is not None:
-                goes_left = value <= node["threshold"]
-            else:
-                goes_left = value is not None and value in node["codes"]
-            node = tree["nodes"][node["left_child" if goes_left else "right_child"]]
-        margin += node["leaf_value"]
+    margin = sum(tree["nodes"][path(tree, inputs)[-1]]["leaf_value"] for tree in trees)
     return 1 / (1 + math.exp(-margin))

@@ -1,6 +1,7 @@
 """Reading inputs, and what jobs leave behind when they finish, fail or run again."""
 
 import csv
+import re
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -8,18 +9,20 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests import samples
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HEADER, event, frame
 from tripfunnel import scratch
+from tripfunnel.operators.lookups import Lookup
 from tripfunnel.plans.events import jobs as event_jobs
 from tripfunnel.plans.features import jobs as feature_jobs
 from tripfunnel.plans.geography import jobs as geography_jobs
 from tripfunnel.plans.profiles.jobs import feature_column_profile, feature_drift
+from tripfunnel.plans.scoring import jobs as scoring_jobs
 from tripfunnel.plans.training.jobs import training_matrix
 from tripfunnel.schema import SchemaError
 from tripfunnel.sources.artifacts import CountryLookup, FeatureSet
 from tripfunnel.sources.deliveries import RawEventTable
-from tripfunnel.sources.incremental import RevisedTable
+from tripfunnel.sources.incremental import AppendedTable, RevisedTable
 from tripfunnel.sources.tables import read_table
 from tripfunnel.sources.versions import ResultFolder
 
@@ -58,7 +61,22 @@ def test_each_keys_newest_rows_survive_compaction(spark, tmp_path, rows_per_key)
             table.write(spark.range(batch, batch + 2).selectExpr("id", copies), version)
     assert len(folder.find("rows_whole")) == 1
     assert_same_rows(table.read(), [{"id": n, "batch": min(n, 3)} for n in range(5)] * rows_per_key)
-    assert_same_rows(table.read(spark.range(1, 2)), [{"id": 1, "batch": 1}] * rows_per_key)
+    one_key = Lookup.of(spark.range(1, 2), "id")
+    assert_same_rows(table.read(one_key), [{"id": 1, "batch": 1}] * rows_per_key)
+
+
+def test_appended_parts_are_merged_and_keep_all_rows(spark, tmp_path):
+    folder = ResultFolder.at(spark, tmp_path)
+    table = AppendedTable(folder, "rows", {"id": "bigint", "ts": "timestamp_ntz"}, "ts", 2)
+    for batch in range(5):
+        rows = spark.range(batch, batch + 1)
+        with folder.publish() as version:
+            table.append(
+                rows.selectExpr("id", f"timestamp_ntz '2017-05-0{1 + batch % 2}' ts"), version
+            )
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(row.id for row in table.read("2017-05-02".__eq__).collect()) == [1, 3]
+    assert len({file.split("/")[-4] for file in table.read().inputFiles()}) == 2
 
 
 def test_a_cluster_must_name_its_shared_folder(spark):
@@ -98,6 +116,66 @@ def test_a_csv_log_without_seq_is_numbered_in_file_order(spark, tmp_path):
     assert sorted(log.select("seq", "user_id").collect()) == [(n, n) for n in range(1, 301)]
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    for name in ("airport_points", "country_cache"):
+        (folder := tmp_path / f"{name}.csv").mkdir()
+        write_csv(
+            folder / "a.csv", ["", "iata_code", "lat", "lon", "countries"], [[0, "A", 10, 20, "X"]]
+        )
+        write_csv(
+            folder / "b.csv", ["", "countries", "iata_code", "lon", "lat"], [[0, "Y", "B", 20, 10]]
+        )
+        rows = read_table(spark, str(tmp_path), name).select("iata_code", "lat", "lon")
+        assert sorted(rows.collect()) == [("A", 10, 20), ("B", 10, 20)]
+        write_csv(folder / "c.csv", ["iata_code", "lat", "countries"], [])
+        with pytest.raises(SchemaError, match="c.csv: the header lacks lon"):
+            read_table(spark, str(tmp_path), name)
+
+
+def test_a_bad_csv_cell_sends_its_row_to_the_quarantine(spark, odd_data, tmp_path):
+    # The damage to these lines is made up for the test.
+    bad_lines = {
+        LINE.format(2).replace(",1,0", ",two,0"): "bad_num_adults",
+        "a,b": "wrong_field_count",
+    }
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, LINE.format(1), *bad_lines]))
+    (tmp_path / "points.csv").write_text("iata_code,lat,lon\nAAA,n/a,3\nBBB,1,2")
+    paths = {"travel_log": f"{tmp_path}/log.csv", "airport_points": f"{tmp_path}/points.csv"}
+    arguments = spark, {"data_dir": odd_data, **paths}, str(tmp_path)
+    assert feature_jobs.feature_generation_job(*arguments).select("user_id").collect() == [(1,)]
+    assert geography_jobs.airport_dimension(*arguments).select("iata_code").collect() == [("BBB",)]
+    lines, [point] = (
+        rows_of(pq.read_table(next(tmp_path.glob(f"{name}/*/quarantine"))))
+        for name in ("features", "airport_dimension")
+    )
+    assert {row["line"]: row["reason"] for row in lines} == bad_lines
+    assert point["iata_code"] == "AAA" and point["reason"]
+
+
+def test_a_limited_run_or_other_data_never_pass_for_the_feature_set(
+    spark, small_data, odd_data, tmp_path
+):
+    feature_jobs.feature_generation_job(spark, small_data, str(tmp_path))
+    trial = feature_jobs.feature_generation_job(spark, small_data, str(tmp_path), row_limit=200)
+    assert trial.count() == 200
+    for data_dir, n_sets in ((small_data, 1), (odd_data, 2)):
+        matrix = training_matrix(spark, data_dir, str(tmp_path))
+        assert_same_rows(matrix, run_sql("training_matrix", data_dir), tolerance=2e-8)
+        assert len(list(tmp_path.glob("features/v*"))) == n_sets
+
+
+def test_jobs_on_the_validation_period_read_no_other_days(spark, small_data, tmp_path, capsys):
+    feature_jobs.feature_generation_job(spark, small_data, str(tmp_path))
+    for file in tmp_path.glob("features/*/features/*/*.parquet"):
+        if not "2017-04-29" <= file.parent.name.partition("=")[2] <= "2017-05-01":
+            # This damage is made up for the test: a job that opened the file would fail.
+            file.write_bytes(b"unreadable")
+    stops = scoring_jobs.early_stopping(spark, small_data, str(tmp_path))
+    assert_same_rows(stops, run_sql("early_stopping", small_data))
+    scoring_jobs.permutation_importance(spark, small_data, str(tmp_path)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*event_day#\d+ >= 2017-04-29", capsys.readouterr().out)
+
+
 def test_the_feature_set_is_stored_with_nulls_and_loaded_without_the_log(spark, odd_data, tmp_path):
     returned = feature_jobs.feature_generation_job(spark, odd_data, str(tmp_path))
     stored = FeatureSet.latest(ResultFolder.at(spark, tmp_path))
@@ -180,6 +258,13 @@ def test_each_file_is_loaded_once_and_bad_lines_are_kept_with_a_reason(spark, tm
     assert quarantined == sorted(bad_lines.items())
 
 
+def test_ingestion_gives_the_same_rows_at_any_batch_size(spark, small_data, tmp_path):
+    events = event_jobs.ingest_event_files(spark, small_data, str(tmp_path), files_per_batch=4)
+    assert_same_rows(events, run_sql("ingest_event_files", small_data))
+    sizes = [len(pq.read_table(files)) for files in tmp_path.glob("raw_events/v*/files")]
+    assert len(sizes) > 1 and max(sizes) <= 4
+
+
 def test_two_files_under_one_id_are_refused(spark, tmp_path):
     deliver(tmp_path, 1, HEADER)
     (tmp_path / "file_id=1" / "other.csv").write_text(HEADER)

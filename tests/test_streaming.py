@@ -15,6 +15,8 @@ from tripfunnel.plans.context import JobContext
 from tripfunnel.plans.events.jobs import merge_event_deliveries
 from tripfunnel.plans.streams import jobs
 from tripfunnel.session import concurrently
+from tripfunnel.sources import incremental
+from tripfunnel.sources.versions import read_folders
 from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
 from tripfunnel.streaming.events import CleanEventSink, MergedEventSink
 from tripfunnel.streaming.runner import replay
@@ -78,6 +80,14 @@ def test_a_job_takes_in_only_what_the_log_has_gained(spark, odd_data, tmp_path):
     assert len(list(tmp_path.glob("streamed_events/v*"))) == 2
 
 
+def test_a_late_row_with_a_small_id_is_counted_once(spark, odd_data, tmp_path):
+    rows = pq.read_table(f"{odd_data}/score_log.parquet").sort_by("score_id").to_pylist()
+    yesterday = samples.write_folder(tmp_path / "yesterday", score_log=rows[::-3])
+    for data_dir in (yesterday, odd_data, odd_data):
+        figures = jobs.stream_model_monitor(spark, data_dir, str(tmp_path), feed=jobs.Feed(1))
+    assert_same_rows(figures, run_sql("stream_model_monitor", odd_data))
+
+
 def test_a_delivery_that_was_cut_short_is_completed_before_the_stream_reads_it(job):
     sink, middle = CleanEventSink(job.results), 2**33 + 2000
     with pytest.raises(KeyboardInterrupt), (sink.folder / "inbox").publish() as delivery:
@@ -112,6 +122,33 @@ def test_a_late_booking_rewrites_only_its_users_later_rows(job):
     assert counters == [(1, 0, 1), (2, 1, 1), (3, 0, 1), (4, 0, 2)]
 
 
+def test_a_batch_reads_no_days_before_its_own(job, tmp_path, monkeypatch):
+    def on(day, seq, **fields):
+        return event(seq, f"2017-04-{day} 10:00:{seq:02}", **fields)
+
+    def days_read(rows):
+        paths = []
+        monkeypatch.setattr(incremental, "read_folders", partial(watched, paths))
+        sink.apply(frame(job.spark, "travel_log", rows))
+        assert not [path for path in paths if path.endswith(f"{first.name}/history")]
+        return {path[-2:] for path in paths if "event_day=" in path}
+
+    def watched(seen, spark, paths, columns):
+        seen += paths
+        return read_folders(spark, paths, columns)
+
+    log = [on(day, day, origin="AAA" if day % 3 else "CCC") for day in range(10, 20)]
+    on_time, late = [on(21, 21, origin="CCC")], [on(16, 22, event_type="book")]
+    sink = RevisedFeatureSink(job.results, job.position_lookup())
+    sink.apply(frame(job.spark, "travel_log", log))
+    first = job.results.latest()
+    assert days_read(on_time) == set()
+    assert days_read(late) == {"16", "17", "18", "19", "21"}
+    whole = samples.write_folder(tmp_path / "whole", travel_log=log + on_time + late)
+    expected = run_sql("session_features", whole)
+    assert_same_rows(sink.read().select(*expected.column_names), expected)
+
+
 def test_a_skipped_batch_cannot_be_applied_later(job):
     sink, batch = CleanEventSink(job.results), frame(job.spark, "travel_log", [event(1)])
     sink.apply(batch, 4)

@@ -2,7 +2,9 @@
 
 import json
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -13,12 +15,15 @@ from tests.comparison import assert_same_rows, rows_of, run_sql
 from tripfunnel.models import curves
 from tripfunnel.models.boosting import BoostingSettings, fit_boosted_trees
 from tripfunnel.models.curves import early_stop
-from tripfunnel.operators.splits import Cutoffs
+from tripfunnel.models.forest import Forest, Node, Tree, outcomes
 from tripfunnel.plans.scoring.jobs import feature_importance, learning_curve, score_events
 from tripfunnel.plans.training import jobs
 from tripfunnel.schema import MODEL_INPUTS
+from tripfunnel.session import MIN_SLICE_ROWS
 
-ONE_STEP = BoostingSettings(max_rounds=5, trees_per_step=5, learning_rate=0.2)
+FEW_TREES = BoostingSettings(max_rounds=4, learning_rate=0.3)
+# Large steps reach their best round early, so that patience runs out.
+SHORT_RUN = BoostingSettings(max_rounds=60, patience=5, learning_rate=0.4)
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +34,16 @@ def folders(spark, medium_data, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def scores(folders):
-    """The scored events of a run with the default settings, by split."""
-    rows = rows_of(jobs.train_booking_model(*folders))
+    """The scored events of a run that stops early, by split."""
+    rows = rows_of(jobs.train_booking_model(*folders, settings=SHORT_RUN))
     return {split: members for (split,), members in grouped(rows, "split").items()}
 
 
+def made_up_examples(spark, n_rows):
+    columns = "id", "id AS seq", "hash(id) AS user_id", "'train' AS split", "1D AS weight"
+    return spark.range(0, n_rows, 1, 4).selectExpr(*columns)
+
+
 def auc_of(rows, score="score"):
     return brute_force.auc(column(rows, score), column(rows, "event_type"))
 
@@ -44,57 +54,103 @@ def test_a_tie_is_no_improvement_and_rounds_after_the_stop_do_not_count():
     assert early_stop(losses, patience=3) == (6, 6, False)
 
 
-def test_a_learning_curve_in_several_passes_or_thinned_out(spark, odd_data, tmp_path, monkeypatch):
-    expected = rows_of(run_sql("learning_curve", odd_data))
+def test_a_learning_curve_in_several_passes_applies_each_tree_in_one(spark, odd_data, monkeypatch):
+    applied, auc_pass = [], curves._auc_pass
+
+    def watched(examples, forest, bounds):
+        applied.append(forest.rounds)
+        return auc_pass(examples, forest, bounds)
+
     monkeypatch.setattr(curves, "_SLICES_PER_SMALL_PASS", 0)
-    assert_same_rows(learning_curve(spark, odd_data, str(tmp_path)), expected)
-    measured = np.unique(column(expected, "round_no"))[::-5]
-    thinned = [row if row["round_no"] in measured else row | {"auc": None} for row in expected]
-    assert_same_rows(learning_curve(spark, odd_data, str(tmp_path), auc_every=5), thinned)
-
-
-def test_one_tree_takes_exact_newton_steps_on_codes_flags_and_numbers(spark):
-    examples = spark.range(4800).selectExpr(
-        "'train' AS split",
-        "get(array('A', 'B', 'C', NULL), int(id % 4)) AS origin",
-        "int(id div 4 % 2) AS d_origin",
-        "id div 8 % 6 AS attempt_n",
-        "if(origin IN ('A', 'C') AND d_origin = 1 AND attempt_n > 2, 1, 0) AS event_type",
-        "1D + 6 * event_type AS weight",
+    monkeypatch.setattr(curves, "_auc_pass", watched)
+    expected = rows_of(run_sql("learning_curve", odd_data))
+    assert_same_rows(learning_curve(spark, odd_data), expected)
+    assert len(applied) > 1
+    assert sum(applied, []) == sorted({row["round_no"] for row in expected})
+
+
+def test_more_rows_give_more_ranges_of_margins_and_not_larger_ones(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_ROWS, "2")
+    forest = Forest((Tree(1, (Node(leaf_value=0.0),)),))
+    for n_rows in (4_000, 40_000):
+        examples = session.range(n_rows).selectExpr("double(id) AS margin")
+        [bounds] = curves._range_bounds(examples, n_rows, forest, [1]).values()
+        assert np.diff([0, *bounds, n_rows]).max() < 80
+
+
+def test_the_second_tree_fits_what_the_first_one_leaves(spark):
+    examples = made_up_examples(spark, 4800).selectExpr(
+        "*",
+        "int(id % 2) AS d_origin",
+        "id div 2 % 2 AS attempt_n",
+        "int(id div 4 % 10 < 1 + 5 * d_origin + 2 * attempt_n) AS event_type",
     )
-    exact = {"row_fraction": 1.0, "feature_fraction": 1.0, "learning_rate": 1.0, "l2": 50.0}
-    settings = BoostingSettings(max_rounds=1, trees_per_step=1, max_leaves=4, **exact)
-    model = fit_boosted_trees(examples, settings, ["origin", "d_origin", "attempt_n"]).model
-    assert [node.codes for node in model.trees[0].nodes if node.feature == "origin"] == [["A", "C"]]
-    margins = examples.select("event_type", model.margin()).distinct().collect()
-    # 600 bookings of weight 7 at p = 0.5: gradient 2100, curvature 1050.
-    assert [margin for booked, margin in margins if booked] == pytest.approx([2100 / (1050 + 50)])
-    assert max(margin for booked, margin in margins if not booked) < -1
+    exact = {"row_fraction": 1.0, "feature_fraction": 1.0, "learning_rate": 0.5}
+    settings = BoostingSettings(max_rounds=2, max_depth=1, **exact)
+    run = fit_boosted_trees(examples, settings, ["d_origin", "attempt_n"])
+    first, second = run.all_rounds.trees
+    assert [tree.nodes[0].feature for tree in (first, second)] == ["d_origin", "attempt_n"]
+    # The flag's booking rates are 0.2 and 0.7. The first tree gives twice the mean of -1 and 1.
+    margins = dict(examples.select("d_origin", Forest((first,)).margin()).distinct().collect())
+    assert margins == pytest.approx({0: -1.2, 1: 0.8})
+    # Those of the attempts are 0.35 and 0.55. A leaf is 8 * learning rate * the mean residual.
+    predicted = np.mean(1 / (1 + np.exp([1.2, -0.8])))
+    leaves = [node.leaf_value for node in second.nodes[1:]]
+    assert leaves == pytest.approx([4 * (0.35 - predicted), 4 * (0.55 - predicted)])
+
+
+@pytest.mark.parametrize("feature", ["origin", "od_pair"])
+def test_a_signal_in_rare_codes_alone_is_learned(spark, feature):
+    # 100 frequent codes never book. Of 1,000 rare ones, in no order, a third always does.
+    examples = made_up_examples(spark, 20_000).drop("split").selectExpr(
+        "*",
+        "if(id < 16000, 'train', 'test') AS split",
+        "if(id % 2 = 0, id div 2 % 100, 100 + id div 2 % 1000) AS number",
+        f"string(number) AS {feature}",
+        "int(number >= 100 AND pmod(hash(number), 3) = 0) AS event_type",
+    )
+    model = fit_boosted_trees(examples, FEW_TREES, [feature]).model
+    rows = rows_of(
+        outcomes(examples.where("split = 'test' AND number >= 100"), model, "event_type")
+    )
+    assert auc_of(rows) > 0.99
 
 
 def test_training_needs_rows_and_steps_that_do_not_overshoot(spark, empty_data):
     with pytest.raises(ValueError, match="no labelled events"):
         jobs.train_booking_model(spark, empty_data)
-    with pytest.raises(ValueError, match="overshoots"):
-        BoostingSettings(learning_rate=0.5)
+    with pytest.raises(ValueError, match="learning_rate"):
+        BoostingSettings(learning_rate=1.5)
 
 
 def test_test_rows_never_enter_the_fit(spark):
     def fit(test_label):
-        examples = spark.range(0, 3000, 1, 4).selectExpr(
+        examples = made_up_examples(spark, 3000).drop("split").selectExpr(
+            "*",
+            "string(id % 40) AS origin",
             "get(array('train', 'val', 'test'), int(id % 3)) AS split",
             "id % 50 AS attempt_n",
             f"if(split = 'test', {test_label}, int(attempt_n + id % 7 > 40)) AS event_type",
-            "1D AS weight",
         )
-        return fit_boosted_trees(examples, ONE_STEP, ["attempt_n"]).val_losses
+        return fit_boosted_trees(examples, FEW_TREES, ["attempt_n", "origin"]).val_losses
 
     assert fit(0) == pytest.approx(fit(1), rel=1e-12)
 
 
+def test_a_longer_fit_begins_with_the_same_trees_however_the_rows_are_spread(spark):
+    examples = made_up_examples(spark, 20_000).selectExpr(
+        "*", "id % 997 AS attempt_n", "int(pmod(hash(id), 1000) < attempt_n) AS event_type"
+    )
+    short = fit_boosted_trees(examples, replace(FEW_TREES, max_rounds=2), ["attempt_n"])
+    long = fit_boosted_trees(examples.repartition(7), FEW_TREES, ["attempt_n"])
+    assert_same_rows(
+        outcomes(examples, short.model, "id"), outcomes(examples, long.model.up_to(2), "id")
+    )
+
+
 def test_odd_events_get_scores_too_and_a_second_run_gives_the_same(spark, odd_data):
-    settings = replace(ONE_STEP, min_code_rows=1)
-    scored, again = (jobs.train_booking_model(spark, odd_data, settings=settings) for _ in range(2))
+    scored, again = (jobs.train_booking_model(spark, odd_data, settings=FEW_TREES) for _ in "ab")
     assert_same_rows(scored, again)
     expected = run_sql("training_matrix", odd_data).select(["seq", "split", "event_type", "weight"])
     assert_same_rows(scored.where("score BETWEEN 0 AND 1").drop("score"), expected)
@@ -108,23 +164,23 @@ def test_the_model_tells_bookings_from_searches(scores, split):
 
 
 def test_the_summary_describes_the_stored_model(folders, scores):
-    [summary] = rows_of(jobs.training_summary(*folders))
+    [summary] = rows_of(jobs.training_summary(*folders, settings=SHORT_RUN))
     n_trees = summary["n_trees"]
     assert n_trees == 1 + np.argmin(summary["val_log_loss"])
     assert (*summary["features_continuous"], *summary["features_categorical"]) == MODEL_INPUTS
-    assert json.loads(summary["settings"])["learning_rate"] == 0.03
+    assert json.loads(summary["settings"])["learning_rate"] == 0.4
     for split in ("train", "val"):
         score, booked = column(scores[split], "score"), column(scores[split], "event_type")
         for name, measure in (("log_loss", brute_force.log_loss), ("auc", brute_force.auc)):
             curve = summary[f"{split}_{name}"]
-            assert len(curve) == min(500, n_trees + 50)
+            assert len(curve) == n_trees + 5 < 60
             assert summary[f"best_{split}_{name}"] == curve[n_trees - 1]
             assert curve[n_trees - 1] == pytest.approx(measure(score, booked), rel=1e-9)
     stored = {row["feature"]: row for row in rows_of(feature_importance(*folders))}
     assert summary["importance_split"] == [stored[name]["n_splits"] for name in MODEL_INPUTS]
     gains = [stored[name]["total_gain"] for name in MODEL_INPUTS]
     assert summary["importance_gain"] == pytest.approx(gains)
-    assert 9 * n_trees < sum(summary["importance_split"]) <= 10 * n_trees
+    assert 10 * n_trees < sum(summary["importance_split"]) <= 15 * n_trees
 
 
 def test_later_jobs_score_with_the_trained_model(folders, scores):
@@ -140,53 +196,58 @@ def test_the_evaluation_follows_from_the_scores(folders, scores):
         return {**sizes, "auc": auc_of(rows), "tn": tn, "fp": fp, "fn": fn, "tp": tp}
 
     expected = [figures(split, rows) for split, rows in scores.items()]
-    assert_same_rows(jobs.evaluate_trained_model(*folders), expected)
+    assert_same_rows(jobs.evaluate_trained_model(*folders, settings=SHORT_RUN), expected)
 
 
 def test_calibrated_probabilities_match_the_booking_rate(folders, scores, monkeypatch):
     monkeypatch.delattr(jobs, "fit_boosted_trees")
-    table = jobs.calibrated_booking_probabilities(*folders).toArrow().sort_by("score")
+    run = partial(jobs.calibrated_booking_probabilities, *folders, settings=SHORT_RUN)
+    table = run().toArrow().sort_by("score")
     booked, score, probability = map(np.array, table.select(["event_type", "score", "probability"]))
     assert len(booked) == len(scores["test"])
     assert (np.diff(probability) >= 0).all()
     assert probability.mean() == pytest.approx(booked.mean(), abs=0.02)
     assert ((probability - booked) ** 2).mean() < ((score - booked) ** 2).mean() / 2
     monkeypatch.delattr(jobs, "fit_isotonic")
-    assert_same_rows(jobs.calibrated_booking_probabilities(*folders), table)
+    assert_same_rows(run(), table)
 
 
 def test_elimination_drops_the_inputs_of_least_gain(folders):
-    first, second = rows_of(jobs.feature_elimination(*folders, settings=ONE_STEP, drop_per_fit=20))
-    assert (first["n_features"], second["n_features"]) == (25, 5)
-    assert set(second["features"]) == set(first["features"][:5])
-    assert first["gains"] == sorted(first["gains"], reverse=True)
-    assert first["chosen"] == (first["val_log_loss"] < second["val_log_loss"]) != second["chosen"]
-    assert second["val_auc"] > 0.75
+    fits = rows_of(jobs.feature_elimination(*folders, settings=FEW_TREES))
+    assert [fit["n_features"] for fit in fits] == [25, 20, 15, 10, 5]
+    for earlier, later in pairwise(fits):
+        assert set(later["features"]) == set(earlier["features"][:-5])
+        assert earlier["gains"] == sorted(earlier["gains"], reverse=True)
+    best = min(fits, key=lambda fit: (fit["val_log_loss"], fit["n_features"]))
+    assert [fit for fit in fits if fit["chosen"]] == [best]
+    assert min(fit["val_auc"] for fit in fits) > 0.75
 
 
 def test_the_search_tests_only_the_winner(folders):
-    trials = rows_of(jobs.hyperparameter_search(*folders, settings=ONE_STEP, leaf_sizes=(30, 300)))
+    trials = rows_of(jobs.hyperparameter_search(*folders, settings=FEW_TREES))
     best = min(trials, key=lambda trial: trial["val_log_loss"])
-    assert len({(trial["max_depth"], trial["min_leaf_rows"]) for trial in trials}) == 4
+    shapes = sorted((trial["max_depth"], trial["min_leaf_rows"]) for trial in trials)
+    assert shapes == list(product((3, 6), (30, 100, 300)))
     assert [trial for trial in trials if trial["chosen"] or trial["test_auc"]] == [best]
-    assert best["chosen"] and best["test_auc"] > 0.75
+    assert best["chosen"] and min(best["val_auc"], best["test_auc"]) > 0.75
 
 
 def test_lighter_bookings_give_lower_and_truer_scores(folders):
-    full, none = rows_of(jobs.positive_weight_sweep(*folders, settings=ONE_STEP, percents=(100, 0)))
+    full, *_, none = trials = rows_of(jobs.positive_weight_sweep(*folders, settings=FEW_TREES))
     balance = {row["split"]: row for row in rows_of(run_sql("split_class_balance", folders[1]))}
-    assert full["positive_weight"] == balance["train"]["positive_weight"]
-    assert none["positive_weight"] == 1
+    weight = balance["train"]["positive_weight"]
+    weights = {trial["weight_pct"]: trial["positive_weight"] for trial in trials}
+    assert weights == {100: weight, 50: weight / 2, 25: weight / 4, 0: 1}
     assert all(none[name] == balance["val"][name] for name in ("n_rows", "n_booked"))
     assert all(none[name] < full[name] for name in ("mean_score", "brier", "tp", "fp"))
-    assert min(full["auc"], none["auc"]) > 0.75
+    assert min(trial["auc"] for trial in trials) > 0.75
 
 
 def test_the_backtest_trains_on_exactly_the_earlier_days(folders):
-    cutoffs = Cutoffs(datetime(2017, 5, 2), datetime(2017, 5, 3))
-    trials = rows_of(jobs.rolling_backtest(*folders, cutoffs=cutoffs, settings=ONE_STEP))
+    trials = rows_of(jobs.rolling_backtest(*folders, settings=FEW_TREES))
     events = rows_of(run_sql("labelled_events", folders[1]))
-    assert [trial["test_day"] for trial in trials] == [date(2017, 5, 2), date(2017, 5, 3)]
+    days = [date(2017, 4, 29) + timedelta(n) for n in range(5)]
+    assert [trial["test_day"] for trial in trials] == days
     for trial in trials:
         earlier = [row["booked"] for row in events if row["ts"].date() < trial["test_day"]]
         today = [row["booked"] for row in events if row["ts"].date() == trial["test_day"]]

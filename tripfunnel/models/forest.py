@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.scores import sigmoid
+from tripfunnel.models.category_rates import RATE_OF, with_category_rates
 from tripfunnel.schema import MODEL_TREES, TARGET
 from tripfunnel.scratch import local_table
 
-# A model of 500 trees with 11 leaves has about 10,000 nodes.
-MAX_MODEL_NODES = 2_000_000
+# Of the trees written as JSON, their lists of codes included. 500 trees of 16 leaves take 1 MB.
+MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 Inputs = Mapping[str, np.ndarray]
 
@@ -61,9 +62,9 @@ class Forest:
     @classmethod
     def from_table(cls, table: DataFrame) -> Forest:
         """Load a stored model, after checking that it is of a size that tasks can hold."""
-        n_nodes = table.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if n_nodes > MAX_MODEL_NODES:
-            raise ValueError(f"the model has {n_nodes} nodes, more than {MAX_MODEL_NODES}")
+        n_bytes = table.agg(F.sum(F.octet_length(F.to_json("nodes")))).first()[0] or 0
+        if n_bytes > MAX_MODEL_BYTES:
+            raise ValueError(f"the model takes {n_bytes} bytes, more than {MAX_MODEL_BYTES}")
         trees = (
             Tree(row["round_no"], tuple(Node(**node) for node in row["nodes"]))
             for row in table.toArrow().to_pylist()
@@ -92,31 +93,35 @@ class Forest:
         return sorted(set().union(*(tree.features for tree in self.trees)))
 
     def split_gains(self, feature: str) -> list[float]:
-        """The gain of each split on ``feature``."""
-        return [node.gain for tree in self.trees for node in tree.nodes if node.feature == feature]
+        """The gain of each split on ``feature``, or on the booking rate of its codes."""
+        names = (feature, RATE_OF.get(feature, feature))
+        return [node.gain for tree in self.trees for node in tree.nodes if node.feature in names]
 
-    def margin(self) -> Column:
-        """The log odds of a booking, for a table of model inputs."""
-        if not self.features:
-            return F.lit(sum((tree.nodes[0].leaf_value for tree in self.trees), 0.0))
+    def margin(self, carried: Column | None = None) -> Column:
+        """The log odds of a booking for a table of model inputs, on top of any ``carried`` ones."""
 
         @F.arrow_udf("double")
-        def margin(*columns: pa.Array) -> pa.Array:
-            rows = pa.table(list(columns), names=self.features)
-            inputs, total = self.read_inputs(rows), np.zeros(rows.num_rows)
+        def margin(start: pa.Array, *columns: pa.Array) -> pa.Array:
+            inputs = self.read_inputs(pa.table(list(columns), names=self.features))
+            total = start.to_numpy().copy()
             for tree in self.trees:
                 total += self.leaf_values(tree, inputs)
             return pa.array(total)
 
-        return margin(*self.features)
+        return margin(F.lit(0.0) if carried is None else carried, *self.features)
 
     def probability(self) -> Column:
         """The probability of a booking, for a table of model inputs."""
         return sigmoid(self.margin())
 
     def margins_by_round(self, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-        """Inside a task: each round's number with the margins of ``rows`` after it."""
+        """Inside a task: each round's number with the margins of ``rows`` after it.
+
+        Rows that have a ``margin`` from earlier trees go on from there.
+        """
         inputs, total = self.read_inputs(rows), np.zeros(rows.num_rows)
+        if "margin" in rows.column_names:
+            total = rows["margin"].to_numpy()
         for tree in self.trees:
             total = total + self.leaf_values(tree, inputs)
             yield tree.round_no, total
@@ -134,6 +139,11 @@ class Forest:
 
     def leaf_values(self, tree: Tree, inputs: Inputs) -> np.ndarray:
         """Inside a task: the value of the leaf that each row reaches."""
+        values = np.array([node.leaf_value or 0.0 for node in tree.nodes])
+        return values.take(self.leaves(tree, inputs))
+
+    def leaves(self, tree: Tree, inputs: Inputs) -> np.ndarray:
+        """Inside a task: the position of each row's leaf, or just one if the tree has no split."""
         position = np.min_scalar_type(len(tree.nodes)).type
 
         def leaf_below(index: int) -> np.ndarray:
@@ -145,7 +155,7 @@ class Forest:
             # On bytes, this is several times faster than np.where.
             return goes_left * left + ~goes_left * right
 
-        return np.array([node.leaf_value or 0.0 for node in tree.nodes]).take(leaf_below(0))
+        return leaf_below(0)
 
     def _goes_left(self, node: Node, values: np.ndarray) -> np.ndarray:
         if node.threshold is not None:
@@ -168,16 +178,31 @@ class Forest:
         return numbers
 
 
-def with_scores(inputs: DataFrame, forest: Forest) -> DataFrame:
+class BookingModel(NamedTuple):
+    """Trees, and the table of category ``rates`` if they split on those and not on listed codes."""
+
+    forest: Forest
+    rates: DataFrame | None = None
+
+    def up_to(self, round_no: int) -> BookingModel:
+        return self._replace(forest=self.forest.up_to(round_no))
+
+    def inputs(self, rows: DataFrame) -> DataFrame:
+        """Model inputs with all the columns that the trees read."""
+        return rows if self.rates is None else with_category_rates(rows, self.rates)
+
+
+def with_scores(inputs: DataFrame, model: BookingModel) -> DataFrame:
     """Add ``margin`` and the two class probabilities ``p_search`` and ``p_book``."""
     return (
-        inputs.withColumn("margin", forest.margin())
+        model.inputs(inputs)
+        .withColumn("margin", model.forest.margin())
         .withColumn("p_book", sigmoid(F.col("margin")))
         .withColumn("p_search", 1 - F.col("p_book"))
     )
 
 
-def outcomes(examples: DataFrame, forest: Forest, *keep: str) -> DataFrame:
-    """``score`` and ``booked`` of labelled model inputs, as metrics and calibration take them."""
-    score, booked = forest.probability().alias("score"), F.col(TARGET).alias("booked")
-    return examples.select(*keep, score, booked)
+def outcomes(examples: DataFrame, model: BookingModel, *keep: str) -> DataFrame:
+    """``score`` and ``booked`` of model inputs, as metrics and calibration take them."""
+    score, booked = model.forest.probability().alias("score"), F.col(TARGET).alias("booked")
+    return model.inputs(examples).select(*keep, score, booked)

@@ -1,6 +1,8 @@
-"""Which inputs a model relies on: by its splits, and by the harm done when one is shuffled."""
+"""Which inputs a model relies on: by its splits, by the harm of shuffling one, and per event."""
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.numbers import exact_sum
+from tripfunnel.models.category_rates import RATE_OF, input_behind
 from tripfunnel.models.curves import total_loss
-from tripfunnel.models.forest import Forest
+from tripfunnel.models.forest import Forest, Tree
 from tripfunnel.schema import MODEL_INPUTS, TARGET
 from tripfunnel.scratch import local_table
 
@@ -23,6 +26,7 @@ def split_importance(trees: DataFrame) -> DataFrame:
     """Per model input, used or not: its splits, their total gain, its share and its rank."""
     totals = (
         trees.select(F.inline("nodes"))
+        .replace({rate: feature for feature, rate in RATE_OF.items()}, subset=["feature"])
         .groupBy("feature")
         .agg(F.count("*").alias("n_splits"), exact_sum("gain").alias("total_gain"))
     )
@@ -65,7 +69,7 @@ def permutation_importance(
                 for tree, values in reached
                 if feature in tree.features
             )
-            losses[feature] = total_loss(sum(changes, margins), booked, weights)
+            losses[input_behind(feature)] = total_loss(sum(changes, margins), booked, weights)
         return pa.table(
             {
                 "feature": list(losses),
@@ -90,3 +94,72 @@ def permutation_importance(
         )
         .withColumn("importance", F.col("shuffled_loss") - F.col("base_loss"))
     )
+
+
+def contributions(inputs: DataFrame, forest: Forest) -> DataFrame:
+    """Each row's ``margin`` as a ``base_margin`` plus one ``contrib_`` column per model input.
+
+    A node's value is the mean leaf value of the rows that reach it, and each step down a tree
+    credits the change in value to the input that was asked. One pass counts the rows per leaf, and
+    a second one adds up the credits on the way to each row's leaves.
+    """
+    rows = inputs.select("seq", *forest.features)
+    sizes = _leaf_sizes(rows, forest)
+    explained = [_credits_by_leaf(tree, sizes) for tree in forest.trees]
+    base = math.fsum(root_value for root_value, _ in explained)
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, margins = forest.read_inputs(pa.table(batch)), np.zeros(len(batch))
+            totals = {f"contrib_{name}": np.zeros(len(batch)) for name in MODEL_INPUTS}
+            for tree, (_, credits) in zip(forest.trees, explained, strict=True):
+                leaves = forest.leaves(tree, values)
+                margins += np.take([node.leaf_value or 0.0 for node in tree.nodes], leaves)
+                for name, by_leaf in credits.items():
+                    totals[f"contrib_{input_behind(name)}"] += by_leaf.take(leaves)
+            first = {
+                "seq": batch["seq"],
+                "margin": margins,
+                "base_margin": np.full(len(batch), base),
+            }
+            yield pa.record_batch(first | totals)
+
+    columns = ", ".join(f"contrib_{name} double" for name in MODEL_INPUTS)
+    return rows.mapInArrow(explain, f"seq bigint, margin double, base_margin double, {columns}")
+
+
+def _leaf_sizes(rows: DataFrame, forest: Forest) -> Counter:
+    """The rows per (round_no, leaf); there are no more of these than the model has nodes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = {tree.round_no: np.zeros(len(tree.nodes), np.int64) for tree in forest.trees}
+        for batch in batches:
+            values = forest.read_inputs(pa.table(batch))
+            for tree in forest.trees:
+                leaves = np.broadcast_to(forest.leaves(tree, values), len(batch))
+                sizes[tree.round_no] += np.bincount(leaves, minlength=len(tree.nodes))
+        for round_no, n in sizes.items():
+            yield pa.record_batch({"round_no": [round_no] * len(n), "leaf": range(len(n)), "n": n})
+
+    counted = rows.mapInArrow(count, "round_no bigint, leaf bigint, n bigint")
+    totals = counted.groupBy("round_no", "leaf").sum("n").collect()
+    return Counter({(round_no, leaf): n for round_no, leaf, n in totals})
+
+
+def _credits_by_leaf(tree: Tree, sizes: Counter) -> tuple[float, dict[str, np.ndarray]]:
+    """The root's value, and per column that the tree reads its credit on the way to each leaf."""
+    credits = {feature: np.zeros(len(tree.nodes)) for feature in tree.features}
+
+    def visit(index: int) -> tuple[float, list[int]]:
+        node, leaves = tree.nodes[index], [index]
+        children = [visit(node.left_child), visit(node.right_child)] if node.feature else []
+        if children:
+            leaves = [leaf for _, below in children for leaf in below]
+        weights = [sizes[tree.round_no, leaf] for leaf in leaves]
+        total = math.fsum(tree.nodes[leaf].leaf_value * n for leaf, n in zip(leaves, weights))
+        value = total / max(1, sum(weights))
+        for child_value, below in children:
+            credits[node.feature][below] += child_value - value
+        return value, leaves
+
+    return visit(0)[0], credits

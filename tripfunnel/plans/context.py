@@ -4,7 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tripfunnel.models.forest import Forest
+from tripfunnel import filesystem
+from tripfunnel.models.forest import BookingModel, Forest
 from tripfunnel.operators import cleaning, features
 from tripfunnel.operators.airports import airport_positions, with_country
 from tripfunnel.operators.lookups import Lookup
@@ -12,8 +13,8 @@ from tripfunnel.operators.metrics import valid_scores
 from tripfunnel.operators.timelines import Timelines
 from tripfunnel.operators.vocabulary import Codebook
 from tripfunnel.session import concurrently
-from tripfunnel.sources.artifacts import CountryLookup, TrainedModel
-from tripfunnel.sources.tables import read_table
+from tripfunnel.sources.artifacts import CountryLookup, StoredModel
+from tripfunnel.sources.tables import Inputs, find_table, read_table, unreadable_log_rows
 from tripfunnel.sources.versions import ResultFolder
 
 
@@ -24,7 +25,9 @@ class JobContext:
     in the data folder.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, results_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.results = ResultFolder.at(spark, results_dir)
@@ -32,6 +35,16 @@ class JobContext:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def sources(self, *names: str) -> dict | None:
+        """What identifies these tables as they are now; None if one of them is not there."""
+        paths = {name: find_table(self.spark, self.data_dir, name) for name in names}
+        for name, folder in (("country_cache", "country_lookup"), ("model_trees", "model")):
+            if name in names and (stored := (self.results / folder).latest()):
+                paths[name] = stored.path
+        if None in paths.values():
+            return None
+        return {name: filesystem.describe(self.spark, path) for name, path in paths.items()}
+
     @cached_property
     def log(self) -> DataFrame:
         return self.table("travel_log")
@@ -39,6 +52,13 @@ class JobContext:
     def events(self) -> DataFrame:
         return cleaning.clean_events(self.log)
 
+    def quarantine(self, rejected: DataFrame) -> DataFrame:
+        """The log's ``rejected`` rows, together with any lines that could not even be read."""
+        unreadable = unreadable_log_rows(self.spark, self.data_dir)
+        if unreadable is None:
+            return rejected
+        return rejected.unionByName(unreadable, allowMissingColumns=True)
+
     def timelines(self) -> Timelines:
         return Timelines.from_log(self.log)
 
@@ -68,11 +88,13 @@ class JobContext:
         return features.model_inputs(features.with_context(timelines), positions)
 
     def model_trees(self) -> DataFrame:
-        stored = TrainedModel.latest(self.results)
+        stored = StoredModel.latest(self.results / "model")
         return stored.trees() if stored else self.table("model_trees")
 
-    def forest(self) -> Forest:
-        return Forest.from_table(self.model_trees())
+    def model(self) -> BookingModel:
+        """The model in force."""
+        stored = StoredModel.latest(self.results / "model")
+        return stored.load() if stored else BookingModel(Forest.from_table(self.model_trees()))
 
     def scores(self, *keep: str | Column) -> DataFrame:
         """The valid logged scores, each once, with the ``keep`` columns."""

@@ -1,40 +1,59 @@
 """Jobs that report on sessions, routes, countries and audiences."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripfunnel.operators import conversion, sketches, users
+from tripfunnel.operators.cleaning import usable_rows
 from tripfunnel.plans.context import JobContext
+from tripfunnel.session import concurrently
+from tripfunnel.sources.tables import Inputs
 
 
-def booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_sessions(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Summarize each run of attempts up to a booking, and each user's unfinished run."""
     return users.booking_sessions(JobContext(spark, data_dir).timelines())
 
 
+def search_outcomes(
+    spark: SparkSession,
+    data_dir: Inputs,
+    *,
+    horizon_seconds: int = conversion.CONVERSION_HORIZON_SECONDS,
+) -> DataFrame:
+    """Link every search to the booking that followed it, and mark if that came within a day."""
+    job = JobContext(spark, data_dir)
+    last_event = usable_rows(job.log).agg(F.max("ts").cast("string"))
+    timelines, [log_end] = concurrently(spark, job.timelines, last_event.first)
+    return conversion.search_outcomes(
+        timelines, F.to_timestamp_ntz(F.lit(log_end)), horizon_seconds
+    )
+
+
 def conversion_by_attempt(
-    spark: SparkSession, data_dir: str, *, last_band: int = conversion.LAST_ATTEMPT_BAND
+    spark: SparkSession, data_dir: Inputs, *, last_band: int = conversion.LAST_ATTEMPT_BAND
 ) -> DataFrame:
     """Show how the chance of booking changes with the attempts since the last booking."""
     return conversion.by_attempt(JobContext(spark, data_dir).timelines(), last_band)
 
 
-def conversion_by_change_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_change_pattern(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Relate what users changed since their previous event, and how fast, to the booking rate."""
     return conversion.by_change_pattern(JobContext(spark, data_dir).timelines())
 
 
-def route_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_conversion(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Report demand, audience, lead time and booking rate for every direction-free route."""
     job = JobContext(spark, data_dir)
     return conversion.by_route(job.events(), job.position_lookup())
 
 
-def country_pair_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_pair_conversion(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Report traffic and booking rate between countries, and rank each origin's destinations."""
     job = JobContext(spark, data_dir)
     return conversion.by_country_pair(job.events(), job.airport_lookup())
 
 
-def approx_destination_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_destination_audience(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Estimate each destination's distinct users per day and over the trailing week."""
     return sketches.destination_audience(JobContext(spark, data_dir).events())

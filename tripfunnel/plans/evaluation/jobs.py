@@ -14,6 +14,7 @@ from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TEST, VAL, Cutoffs
 from tripfunnel.plans.context import JobContext
 from tripfunnel.session import concurrently
+from tripfunnel.sources.tables import Inputs
 
 _MODEL = ["model_name"]
 _MODEL_AND_SPLIT = ["model_name", "split"]
@@ -21,14 +22,14 @@ _CALIBRATED = ["score_id", "model_name", "split", "score", "calibrated"]
 
 
 def weighted_log_loss(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Measure plain and class-weighted cross-entropy per model and period."""
     return metrics.log_losses(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
 def brier_score(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Measure the mean squared error of the probabilities per model and period."""
     return metrics.brier_scores(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
@@ -36,7 +37,7 @@ def brier_score(
 
 def confusion_matrix(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
     threshold: float = DECISION_THRESHOLD,
@@ -46,48 +47,50 @@ def confusion_matrix(
 
 
 def reliability_curve(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Compare mean score and booking rate in ten bins, and show where the curve falls."""
     return metrics.reliability_curve(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
 def score_histogram(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Count scores in ten equal bins per model and period."""
     return metrics.score_histogram(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
 def roc_curve(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Give false and true positive rates at every threshold, per model and period."""
     return ranking.roc_curve(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
-def roc_auc(spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+def roc_auc(
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+) -> DataFrame:
     """Compute the exact area under the ROC curve per model and period."""
     quality = ranking.score_quality(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
     return quality.select(*_MODEL_AND_SPLIT, "n_rows", "n_booked", "auc")
 
 
 def auc_confidence_interval(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Say how uncertain each AUC is, given how few bookings there are."""
     return ranking.auc_interval(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
 def precision_recall_curve(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Give precision and recall at every threshold, to see what a wanted recall would cost."""
     return ranking.precision_recall_curve(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
 
 
 def average_precision(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Summarize the precision-recall curve, which suits rare bookings, per model and period."""
     quality = ranking.score_quality(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT)
@@ -95,14 +98,14 @@ def average_precision(
 
 
 def lift_deciles(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Show how many bookings the best-scored tenths of events capture, per model and period."""
     return ranking.lift_deciles(_scores(spark, data_dir, cutoffs), _MODEL_AND_SPLIT, "score_id")
 
 
 def threshold_selection(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Choose each model's threshold by F1 on validation, and report what it does on test."""
     scores = JobContext(spark, data_dir).scores("ts")
@@ -111,7 +114,7 @@ def threshold_selection(
 
 
 def approx_daily_auc(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """Store a small summary per model and day, and from those estimate daily and running AUC."""
     job = JobContext(spark, data_dir, results_dir)
@@ -120,7 +123,7 @@ def approx_daily_auc(
     return sketches.daily_auc((job.results / "score_summaries").store("days", summaries), _MODEL)
 
 
-def model_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_quality_by_country(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Find the origin countries where a served model ranks or calibrates badly."""
     job = JobContext(spark, data_dir)
     origins, airports = concurrently(
@@ -133,32 +136,32 @@ def model_quality_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_model_comparison(
-    spark: SparkSession, data_dir: str, *, threshold: float = DECISION_THRESHOLD
+    spark: SparkSession, data_dir: Inputs, *, threshold: float = DECISION_THRESHOLD
 ) -> DataFrame:
     """Compare served models pairwise, on exactly the events that both have scored."""
     return ranking.paired_comparison(JobContext(spark, data_dir).scores("seq"), threshold)
 
 
 def isotonic_calibration(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Fit a class-weighted, non-decreasing map on each model's train period, and apply it."""
     return ISOTONIC.apply(_scores(spark, data_dir, cutoffs), _MODEL).select(*_CALIBRATED)
 
 
 def sigmoid_calibration(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Fit class-weighted Platt scaling on each model's train period, and apply it."""
     return SIGMOID.apply(_scores(spark, data_dir, cutoffs), _MODEL).select(*_CALIBRATED)
 
 
 def calibration_method_comparison(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Compare raw scores and three ways of calibrating them on the test period."""
     return compare(_scores(spark, data_dir, cutoffs), _MODEL, [ISOTONIC, SIGMOID, HELD_OUT])
 
 
-def _scores(spark: SparkSession, data_dir: str, cutoffs: Cutoffs) -> DataFrame:
+def _scores(spark: SparkSession, data_dir: Inputs, cutoffs: Cutoffs) -> DataFrame:
     return JobContext(spark, data_dir).scores(cutoffs.split().alias("split"))

@@ -1,5 +1,7 @@
 """Jobs that build the feature table, its parts and its vocabularies, and keep them current."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,20 @@ from tripfunnel.schema import MODEL_INPUTS, SEQUENCE_FEATURES, SESSION_FEATURES,
 from tripfunnel.scratch import checkpoint
 from tripfunnel.session import concurrently
 from tripfunnel.sources.artifacts import FeatureSet
+from tripfunnel.sources.tables import Inputs
 from tripfunnel.streaming.timelines import RevisedFeatureSink
 
 PREVIEW_ROWS = 200
+FEATURE_SOURCES = ("travel_log", "airport_points", "country_cache")
+
+_log = logging.getLogger(__name__)
 
 _GROWING_VOCABULARY = {"term": "string", "term_id": "int", "first_day": "date"}
 
 
 def feature_generation_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     save: bool = True,
@@ -41,30 +47,58 @@ def feature_generation_job(
 
     With ``save``, the table is stored with its nulls, beside its vocabularies and the rejected
     rows. The returned rows have -1 for missing numbers. ``row_limit`` keeps only the first events
-    by user and time; ids come from all events either way. ``refresh_countries`` first rebuilds
-    the country lookup from the gazetteer.
+    by user and time; ids come from all events either way. Such a trial is saved under ``trials``,
+    where no other job looks. ``refresh_countries`` first rebuilds the country lookup.
     """
     job = JobContext(spark, data_dir, results_dir)
     if refresh_countries:
         refresh_country_lookup(spark, data_dir, job.results.path)
+    options = {
+        "drop_single_event_users": drop_single_event_users,
+        "drop_repeat_bookings": drop_repeat_bookings,
+    }
+    origin = {"sources": job.sources(*FEATURE_SOURCES), "options": options, "row_limit": row_limit}
+    (usable, rejected), airports = concurrently(
+        spark, lambda: cleaning.classified_rows(job.log), lambda: checkpoint(job.airports())
+    )
 
     def lay_out() -> Timelines:
-        timelines = job.timelines() if row_limit is None else users.first_events(job.log, row_limit)
-        return timelines.without(drop_single_event_users, drop_repeat_bookings)
+        if row_limit is None:
+            return Timelines.from_usable_rows(usable).without(*options.values())
+        return users.first_events(job.log, row_limit).without(*options.values())
 
-    timelines, codebook = concurrently(spark, lay_out, job.codebook)
+    timelines, codebook = concurrently(spark, lay_out, lambda: Codebook.fit(usable, airports))
     table = features.feature_table(timelines, codebook)
     if save:
-        rejected = cleaning.rejected_rows(job.log)
-        stored = FeatureSet.store(job.results, table, codebook.vocabularies, quarantine=rejected)
-        table = stored.features()
+        results = job.results if row_limit is None else job.results / "trials"
+        beside = {"vocabularies": codebook.vocabularies, "quarantine": job.quarantine(rejected)}
+        table = FeatureSet.store(results, table, origin, **beside).features()
     return features.fill_missing(table)
 
 
+def current_feature_set(job: JobContext) -> FeatureSet | None:
+    """The feature set in the job's results, unless it was built from other data than the job's.
+
+    A job that is given no raw tables takes the set as it is.
+    """
+    stored = FeatureSet.latest(job.results)
+    if stored is None:
+        return None
+    origin = stored.origin()
+    if job.sources(*FEATURE_SOURCES) not in (None, origin["sources"]):
+        _log.warning("passing over %s, which was built from other data", stored.version.path)
+        return None
+    if any(origin["options"].values()):
+        _log.warning("%s was built with %s", stored.version.path, origin["options"])
+    return stored
+
+
 def stored_feature_set(job: JobContext) -> FeatureSet:
-    """The feature set in the job's results. It is generated first if there is none."""
-    if FeatureSet.latest(job.results) is None:
-        feature_generation_job(job.spark, job.data_dir, job.results.path)
+    """The current feature set. If need be it is built first, with the options of the last one."""
+    if current_feature_set(job) is None:
+        outdated = FeatureSet.latest(job.results)
+        options = outdated.origin()["options"] if outdated else {}
+        feature_generation_job(job.spark, job.data_dir, job.results.path, **options)
     return FeatureSet.latest(job.results)
 
 
@@ -74,16 +108,17 @@ def stored_model_inputs(job: JobContext) -> DataFrame:
     return features.decode(stored.features(), stored.vocabularies())
 
 
-def stored_examples(job: JobContext, cutoffs: Cutoffs) -> DataFrame:
-    """The labelled events' model inputs with split and weight, from the stored feature set."""
+def stored_examples(job: JobContext, cutoffs: Cutoffs, *splits: str) -> DataFrame:
+    """Model inputs, split and weight of the stored labelled events, or of those in ``splits``."""
     stored = stored_feature_set(job)
-    weighted = with_class_weights(labelled_examples(stored.features(), cutoffs))
+    rows = stored.features(*splits, cutoffs=cutoffs)
+    weighted = with_class_weights(labelled_examples(rows, cutoffs))
     examples = features.decode(weighted, stored.vocabularies())
     return examples.select("seq", "user_id", "ts", "split", TARGET, "weight", *MODEL_INPUTS)
 
 
 def feature_preview(
-    spark: SparkSession, data_dir: str, *, row_limit: int = PREVIEW_ROWS
+    spark: SparkSession, data_dir: Inputs, *, row_limit: int = PREVIEW_ROWS
 ) -> DataFrame:
     """Try feature generation on the first events by user and time, and store nothing."""
     job = JobContext(spark, data_dir)
@@ -94,7 +129,7 @@ def feature_preview(
     return features.fill_missing(preview.withColumn("row_no", F.col("row_no").cast("int")))
 
 
-def features_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_without_repeats(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Build the feature table without single-event users and without repeated bookings."""
     return feature_generation_job(
         spark, data_dir, save=False, drop_single_event_users=True, drop_repeat_bookings=True
@@ -102,7 +137,7 @@ def features_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_vocabularies(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """Store the numbering of airport codes and of countries that origin and destination share."""
     job = JobContext(spark, data_dir, results_dir)
@@ -112,7 +147,7 @@ def shared_vocabularies(
 
 def extend_airport_vocabulary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
@@ -139,13 +174,13 @@ def extend_airport_vocabulary(
     return folder.read_appended("terms", _GROWING_VOCABULARY)
 
 
-def prepared_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_events(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Give events both airports' geography, and encode label, airports and countries."""
     job = JobContext(spark, data_dir)
     return features.prepared_events(job.events(), job.codebook())
 
 
-def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Derive each event's route key, distance, trip length, lead time and calendar parts."""
     job = JobContext(spark, data_dir)
     airports = job.positions().withColumn("countries", F.lit(None).cast("string"))
@@ -153,7 +188,7 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.trip_features(job.events(), codebook)
 
 
-def user_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sequence_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Derive, along each timeline, earlier bookings and what changed since the previous event."""
     job = JobContext(spark, data_dir)
     timelines, positions = concurrently(spark, job.timelines, job.position_lookup)
@@ -161,14 +196,14 @@ def user_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("seq", "user_id", *SEQUENCE_FEATURES)
 
 
-def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Count, for each event, the attempts and distinct routes since the user's last booking."""
     events = features.with_context(JobContext(spark, data_dir).timelines())
     return events.select("seq", "user_id", "n_bookings", *SESSION_FEATURES)
 
 
 def latest_user_state(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """Store, per user, all that is needed to derive the features of their next event."""
     job = JobContext(spark, data_dir, results_dir)
@@ -177,7 +212,7 @@ def latest_user_state(
 
 def incremental_feature_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,

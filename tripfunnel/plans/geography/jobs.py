@@ -6,10 +6,11 @@ from tripfunnel.operators import airports, conversion, geocoding
 from tripfunnel.plans.context import JobContext
 from tripfunnel.scratch import checkpoint
 from tripfunnel.sources.artifacts import CountryLookup
+from tripfunnel.sources.tables import Inputs
 
 
 def airport_dimension(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """Store one row per airport code with its points, spread, mean position and country."""
     job = JobContext(spark, data_dir, results_dir)
@@ -22,7 +23,7 @@ def airport_dimension(
 
 def refresh_country_lookup(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     max_distance_km: float = geocoding.MAX_DISTANCE_KM,
@@ -35,7 +36,7 @@ def refresh_country_lookup(
 
 def top_up_country_cache(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     max_distance_km: float = geocoding.MAX_DISTANCE_KM,
@@ -50,7 +51,7 @@ def top_up_country_cache(
 
 def country_cache_audit(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     max_distance_km: float = geocoding.MAX_DISTANCE_KM,
@@ -61,7 +62,7 @@ def country_cache_audit(
     return geocoding.disagreements(job.country_cache(), job.positions(), places, max_distance_km)
 
 
-def unknown_airport_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_airport_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """List the codes in use that have no position or no country, with the traffic they affect."""
     job = JobContext(spark, data_dir)
     return conversion.unknown_airports(job.log, job.airport_lookup())

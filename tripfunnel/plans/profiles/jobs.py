@@ -1,42 +1,44 @@
 """Jobs that describe the features and the periods into which they are split.
 
-They read the feature set in the results folder if there is one. Otherwise they derive just the
+They read the feature set in the results folder if it is current. Otherwise they derive just the
 features that they need from the log, and store nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfunnel.operators import features, profiling, sketches, splits
-from tripfunnel.operators.splits import DEFAULT_CUTOFFS, TRAIN, Cutoffs, in_split
+from tripfunnel.operators.splits import DEFAULT_CUTOFFS, SPLITS, TRAIN, Cutoffs, in_split
 from tripfunnel.plans.context import JobContext
-from tripfunnel.plans.features.jobs import feature_generation_job
+from tripfunnel.plans.features.jobs import current_feature_set, feature_generation_job
 from tripfunnel.schema import CONTINUOUS_INPUTS, TARGET
-from tripfunnel.sources.artifacts import FeatureSet
+from tripfunnel.sources.tables import Inputs
 
 
 def feature_column_profile(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """List every feature column with its role in the model, its type and its distinct values."""
     return profiling.column_profile(_feature_columns(JobContext(spark, data_dir, results_dir)))
 
 
 def approx_column_profile(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None
 ) -> DataFrame:
     """Estimate every feature column's number of distinct values, without shuffling the values."""
     return sketches.distinct_counts(_feature_columns(JobContext(spark, data_dir, results_dir)))
 
 
 def split_class_balance(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Report size, bookings, booking weight and new users of the three periods."""
     return splits.class_balance(JobContext(spark, data_dir).timelines(), cutoffs)
 
 
 def unseen_categories(
-    spark: SparkSession, data_dir: str, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
+    spark: SparkSession, data_dir: Inputs, *, cutoffs: Cutoffs = DEFAULT_CUTOFFS
 ) -> DataFrame:
     """Count the airports and routes of the later periods that training never saw."""
     return profiling.unseen_categories(JobContext(spark, data_dir).events(), cutoffs)
@@ -44,7 +46,7 @@ def unseen_categories(
 
 def approx_feature_quantiles(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
@@ -55,7 +57,7 @@ def approx_feature_quantiles(
 
 def booking_rate_by_feature(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
@@ -67,7 +69,7 @@ def booking_rate_by_feature(
 
 def feature_drift(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
@@ -78,24 +80,26 @@ def feature_drift(
 
 def feature_correlation(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     results_dir: str | None = None,
     *,
     cutoffs: Cutoffs = DEFAULT_CUTOFFS,
 ) -> DataFrame:
     """Correlate the continuous inputs with each other and the label, to find redundant ones."""
-    train = _examples(JobContext(spark, data_dir, results_dir), cutoffs).where(in_split(TRAIN))
+    train = _examples(JobContext(spark, data_dir, results_dir), cutoffs, [TRAIN])
     return profiling.correlations(train, [*CONTINUOUS_INPUTS, TARGET])
 
 
 def _feature_columns(job: JobContext) -> DataFrame:
-    if stored := FeatureSet.latest(job.results):
+    if stored := current_feature_set(job):
         return features.fill_missing(stored.features()).drop("seq")
     return feature_generation_job(job.spark, job.data_dir, job.results.path, save=False).drop("seq")
 
 
-def _examples(job: JobContext, cutoffs: Cutoffs) -> DataFrame:
-    """The labelled events with their split and continuous inputs."""
-    stored = FeatureSet.latest(job.results)
-    inputs = features.fill_missing(stored.features()) if stored else job.model_inputs()
-    return splits.labelled_examples(inputs, cutoffs)
+def _examples(job: JobContext, cutoffs: Cutoffs, wanted: Sequence[str] = SPLITS) -> DataFrame:
+    """The labelled events of the ``wanted`` splits, with their split and continuous inputs."""
+    if stored := current_feature_set(job):
+        inputs = features.fill_missing(stored.features(*wanted, cutoffs=cutoffs))
+    else:
+        inputs = job.model_inputs()
+    return splits.labelled_examples(inputs, cutoffs).where(in_split(*wanted))

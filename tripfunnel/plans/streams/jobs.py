@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripfunnel.plans.context import JobContext
 from tripfunnel.schema import INPUT_TABLES
 from tripfunnel.sources.incremental import BatchSink
+from tripfunnel.sources.tables import Inputs
 from tripfunnel.streaming.counters import HourlyConversionSink, ModelMonitorSink
 from tripfunnel.streaming.events import CleanEventSink
 from tripfunnel.streaming.runner import follow, replay
@@ -43,7 +44,7 @@ REPLAY = Feed()
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Clean the log continuously into a table that has each event once, however late it comes."""
     job = JobContext(spark, data_dir, results_dir)
@@ -51,7 +52,7 @@ def stream_clean_events(
 
 
 def stream_user_features(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Maintain sequence and session features from a stream, revising them for late events."""
     job = JobContext(spark, data_dir, results_dir)
@@ -60,7 +61,7 @@ def stream_user_features(
 
 
 def stream_booking_sessions(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Report, as each booking arrives, how many attempts and routes led to it."""
     job = JobContext(spark, data_dir, results_dir)
@@ -68,16 +69,16 @@ def stream_booking_sessions(
 
 
 def stream_score_events(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Score each event with the stored model as it arrives, from what was known by then."""
     job = JobContext(spark, data_dir, results_dir)
-    sink = LiveScoreSink(job.results / "streamed_scores", job.position_lookup(), job.forest())
+    sink = LiveScoreSink(job.results / "streamed_scores", job.position_lookup(), job.model())
     return feed.run(job, "travel_log", sink)
 
 
 def stream_hourly_conversion(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Keep hourly counts of searches and bookings per destination country."""
     job = JobContext(spark, data_dir, results_dir)
@@ -86,7 +87,7 @@ def stream_hourly_conversion(
 
 
 def stream_model_monitor(
-    spark: SparkSession, data_dir: str, results_dir: str | None = None, *, feed: Feed = REPLAY
+    spark: SparkSession, data_dir: Inputs, results_dir: str | None = None, *, feed: Feed = REPLAY
 ) -> DataFrame:
     """Track each served model's daily volume, faults, calibration and errors."""
     job = JobContext(spark, data_dir, results_dir)

@@ -1,16 +1,19 @@
-"""What one job stores for the next: the feature set, the country lookup and the model."""
+"""What one job stores for the next: the feature set, the country lookup, models and releases."""
 
 from __future__ import annotations
 
-import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripfunnel import filesystem
-from tripfunnel.models.forest import Forest
+from tripfunnel.models.category_rates import CATEGORY_RATES
+from tripfunnel.models.forest import BookingModel, Forest, outcomes
+from tripfunnel.models.isotonic import ISOTONIC_STEPS, apply_isotonic
+from tripfunnel.operators.splits import DEFAULT_CUTOFFS, Cutoffs
 from tripfunnel.schema import COUNTRY_CACHE, FEATURE_TABLE, MODEL_TREES, VOCABULARIES, ddl
-from tripfunnel.sources.tables import read_csv, write_csv
+from tripfunnel.session import concurrently
+from tripfunnel.sources.csv_files import read_csv, write_csv
 from tripfunnel.sources.versions import ResultFolder, Version
 
 RUN_SUMMARY = {
@@ -44,14 +47,30 @@ class FeatureSet(NamedTuple):
 
     @classmethod
     def store(
-        cls, results: ResultFolder, features: DataFrame, vocabularies: DataFrame, **more: DataFrame
+        cls, results: ResultFolder, features: DataFrame, origin: dict, **more: DataFrame
     ) -> FeatureSet:
+        """Store the features by day, a note of their ``origin``, and any tables beside them."""
+        by_day = features.withColumn("event_day", F.col("ts").cast("date").cast("string"))
         with (results / "features").publish() as version:
-            version.write_all(features=features, vocabularies=vocabularies, **more)
+            concurrently(
+                results.spark,
+                lambda: by_day.write.parquet(version.path_of("features"), partitionBy="event_day"),
+                lambda: version.write_all(**more),
+            )
+            version.write_note("origin.json", origin)
         return cls(version)
 
-    def features(self) -> DataFrame:
-        return self.version.read("features", FEATURE_TABLE)
+    def origin(self) -> dict:
+        """The ``sources`` that the set was built from, and the ``options`` it was built with."""
+        return self.version.read_note("origin.json") or {"sources": None, "options": {}}
+
+    def features(self, *splits: str, cutoffs: Cutoffs = DEFAULT_CUTOFFS) -> DataFrame:
+        """All rows, or those of the given splits, for which no other days are read."""
+        rows = self.version.read("features", {**FEATURE_TABLE, "event_day": "string"})
+        if splits:
+            rows = rows.where(cutoffs.touches(F.col("event_day"), splits))
+            rows = rows.where(cutoffs.split().isin(*splits))
+        return rows.drop("event_day")
 
     def vocabularies(self) -> DataFrame:
         return self.version.read("vocabularies", VOCABULARIES)
@@ -78,41 +97,86 @@ class CountryLookup(NamedTuple):
 
     def countries(self) -> DataFrame:
         path = self.version.path_of("country_cache.csv")
-        return read_csv(self.version.spark, path, COUNTRY_CACHE, multi_line=True)
+        rows = read_csv(self.version.spark, path, COUNTRY_CACHE, multi_line=True)
+        return rows.select(*COUNTRY_CACHE)
 
     def explained(self) -> DataFrame:
         explanations = self.version.spark.read.parquet(self.version.path_of("explanations"))
         return self.countries().join(explanations, "iata_code", "left")
 
 
-class TrainedModel(NamedTuple):
-    """A stored model with the summary of the run that fitted it."""
+class StoredModel(NamedTuple):
+    """Trees and their category rates, with the summary of their run if they were fitted here."""
 
     version: Version
 
     @classmethod
-    def latest(cls, results: ResultFolder) -> TrainedModel | None:
-        version = (results / "model").latest()
+    def latest(cls, folder: ResultFolder) -> StoredModel | None:
+        version = folder.latest()
         return cls(version) if version else None
 
     @classmethod
-    def store(cls, results: ResultFolder, forest: Forest, summary: dict) -> TrainedModel:
-        with (results / "model").publish() as version:
-            version.write("model_trees.parquet", forest.to_table(results.spark))
-            text = json.dumps(summary, indent=2)
-            filesystem.create_file(results.spark, version.path_of("summary.json"), text)
+    def store(
+        cls, folder: ResultFolder, model: BookingModel, summary: dict | None = None
+    ) -> StoredModel:
+        with folder.publish() as version:
+            return cls.write(version, model, summary)
+
+    @classmethod
+    def write(
+        cls, version: Version, model: BookingModel, summary: dict | None = None
+    ) -> StoredModel:
+        """Add the model to a version that is being published."""
+        rates = {} if model.rates is None else {"category_rates": model.rates}
+        version.write_all(**{"model_trees.parquet": model.forest.to_table(version.spark)}, **rates)
+        if summary:
+            version.write_note("summary.json", summary)
         return cls(version)
 
     def trees(self) -> DataFrame:
         return self.version.read("model_trees.parquet", MODEL_TREES)
 
-    def forest(self) -> Forest:
-        return Forest.from_table(self.trees())
+    def load(self) -> BookingModel:
+        forest = Forest.from_table(self.trees())
+        if not self.version.has("category_rates"):
+            return BookingModel(forest)
+        return BookingModel(forest, self.version.read("category_rates", CATEGORY_RATES))
+
+    def record(self) -> dict:
+        """The run's summary as a dict, which is empty if there is none."""
+        return self.version.read_note("summary.json") or {}
 
     def summary(self) -> DataFrame:
         """One row of ``RUN_SUMMARY``, with the settings as JSON text."""
         reader = self.version.spark.read.schema(ddl(RUN_SUMMARY))
         return reader.json(self.version.path_of("summary.json"), multiLine=True, mode="FAILFAST")
 
-    def settings(self) -> dict:
-        return json.loads(self.summary().first().settings)
+
+class Release(NamedTuple):
+    """A model cut to its best round, with the map from its scores to calibrated probabilities."""
+
+    version: Version
+
+    @classmethod
+    def latest(cls, folder: ResultFolder) -> Release | None:
+        version = folder.latest()
+        return cls(version) if version else None
+
+    @classmethod
+    def store(
+        cls, folder: ResultFolder, model: BookingModel, steps: DataFrame, record: dict
+    ) -> Release:
+        with folder.publish() as version:
+            StoredModel.write(version, model)
+            version.write("calibration", steps)
+            version.write_note("release.json", record)
+        return cls(version)
+
+    def record(self) -> dict:
+        """The ``best_round``, and the ``sources`` that the release was made from."""
+        return self.version.read_note("release.json")
+
+    def score(self, inputs: DataFrame, *keep: str) -> DataFrame:
+        """The ``keep`` columns of events, labelled or not, with ``score`` and ``calibrated``."""
+        scores = outcomes(inputs, StoredModel(self.version).load(), *keep).drop("booked")
+        return apply_isotonic(scores, self.version.read("calibration", ISOTONIC_STEPS))

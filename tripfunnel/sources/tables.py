@@ -1,32 +1,51 @@
-"""The input tables of a data folder, as ``NAME.parquet`` or ``NAME.csv``."""
+"""The input tables, each as Parquet or CSV: in one data folder, or each at a path of its own."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfunnel import filesystem
-from tripfunnel.operators.ordering import with_row_numbers
-from tripfunnel.schema import EVENT_FIELDS, INPUT_TABLES, TRAVEL_LOG, Columns, check_columns, ddl
+from tripfunnel.schema import INPUT_TABLES, TRAVEL_LOG, Columns, check_columns, ddl
+from tripfunnel.sources.csv_files import read_csv, read_log_csv
+
+# A folder with ``NAME.parquet`` or ``NAME.csv``, or a path per table name. Among those names,
+# ``FOLDER`` may give a folder for all the other tables.
+Inputs = str | Mapping[str, str]
+FOLDER = "data_dir"
+
 
-# Quotes are doubled inside quoted fields, and white space belongs to the value.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+def find_table(spark: SparkSession, inputs: Inputs, name: str) -> str | None:
+    """Where the table lies, if anywhere."""
+    paths = inputs if isinstance(inputs, Mapping) else {FOLDER: inputs}
+    in_folder = [f"{paths.get(FOLDER)}/{name}.{kind}" for kind in ("parquet", "csv")]
+    places = [paths[name]] if name in paths else in_folder
+    return next((path for path in places if filesystem.exists(spark, path)), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one input table, after a check of their names and types."""
-    columns = INPUT_TABLES[name]
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if filesystem.exists(spark, parquet):
-        return read_parquet(spark, parquet, columns)
-    if not filesystem.exists(spark, csv):
-        raise FileNotFoundError(f"found neither {parquet} nor {csv}")
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """The declared columns of one input table, after a check of their names and types.
+
+    A log comes without the lines that ``unreadable_log_rows`` returns.
+    """
+    path, columns = find_table(spark, inputs, name), INPUT_TABLES[name]
+    if path is None:
+        raise FileNotFoundError(f"found no table {name} as Parquet or CSV in {inputs}")
+    if not _is_csv(path):
+        return read_parquet(spark, path, columns)
     if name == "travel_log":
-        return read_log_csv(spark, csv)
-    return read_csv(spark, csv, columns, multi_line=name in ("country_cache", "log_files"))
+        return read_log_csv(spark, path).where(F.isnull("reason")).select(*columns)
+    multi_line = name in ("country_cache", "log_files")
+    return read_csv(spark, path, columns, multi_line).select(*columns)
+
+
+def unreadable_log_rows(spark: SparkSession, inputs: Inputs) -> DataFrame | None:
+    """The damaged lines of a CSV log: what could be read, the ``reason`` and the ``line``."""
+    path = find_table(spark, inputs, "travel_log")
+    if not _is_csv(path):
+        return None
+    damaged = read_log_csv(spark, path).where(F.isnotnull("reason"))
+    return damaged.select(*TRAVEL_LOG, "reason", "line")
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -38,50 +57,5 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Columns, multi_line: bool = False
-) -> DataFrame:
-    """The given columns of CSV files with a header, matched by name; others are ignored.
-
-    A value that does not fit its type fails the job. ``multi_line`` allows line breaks in quoted
-    fields, at the price of reading each file in one task.
-    """
-    table = _scan_csv(spark, path, columns, multi_line)
-    check_columns(table, columns, path)
-    return table.select(*columns)
-
-
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The event log from CSV files, which need to have only the nine event fields.
-
-    Without a ``seq`` column, lines are numbered in order of file name and position. Without a
-    ``received_at`` column, an event counts as received when it happened.
-    """
-    log = _scan_csv(spark, path, TRAVEL_LOG, multi_line=False)
-    check_columns(log, EVENT_FIELDS, path)
-    if "seq" not in log.columns:
-        position = {
-            "_file": F.col("_metadata.file_path"),
-            "_block": F.col("_metadata.file_block_start"),
-            "_line": F.monotonically_increasing_id(),
-        }
-        log = with_row_numbers(log.withColumns(position), [], list(position), "seq")
-    if "received_at" not in log.columns:
-        log = log.withColumn("received_at", F.col("ts").try_cast("timestamp_ntz"))
-    return log.select(*TRAVEL_LOG)
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` with a header, such that ``read_csv`` returns them unchanged."""
-    rows.write.csv(path, **_CSV_DIALECT)
-
-
-def _scan_csv(spark: SparkSession, path: str, columns: Columns, multi_line: bool) -> DataFrame:
-    options = {**_CSV_DIALECT, "multiLine": multi_line}
-    header = spark.read.csv(path, **options).columns
-    schema = ddl({name: columns.get(name, "string") for name in header})
-    # Spark can compare every file's header with the schema only if all its columns have names.
-    has_unnamed_column = any(name == f"_c{place}" for place, name in enumerate(header))
-    return spark.read.csv(
-        path, schema, mode="FAILFAST", enforceSchema=has_unnamed_column, **options
-    )
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").removesuffix(".gz").endswith(".csv")

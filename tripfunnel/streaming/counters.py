@@ -33,7 +33,8 @@ class TotalsSink(BatchSink):
         """The keys and measures of each row that is new."""
 
     def _totals(self) -> DataFrame:
-        paths = [version.path_of("totals") for version in self.folder.versions()[-1:]]
+        last = self.folder.latest()
+        paths = [last.path_of("totals")] if last else []
         return read_folders(self.folder.spark, paths, {**self.keys, **self.measures})
 
     def _write(self, batch: DataFrame, version: Version) -> None:
