@@ -23,7 +23,7 @@ from tripfunnel.llm.tables import bucket, store
 from tripfunnel.llm.texts import SLICE_BYTES, Texts, Words, ngram_hashes, text_function
 from tripfunnel.operators.lookups import Lookup
 
-# Items are indexed so many bytes at a time. A larger benchmark takes several passes over the corpus.
+# Items are indexed so many bytes at a time. A larger benchmark takes more passes over the corpus.
 INDEX_BYTES = 1 << 24
 
 _MATCHES = "array<struct<item_id:bigint,distance:int,end_word:bigint>>"
@@ -52,7 +52,9 @@ class PieceIndex(NamedTuple):
     @classmethod
     def of(cls, items: pa.Table, max_error_rate: float, min_words: int) -> PieceIndex:
         words = _words(items["text"].combine_chunks())
-        offsets, budgets = offsets_of(words.counts), (words.counts * max_error_rate + 1e-9).astype(int)
+        offsets, budgets = offsets_of(words.counts), (
+            words.counts * max_error_rate + 1e-9
+        ).astype(int)
         n_pieces = np.where(words.counts >= min_words, budgets + 1, 0)
         owners, numbers = owners_of(n_pieces), ranges(0, n_pieces)
         starts, ends = ((numbers + n) * words.counts[owners] // n_pieces[owners] for n in (0, 1))
@@ -124,7 +126,9 @@ def find_benchmark_items(
     """
     if not 0 <= max_error_rate < 1 or min_words < 1:
         raise ValueError("max_error_rate must be from 0 to below 1, and min_words positive")
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    items = benchmark.select(
+        F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text")
+    )
     items = items.where(F.col("text").isNotNull()).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
     n_passes = math.ceil(n_bytes / INDEX_BYTES)

@@ -127,7 +127,9 @@ def similar_vectors(
 
 
 def _by_leaf(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("group", F.explode("leaves")).withColumn("weight", F.lit(1 / BLOCK_ROWS))
+    return vectors.withColumn("group", F.explode("leaves")).withColumn(
+        "weight", F.lit(1 / BLOCK_ROWS)
+    )
 
 
 def _balls(members: DataFrame, threshold: float) -> DataFrame:
@@ -161,7 +163,9 @@ def _links(threshold: float, tile: pa.Table, left: np.ndarray, right: np.ndarray
     cosines = points[left] @ points[right].T / np.outer(norms[left], norms[right])
     first, second = np.nonzero(cosines >= threshold)
     first, second = left[first], right[second]
-    wanted = (balls[first] != balls[second]) & ((first < second) | (not np.array_equal(left, right)))
+    wanted = (balls[first] != balls[second]) & (
+        (first < second) | (not np.array_equal(left, right))
+    )
     first, second = _not_met_before(tile, first[wanted], second[wanted])
     counts = np.bincount(np.concatenate([first, second]), minlength=len(tile))
     roots = ids[smallest_reachable(first, second, len(tile))]

@@ -144,9 +144,15 @@ def fit_language_model(
     """
     trie, cutter = PieceTrie.of(vocabulary), WordCutter.of(vocabulary)
     label = F.col(label_column).cast("string")
-    labelled = documents.where(label.isNotNull()).select(label, with_leading_space(F.col(text_column)))
-    counts = labelled.mapInArrow(partial(_count_words, cutter), "lang string, word binary, n bigint")
-    counts = store(counts.repartition("word").groupBy("lang", "word").agg(F.sum("n").alias("n"))).rows
+    labelled = documents.where(label.isNotNull()).select(
+        label, with_leading_space(F.col(text_column))
+    )
+    counts = labelled.mapInArrow(
+        partial(_count_words, cutter), "lang string, word binary, n bigint"
+    )
+    counts = store(
+        counts.repartition("word").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    ).rows
     found = counts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")

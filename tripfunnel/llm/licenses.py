@@ -77,7 +77,9 @@ def scan_licenses(
     texts = documents.select(key.alias("key"), words.alias("words"))
 
     order = _rarest_first(texts, {word for text in templates for word in wordings[text]})
-    ordered = [_template(label, wordings[text], order, threshold) for text, label in templates.items()]
+    ordered = [
+        _template(label, wordings[text], order, threshold) for text, label in templates.items()
+    ]
     prefix_tokens = {token for template in ordered for token in template.prefix}
     first_words = {wordings[text][0] for text in phrases}
     cues = _positions(F.col("words"), prefix_tokens | first_words)
@@ -143,7 +145,9 @@ def _candidate_blocks(templates: list[_Template], order: list[str]) -> Column:
 
         def block(start: Column) -> Column:
             held = F.array_intersect(tokens, F.slice("words", start + 1, 2 * stride))
-            return F.struct(F.lit(stride).alias("stride"), start.alias("word"), held.alias("tokens"))
+            return F.struct(
+                F.lit(stride).alias("stride"), start.alias("word"), held.alias("tokens")
+            )
 
         hits = F.filter("cues", lambda i: F.col("words")[i].isin(*prefixes))
         blocks = F.transform(F.array_distinct(F.flatten(F.transform(hits, covering))), block)
@@ -154,7 +158,12 @@ def _candidate_blocks(templates: list[_Template], order: list[str]) -> Column:
 
 def _matches(scanned: DataFrame, templates: list[_Template]) -> DataFrame:
     postings = (
-        {**template._asdict(), "token": token, "template_place": place, "template_tokens": template.tokens}
+        {
+            **template._asdict(),
+            "token": token,
+            "template_place": place,
+            "template_tokens": template.tokens,
+        }
         for template in templates
         for place, token in enumerate(template.prefix)
     )

@@ -180,7 +180,9 @@ def _sketch(shingle_words: int, n_hashes: int, texts: pa.Array) -> pa.Array:
     factors = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
     signatures = np.zeros((len(texts), n_hashes), _SYMBOL)
     signatures[counts > 0] = np.array([np.minimum.reduceat(values * f, starts) for f in factors]).T
-    packed = Texts(signatures.view(np.uint8).ravel(), np.arange(len(texts) + 1) * signatures[0].nbytes)
+    packed = Texts(
+        signatures.view(np.uint8).ravel(), np.arange(len(texts) + 1) * signatures[0].nbytes
+    )
     return struct_array(n_shingles=counts, signature=packed.to_arrow())
 
 
@@ -229,7 +231,9 @@ def _confirmed_links(
     weight = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(0.25)) + 1 / BLOCK_ROWS
     members = store(members.withColumns({"text": F.col("text").cast("binary"), "weight": weight}))
     crowded = crowded_members(members.rows, "text", F.col("n_keys"))
-    crowded = crowded.withColumn("near", text_function(matches_pivot, "boolean")("text", "pivot.text"))
+    crowded = crowded.withColumn(
+        "near", text_function(matches_pivot, "boolean")("text", "pivot.text")
+    )
     cliques = crowded.where("near").select("group", "id", F.col("pivot.id").alias("clique"))
     cliques = store(cliques.distinct()).rows
     compare = partial(_spanning_links, shingle_words, threshold, index.radius)

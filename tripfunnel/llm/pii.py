@@ -86,7 +86,9 @@ def _masked_email(text: str, at: Anchor) -> Reading:
 def _ip(text: str, digit: Anchor) -> Reading:
     found = _DOTTED_NUMBERS.match(text, digit.start)
     parts = [part.lstrip("0").zfill(3) for part in found[0].split(".")]
-    return Reading(*found.span(), len(parts) == 4 and all(len(p) == 3 and p <= "255" for p in parts))
+    return Reading(
+        *found.span(), len(parts) == 4 and all(len(p) == 3 and p <= "255" for p in parts)
+    )
 
 
 def _card(text: str, digit: Anchor) -> Reading:
@@ -139,7 +141,7 @@ def _after_cue(value: re.Pattern, n_digits: range, text: str, cue: Anchor) -> Re
 
 
 def _secret(text: str, cue: Anchor) -> Reading:
-    """A key with its issuer's prefix, or a value that is assigned to the cue and is no plain word."""
+    """A key with its issuer's prefix, or a value assigned to the cue that is no plain word."""
     if found := _ISSUED_KEY.match(text, cue.start):
         return Reading(*found.span(), found[0].isupper() or bool(_digits(found[0])))
     if found := _ASSIGNED_VALUE.match(text, cue.end):

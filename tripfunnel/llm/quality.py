@@ -61,10 +61,10 @@ def fit_quality_model(
     """Learn from the rows labelled 0 or 1; any other label, null too, is passed over.
 
     The log-count ratios cover all these rows. The descent runs on a sample of whole, distinct
-    texts, chosen by hash: at most ``max_fit_rows`` of them and ``max_fit_bytes`` in all. ``cost``
-    weighs the hinge loss against the squared weights, and ``smoothing`` is the number of average
-    texts that every feature is taken to be in beforehand. A null text is empty. Without any rows,
-    every score is 0.5.
+    texts, chosen by hash: at most ``max_fit_rows`` of them and ``max_fit_bytes`` in all, of which
+    no one text takes over a 16th. ``cost`` weighs the hinge loss against the squared weights, and
+    ``smoothing`` is the number of average texts that every feature is taken to be in beforehand.
+    A null text is empty. Without any rows, every score is 0.5.
     """
     label, text = F.col(label_column), F.coalesce(text_column, F.lit(""))
     rows = labelled.where(label.isin(0, 1)).select(label.cast("int"), text).toDF("label", "text")
@@ -76,16 +76,22 @@ def fit_quality_model(
     sample = _sample(rows, max_fit_rows, max_fit_bytes).select("draw", "label", features)
     sample = store(sample).rows.toArrow().sort_by("draw")
     examples = [row.values.to_numpy() for row in sample["features"]]
-    weights, bias = dual_coordinate_descent(examples, 2 * sample["label"].to_numpy() - 1, ratios, cost)
+    weights, bias = dual_coordinate_descent(
+        examples, 2 * sample["label"].to_numpy() - 1, ratios, cost
+    )
     return QualityModel((weights * ratios).astype(np.float32), bias)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, from 0 to 1 and higher for better text, in place of any such column.
 
     Every row is scored on its own and on its whole text. A null text scores like an empty one.
     """
-    return documents.withColumn("score", text_function(partial(_score, model), "double")(text_column))
+    return documents.withColumn(
+        "score", text_function(partial(_score, model), "double")(text_column)
+    )
 
 
 def log_count_ratios(counts: np.ndarray, smoothing: float) -> np.ndarray:
@@ -126,7 +132,7 @@ def dual_coordinate_descent(
 
 
 def _sample(rows: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The distinct rows of smallest hash. A text that alone takes a 16th of the bytes is left out."""
+    """The distinct rows of smallest hash that fit both bounds."""
     drawn = rows.withColumns({"draw": F.xxhash64("text", "label"), "size": F.octet_length("text")})
     drawn = drawn.where(F.col("size") <= max_bytes // 16)
     lowest = drawn.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
@@ -145,7 +151,9 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = shapes << 1 | (tokens.lengths >= _LONG_TOKEN)
     for skip in (1, 2):
         shapes <<= 1
-        shapes[:-skip] |= (tokens.hashes[skip:] == tokens.hashes[:-skip]) & (remaining[:-skip] > skip)
+        shapes[:-skip] |= (tokens.hashes[skip:] == tokens.hashes[:-skip]) & (
+            remaining[:-skip] > skip
+        )
     shape_grams = ngram_hashes(mix(shapes + 1), remaining, max(_SHAPE_LENGTHS))
     grams = ngram_hashes(tokens.hashes, remaining, 2) + [shape_grams[n - 1] for n in _SHAPE_LENGTHS]
     numbers = (np.array(grams) * GOLDEN_RATIO >> 64 - FEATURE_BITS).astype(np.uint32)

@@ -39,7 +39,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = store(texts.join(labels.where(~held_out).hint("shuffle_hash"), "doc_id")).rows
     scored = score_quality(texts, fit_quality_model(labelled))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the site rules and otherwise by the words of its URL."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
-    terms = [F.array_join(F.map_keys(name), ",").alias(name) for name in ("strict_terms", "soft_terms")]
+    terms = [
+        F.array_join(F.map_keys(name), ",").alias(name) for name in ("strict_terms", "soft_terms")
+    ]
     return judge_urls(pages, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", *terms, "soft_weight"
     )

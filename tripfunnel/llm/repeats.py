@@ -181,7 +181,9 @@ def _match(routed: Stored, window: int) -> DataFrame:
 
     def match(shard: pa.Table) -> pa.Table:
         own = pc.equal(shard["id"], shard["source"])
-        return _match_shard(Texts.of(shard["bytes"].filter(own)), shard.filter(pc.invert(own)), window)
+        return _match_shard(
+            Texts.of(shard["bytes"].filter(own)), shard.filter(pc.invert(own)), window
+        )
 
     return rows.groupBy("shard", "copy").applyInArrow(match, f"{_PASSAGE}, end bigint")
 

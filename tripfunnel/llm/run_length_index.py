@@ -26,7 +26,7 @@ _LANE_BYTES = 256
 
 
 class RunLengthIndex(NamedTuple):
-    """``heads`` and ``shifts`` list the runs in order; the fields after them list them by symbol."""
+    """``heads`` and ``shifts`` list the runs in order; the later fields list them by symbol."""
 
     symbols: np.ndarray
     run_starts: RankedBits
@@ -70,7 +70,9 @@ class RunLengthIndex(NamedTuple):
         starts = queries.offsets[owners] + _LANE_BYTES * ranges(0, n_lanes)
         remaining = queries.offsets[owners + 1] - starts
         lanes = queries.cut(starts, np.minimum(remaining, _LANE_BYTES + limit - 1))
-        own = ranges(lanes.offsets[:-1] + np.arange(len(starts)), np.minimum(remaining, _LANE_BYTES))
+        own = ranges(
+            lanes.offsets[:-1] + np.arange(len(starts)), np.minimum(remaining, _LANE_BYTES)
+        )
         return np.minimum(self._stream(lanes, limit)[own], limit)
 
     def _stream(self, lanes: Texts, limit: int) -> np.ndarray:

@@ -94,12 +94,15 @@ def judge_urls(
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     def if_fitting(rule: Rule) -> Column:
-        fits = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path)
+        fits = F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}")
+        fits &= path.startswith(rule.path)
         name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
         return F.when(fits, F.struct(name.alias("name"), verdict.alias("verdict")))
 
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW))
-    return F.coalesce(*map(if_fitting, ordered), F.lit(None).cast("struct<name:string,verdict:string>"))
+    return F.coalesce(
+        *map(if_fitting, ordered), F.lit(None).cast("struct<name:string,verdict:string>")
+    )
 
 
 def _automaton(vocabulary: UrlVocabulary) -> ahocorasick.Automaton:
