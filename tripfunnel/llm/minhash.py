@@ -151,8 +151,8 @@ def drop_near_duplicates(
     """The rows that ``near_duplicates`` keeps, with all columns. A repeated row stays once."""
     groups = near_duplicates(documents, id_column=id_column, text_column=text_column, **options)
     dropped = groups.where(~F.col("kept")).select(id_column).hint("shuffle_hash")
-    kept = documents.join(dropped, id_column, "left_anti").dropDuplicates([id_column, text_column])
-    return kept.select(*documents.columns)
+    kept = documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
+    return kept.dropDuplicates([id_column, text_column])
 
 
 def shingles(text: bytes, shingle_words: int) -> set[bytes]:

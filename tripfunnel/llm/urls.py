@@ -126,17 +126,16 @@ def _count_terms(
 
 
 def _bounded_terms(automaton: ahocorasick.Automaton, url: str) -> list[str]:
-    """The hits that reach a non-letter on both sides, directly or through adjoining hits."""
+    """The hits that fill a word, alone or in a row. From its end back, the longest one counts."""
     found = automaton.iter(url) if len(automaton) else ()
-    from_left, ends = [], set()
+    longest = {}
     for last, (term, length) in found:
         start = last + 1 - length
-        if start in ends or not url[start - 1 : start].isalpha():
-            from_left.append((start, last + 1, term))
-            ends.add(last + 1)
-    terms, starts = [], set()
-    for start, end, term in reversed(from_left):
-        if end in starts or not url[end : end + 1].isalpha():
+        if start in longest or not url[start - 1 : start].isalpha():
+            longest[last + 1] = min((start, term), longest.get(last + 1, (start, term)))
+    terms = []
+    for end in (end for end in longest if not url[end : end + 1].isalpha()):
+        while end in longest:
+            end, term = longest[end]
             terms.append(term)
-            starts.add(start)
     return terms
