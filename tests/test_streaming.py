@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -122,6 +123,28 @@ def test_a_late_booking_rewrites_only_its_users_later_rows(job):
     assert counters == [(1, 0, 1), (2, 1, 1), (3, 0, 1), (4, 0, 2)]
 
 
+def test_timelines_stay_right_through_many_revisions_with_ties_and_earlier_copies(job, tmp_path):
+    rng = random.Random(3)
+    log = [
+        event(
+            seq,
+            f"2017-04-2{rng.randrange(4)} 1{rng.randrange(4)}:00:00",
+            user_id=rng.randrange(150),
+            event_type=rng.choice(["search"] * 5 + ["book"]),
+            origin=rng.choice(["AAA", "CCC", None]),
+        )
+        for seq in range(3000)
+    ]
+    log += [row | {"seq": -row["seq"] - 1} for row in log]
+    rng.shuffle(log)
+    sink = RevisedFeatureSink(job.results, job.position_lookup())
+    for start, end in pairwise([0, 2400, 2600, 2800, 3000, 3200, 3400]):
+        sink.apply(frame(job.spark, "travel_log", log[start:end]))
+    points = pq.read_table(f"{job.data_dir}/airport_points.parquet").to_pylist()
+    whole = samples.write_folder(tmp_path / "whole", travel_log=log[:end], airport_points=points)
+    assert_same_rows(sink.read(), run_sql("stream_user_features", whole), tolerance=2e-8)
+
+
 def test_a_batch_reads_no_days_before_its_own(job, tmp_path, monkeypatch):
     def on(day, seq, **fields):
         return event(seq, f"2017-04-{day} 10:00:{seq:02}", **fields)
