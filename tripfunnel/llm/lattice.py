@@ -1,114 +1,180 @@
 """The best segmentation of words into pieces, as joins and a fold in Spark SQL.
 
 A word's substrings that are pieces are the edges of its lattice, and Viterbi's algorithm keeps
-the cheapest path to every position. For a unigram model a path costs the sum of its pieces'
-negative log probabilities.
+the cost of the cheapest path to every position. For a unigram model a path costs the sum of its
+pieces' negative log probabilities.
 
 A byte-pair model has no such sum: it makes the best-ranked merge that it can, leftmost first,
-again and again. But each piece stands for the merges that build it, and of all paths the greedy
-one has the smallest sorted list of (rank, position) of merges. With that list as the cost and
-array order as the comparison, the same fold returns what the merging would.
+again and again. But each piece stands for the merges that build it, and of two paths the merging
+takes the one that has the best merge which the other lacks. So a word's k-th best merge is given
+the cost -2^-k, which outweighs all later ones together, and the cheapest path is the merged one.
+Where a double has too few digits for that, sorted lists of the merges are compared instead.
 """
 
+from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripfunnel.functions.numbers import computed_once
 from tripfunnel.llm.pieces import MAX_WORD_BYTES, Vocabulary
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.scratch import local_table
 
-_POSITIONS = 2 * MAX_WORD_BYTES
+# Substrings of this length or more are made only where some piece begins as they do.
+_STEM_LENGTH = 4
+_DOUBLE_DIGITS = 53
+# A merge is the number with the three digits rank, start and end in this base.
+_BASE = 2 * MAX_WORD_BYTES
 # Ends every list of merges, so that a path with one more merge is the cheaper one.
-_NO_MERGE = (1 << 31) - 1
+_NO_MERGE = 1 << 62
+_PATH = "array<struct<start:int,id:int>>"
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, ids) for distinct, non-empty words. A character without a piece gives its bytes."""
-    start, end, word = F.col("start"), F.col("end"), F.col("word")
-    longest = max(map(len, vocabulary.ids))
-    substrings = (
-        words.select("word", F.length(word).alias("length"))
+    spark, start, end, word = words.sparkSession, F.col("start"), F.col("end"), F.col("word")
+    starts = (
+        words.sortWithinPartitions("word")
+        .select("word", F.length(word).alias("length"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-        .withColumn("end", F.explode(F.sequence(start + 1, F.least(start + longest, "length"))))
+        .withColumn("stem", F.substring(word, start + 1, _STEM_LENGTH))
+    )
+    last_end = F.least(start + F.coalesce("longest", F.lit(_STEM_LENGTH - 1)), "length")
+    substrings = (
+        _stem_table(spark, vocabulary)
+        .attach(starts)
+        .withColumn("end", F.explode(F.sequence(start + 1, last_end)))
         .withColumn("piece", F.substring(word, start + 1, end - start))
     )
-    pieces = Lookup.of(_piece_table(words, vocabulary), "piece")
-    edges = pieces.attach(substrings).where(F.col("id").isNotNull() | (end == start + 1))
-    in_order = F.sort_array(F.collect_list(F.struct("end", "start", "id", "cost")))
-    lattices = edges.groupBy("word").agg(in_order.alias("edges"))
-    best = lattices.select("word", _cheapest_paths(F.col("edges"), vocabulary).alias("best"))
-    return best.select("word", _trace_back(word, F.col("best"), vocabulary).alias("ids"))
+    edges = _piece_table(spark, vocabulary).attach(substrings)
+    edges = edges.where(F.col("id").isNotNull() | (end == start + 1))
+    edge = F.struct("end", "start", "id", "cost", _placed(F.col("merge"), start).alias("merge"))
+    lattices = (
+        edges.select("word", computed_once(edge).alias("edge"))
+        .groupBy("word")
+        .agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            F.sort_array(F.collect_list("edge.merge")).alias("merges"),
+        )
+    )
+    path = _merged_path() if vocabulary.is_merge_ranked else _likeliest_path(vocabulary)
+    return lattices.select("word", _ids_along(path, word, vocabulary).alias("ids"))
+
 
+def _stem_table(spark: SparkSession, vocabulary: Vocabulary) -> Lookup:
+    longest = {piece[:_STEM_LENGTH]: len(piece) for piece in sorted(vocabulary.ids, key=len)}
+    rows = ({"stem": stem, "longest": n} for stem, n in longest.items() if n >= _STEM_LENGTH)
+    return Lookup.of(local_table(spark, rows, {"stem": "string", "longest": "int"}), "stem")
 
-def _piece_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> Lookup:
+    """Each piece's ``id`` and ``cost``; for byte pairs, the merges before its final ``merge``."""
+    rows = [{"piece": p, "id": n, "cost": -vocabulary.scores[p]} for p, n in vocabulary.ids.items()]
+    columns = {"piece": "string", "id": "int", "cost": "double", "merge": "bigint"}
     if vocabulary.is_merge_ranked:
-        order = sorted(set(vocabulary.scores.values()), reverse=True)
-        rank_of = {score: rank for rank, score in enumerate(order)}
-        ranks = {piece: rank_of[score] for piece, score in vocabulary.scores.items()}
-        costs, kind = {piece: _merges(piece, ranks) for piece in ranks}, "array<int>"
-    else:
-        costs, kind = {piece: -score for piece, score in vocabulary.scores.items()}, "double"
-    rows = ({"piece": piece, "id": n, "cost": costs[piece]} for piece, n in vocabulary.ids.items())
-    return local_table(words.sparkSession, rows, {"piece": "string", "id": "int", "cost": kind})
-
-
-def _merges(piece: str, ranks: dict[str, int]) -> list[int] | None:
-    """Rank and position of the merges that build a piece; None if it is not built by merging."""
+        rank_of = {cost: rank for rank, cost in enumerate(sorted({row["cost"] for row in rows}))}
+        ranks = {row["piece"]: rank_of[row["cost"]] for row in rows}
+        built = ((row, _merges(row["piece"], ranks)) for row in rows)
+        rows = [
+            row | {"cost": merges[:-1] or None, "merge": merges[-1] if merges else None}
+            for row, merges in built
+            if len(merges) == len(row["piece"]) - 1
+        ]
+        columns["cost"] = "array<bigint>"
+    return Lookup.of(local_table(spark, rows, columns), "piece")
+
+
+def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
+    """The merges that are made, in turn, on a piece's own characters."""
     cuts, merges = list(range(len(piece) + 1)), []
-    while len(cuts) > 2:
-        pairs = ((piece[a:c], a, b) for (a, b), (_, c) in pairwise(pairwise(cuts)))
-        options = [(ranks[pair], start, cut) for pair, start, cut in pairs if pair in ranks]
-        if not options:
-            return None
-        rank, start, cut = min(options)
-        merges.append(rank * _POSITIONS + start)
+    while options := [
+        ((ranks[piece[start:end]] * _BASE + start) * _BASE + end, cut)
+        for (start, cut), (_, end) in pairwise(pairwise(cuts))
+        if piece[start:end] in ranks
+    ]:
+        merge, cut = min(options)
+        merges.append(merge)
         cuts.remove(cut)
-    return merges or None
+    return merges
 
 
-def _cheapest_paths(edges: Column, vocabulary: Vocabulary) -> Column:
-    """Per position, the cost and the last edge of the cheapest path that ends there."""
-    if vocabulary.is_merge_ranked:
-        nothing = F.array(F.lit(_NO_MERGE))
+def _likeliest_path(vocabulary: Vocabulary) -> Column:
+    unknown = F.lit(-min(vocabulary.scores.values()))
+    return _viterbi(lambda edge: F.coalesce(edge["cost"], unknown), F.lit(0.0), lambda a, b: a + b)
+
+
+def _placed(merge: Column, start: Column) -> Column:
+    """A merge within a piece as a merge within the word."""
+    return merge + start * (_BASE + 1)
+
 
-        def extended(cost: Column, edge: Column) -> Column:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            return F.coalesce(F.sort_array(F.concat(merges, cost)), cost)
+def _merged_path() -> Column:
+    def cost_of(merge: Column) -> Column:
+        return costs[F.array_position("merges", merge)]
 
-    else:
-        nothing, unknown_cost = F.lit(0.0), F.lit(-min(vocabulary.scores.values()))
+    def halving(edge: Column) -> Column:
+        def add(total: Column, merge: Column) -> Column:
+            return total + cost_of(_placed(merge, edge["start"]))
 
-        def extended(cost: Column, edge: Column) -> Column:
-            return cost + F.coalesce(edge["cost"], unknown_cost)
+        return (
+            F.when(edge["merge"].isNull(), 0.0)
+            .when(edge["cost"].isNull(), cost_of(edge["merge"]))
+            .otherwise(F.aggregate(edge["cost"], cost_of(edge["merge"]), add))
+        )
 
-    def path(cost: Column, start: Column, piece_id: Column) -> Column:
-        return F.struct(cost.alias("cost"), start.alias("start"), piece_id.alias("id"))
+    def listed(edge: Column) -> Column:
+        earlier = F.transform(edge["cost"], lambda merge: _placed(merge, edge["start"]))
+        return F.array_compact(F.array_append(F.coalesce(earlier, F.array()), edge["merge"]))
+
+    def interleaved(earlier: Column, more: Column) -> Column:
+        return F.sort_array(F.concat(earlier, more))
+
+    costs = F.lit([-(0.5**place) for place in range(_DOUBLE_DIGITS + 1)])
+    by_numbers = _viterbi(halving, F.lit(0.0), lambda a, b: a + b)
+    by_lists = _viterbi(listed, F.array(F.lit(_NO_MERGE)), interleaved)
+    return F.when(F.size("merges") <= _DOUBLE_DIGITS, by_numbers).otherwise(by_lists)
+
+
+def _viterbi(
+    cost_of: Callable[[Column], Column], nothing: Column, plus: Callable[[Column, Column], Column]
+) -> Column:
+    """Start and id of the pieces on the cheapest path over ``edges``, which are sorted by end."""
+
+    def with_cost(edge: Column) -> Column:
+        kept = (edge[name].alias(name) for name in ("end", "start", "id"))
+        return F.struct(*kept, cost_of(edge).alias("cost"))
+
+    def through(best: Column, edge: Column) -> Column:
+        return plus(best[edge["start"]], edge["cost"])
 
     def relax(best: Column, edge: Column) -> Column:
-        through = path(extended(best[edge["start"]]["cost"], edge), edge["start"], edge["id"])
-        cheaper = F.least(F.get(best, edge["end"]), through)
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(cheaper))
+        cheapest = F.least(F.get(best, edge["end"]), through(best, edge))
+        return F.array_append(F.slice(best, 1, edge["end"]), cheapest)
+
+    def cheapest_path(edges: Column) -> Column:
+        def trace_back(best: Column) -> Column:
+            def step(path: Column, edge: Column) -> Column:
+                reached = F.coalesce(F.get(path, 0)["start"], F.size(best) - 1)
+                piece = F.struct(edge["start"].alias("start"), edge["id"].alias("id"))
+                return F.when(edge["end"] == reached, F.array_prepend(path, piece)).otherwise(path)
 
-    return F.aggregate(edges, F.array(path(nothing, F.lit(0), F.lit(None).cast("int"))), relax)
+            tight = F.filter(edges, lambda edge: through(best, edge) == best[edge["end"]])
+            return F.aggregate(F.reverse(tight), F.array().cast(_PATH), step)
 
+        return F.aggregate(edges, F.array(nothing), relax, trace_back)
 
-def _trace_back(word: Column, best: Column, vocabulary: Vocabulary) -> Column:
-    def state(end: Column, ids: Column) -> Column:
-        return F.struct(end.alias("end"), ids.alias("ids"))
+    # Inside a function of a one-element list, the costs are worked out once for both passes.
+    return F.transform(F.array(F.transform("edges", with_cost)), cheapest_path)[0]
 
-    def spelled(character: Column) -> Column:
+
+def _ids_along(path: Column, word: Column, vocabulary: Vocabulary) -> Column:
+    def ids_of(piece: Column) -> Column:
+        character = F.substring(word, piece["start"] + 1, 1)
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        first = vocabulary.byte_ids[0]
-        return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first)
-
-    def step(later: Column, end: Column) -> Column:
-        edge = best[end]
-        ids = F.when(edge["id"].isNull(), spelled(F.substring(word, end, 1)))
-        ids = F.concat(ids.otherwise(F.array(edge["id"])), later["ids"])
-        return F.when(later["end"] == end, state(edge["start"], ids)).otherwise(later)
-
-    last = F.size(best) - 1
-    ends = F.sequence(last, F.lit(1))
-    return F.aggregate(ends, state(last, F.array().cast("array<int>")), step)["ids"]
+        spelled = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
+        return F.when(piece["id"].isNull(), spelled).otherwise(F.array(piece["id"]))
+
+    first_byte_id = vocabulary.byte_ids[0]
+    return F.flatten(F.transform(path, ids_of))

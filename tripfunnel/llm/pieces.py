@@ -101,9 +101,11 @@ class WordCutter(NamedTuple):
             cuts = self._cuts(part)
             chunks.append(Texts(part.data, cuts).to_arrow())
             offsets.append(cuts.searchsorted(part.offsets))
-        encoded = pa.concat_arrays(chunks).dictionary_encode()
-        numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(c) for c in chunks[:-1]]))
-        return WordBag(encoded.dictionary, numbers, offsets)
+        # Encoding leaves out empty chunks, and gives all others the same dictionary.
+        encoded = pa.chunked_array(chunks).dictionary_encode().chunks
+        filled = (chunk.indices.to_numpy() for chunk in encoded)
+        numbers = [next(filled) if len(chunk) else np.empty(0, np.int32) for chunk in chunks]
+        return WordBag(encoded[-1].dictionary if encoded else chunks[0], numbers, offsets)
 
     def _cuts(self, texts: Texts) -> np.ndarray:
         data = texts.data

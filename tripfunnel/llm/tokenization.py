@@ -6,9 +6,10 @@ lexicon's shards for its own distinct words, and puts its documents together fro
 Texts, questions and answers all cross the network compressed.
 """
 
+import base64
+import json
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tripfunnel.llm.pieces import Vocabulary, WordBag, WordCutter, with_leading_
 from tripfunnel.llm.tables import Stored, bucket, group_count, store
 from tripfunnel.llm.texts import Texts, hash_stretches, text_function, text_slices
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 12 << 20
 SHARD_WORDS = 1 << 18
 # A task answers for as many blocks as share this much text among the shards.
 ANSWERED_BYTES = 1 << 27
@@ -96,8 +97,13 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     Control ids spell nothing, and a null or foreign id is the unknown piece. Bytes that form no
     character become U+FFFD.
     """
-    spell = partial(_spell, pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id)
-    return F.make_valid_utf8(text_function(spell, "binary")(token_ids).cast("string"))
+    def piece(token_id: Column) -> Column:
+        return F.coalesce(F.get(surfaces, token_id), surfaces[vocabulary.unknown_id])
+
+    listed = json.dumps([base64.b64encode(surface).decode() for surface in vocabulary.surfaces])
+    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, piece), ""))
+    return F.regexp_replace(text, r"\A ", "")
 
 
 def _lexicon(
@@ -157,7 +163,8 @@ def _ask(bag: WordBag, block: int, n_shards: int) -> pa.Table:
     words, questions = Texts.of(bag.words.take(order)), []
     for start, length in zip(*runs(shards), strict=True):
         asked = words.part(slice(start, start + length))
-        questions.append({"asker": block, "shard": shards[start], **_pack(asked.lengths, asked.data)})
+        address = {"asker": block, "shard": shards[start]}
+        questions.append(address | _pack(asked.lengths, asked.data))
     return _letters(questions)
 
 
@@ -166,15 +173,15 @@ def _answer(questions: pa.Table, entries: pa.Table, id_type: np.dtype) -> pa.Tab
     known, ids = entries["word"].cast(pa.binary()), entries["ids"].combine_chunks()
     answers = []
     for rows in text_slices(questions["items"], BLOCK_BYTES // 8):
-        part, n_words = questions[rows], []
-        for lengths in part["lengths"].to_pylist():
-            n_words.append(zstandard.frame_content_size(lengths) // 2)
-        words = Texts(_unpack(part["items"], np.uint8), offsets_of(_unpack(part["lengths"], np.uint16)))
+        part = questions[rows]
+        n_words = [zstandard.frame_content_size(blob) // 2 for blob in part["lengths"].to_pylist()]
+        lengths = _unpack(part["lengths"], np.uint16)
+        words = Texts(_unpack(part["items"], np.uint8), offsets_of(lengths))
         places = list_array(n_words, pc.index_in(words.to_arrow(), value_set=known))
         for address, found in zip(part.select(["asker", "shard"]).to_pylist(), places, strict=True):
             lists = ids.take(found.values)
             items = lists.flatten().to_numpy().astype(id_type)
-            answers.append({**address, **_pack(lists.value_lengths().to_numpy(), items)})
+            answers.append(address | _pack(lists.value_lengths().to_numpy(), items))
     return _letters(answers)
 
 
@@ -193,12 +200,3 @@ def _assemble(
         bounds = offsets_of(n_ids)[offsets].astype(np.int32)
         chunks.append(pa.ListArray.from_arrays(bounds, values, mask=mask))
     return pa.chunked_array(chunks)
-
-
-def _spell(surfaces: pa.Array, unknown_id: int, token_ids: pa.Array) -> pa.Array:
-    ids = token_ids.flatten().fill_null(unknown_id).to_numpy()
-    pieces = Texts.of(surfaces.take(np.where((ids < 0) | (ids >= len(surfaces)), unknown_id, ids)))
-    counts = token_ids.value_lengths().fill_null(0).to_numpy()
-    texts = Texts(pieces.data, pieces.offsets[offsets_of(counts)]).to_arrow()
-    texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-    return pc.if_else(token_ids.is_valid(), texts, None)
