@@ -12,6 +12,9 @@ from tripfunnel.operators.ordering import SAMPLES_PER_SLICE
 from tripfunnel.scratch import checkpoint, materialize
 from tripfunnel.session import MAX_BROADCAST_BYTES, setting, slice_rows
 
+# Salts are hashed to partitions, where a few large shares would collide and many small even out.
+_SALTS_PER_SLICE = 8
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -91,7 +94,8 @@ def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame:
     step = min(SAMPLES_PER_SLICE, size)
     counts = facts.sample(step / size, seed=0).groupBy(F.xxhash64(*key).alias("_hot_key")).count()
     hot = counts.where(F.col("count") > 2 * step)
-    return checkpoint(hot.select("_hot_key", F.ceil(F.col("count") / step).alias("_n_salts")))
+    n_salts = F.ceil(_SALTS_PER_SLICE * F.col("count") / step)
+    return checkpoint(hot.select("_hot_key", n_salts.alias("_n_salts")))
 
 
 def _equal(left: list[str], right: list[str]) -> list[Column]:
