@@ -1,10 +1,8 @@
 """What the features look like: cardinality, deciles, drift, new categories and correlation."""
 
-from itertools import combinations
+import math
+from itertools import combinations, combinations_with_replacement
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tripfunnel.functions.times import seconds_between
 from tripfunnel.operators.ordering import RunningSum, Total, scan
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, SPLITS, TEST, TRAIN, VAL, Cutoffs, in_split
 from tripfunnel.schema import CATEGORICAL_INPUTS, CODED_INPUTS, CONTINUOUS_INPUTS, TARGET
-from tripfunnel.scratch import local_table, materialize
+from tripfunnel.scratch import local_table
 
 # Doubles count as the same value if they agree in this many decimals.
 DISTINCT_DECIMALS = 4
@@ -149,16 +147,19 @@ def unseen_categories(events: DataFrame, cutoffs: Cutoffs = DEFAULT_CUTOFFS) ->
 def correlations(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson's correlation for each pair of ``columns``; null where it is undefined."""
     names = sorted(columns)
-    rows, n_rows, _ = materialize(rows.select(*names))
-    matrix = np.full((len(names), len(names)), np.nan)
-    if n_rows >= 2:
-        numbers = F.array(*(F.col(name).cast("double") for name in names))
-        vectors = rows.select(array_to_vector(numbers).alias("vector"))
-        matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
-    defined = np.where(np.isnan(matrix), None, matrix.clip(-1, 1))
+    cells = list(combinations_with_replacement(names, 2))
+    moments = rows.agg(*(F.covar_pop(a, b) for a, b in cells)).first()
+    covariances = dict(zip(cells, moments, strict=True))
+
+    def correlation(a: str, b: str) -> float | None:
+        if not (covariances[a, a] and covariances[b, b]):
+            return None
+        ratio = covariances[a, b] / math.sqrt(covariances[a, a] * covariances[b, b])
+        return min(max(ratio, -1.0), 1.0)
+
     pairs = (
-        {"feature_a": names[a], "feature_b": names[b], "correlation": defined[a, b]}
-        for a, b in combinations(range(len(names)), 2)
+        {"feature_a": a, "feature_b": b, "correlation": correlation(a, b)}
+        for a, b in combinations(names, 2)
     )
     kinds = {"feature_a": "string", "feature_b": "string", "correlation": "double"}
     return local_table(rows.sparkSession, pairs, kinds)
