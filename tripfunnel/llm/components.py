@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     n_salts = shuffle_partitions(links.sparkSession)
     while True:
         ordered = links.select("id", "other").repartition("id").sortWithinPartitions("id")
-        stars = store(ordered.mapInArrow(_contract, "id bigint, other bigint")).rows
+        stars = store(ordered.mapInArrow(_into_stars, "id bigint, other bigint")).rows
         stars = stars.withColumn("salt", bucket(n_salts, "id"))
         unsettled = store(_unsettled_nodes(stars))
         if not unsettled.n_rows:
@@ -47,7 +47,7 @@ def _unsettled_nodes(stars: DataFrame) -> DataFrame:
     return nodes.where("n_stars > 1 OR (n_stars = 1 AND size(salts) > 0)")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stars for a task's links, which come sorted by id.
 
     The last id of a block is carried into the next, where more of its links may follow.
