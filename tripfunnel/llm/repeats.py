@@ -105,7 +105,7 @@ def _repeated_stretches(passages: DataFrame, window: int) -> DataFrame:
         routed = apply_with_holders(
             passages, anchors, route, f"{_PASSAGE}, source bigint", n_bytes, n_keys
         )
-        routed = store(routed, indexed=F.when(is_indexed, size))
+        routed = store(routed, indexed=F.when(is_indexed, size), asked=F.when(~is_indexed, size))
         outcome = store(_match(routed, window), n_left=size.isNotNull().cast("int"), left=size)
         marks = marks.unionByName(outcome.rows.where(F.col("bytes").isNull()))
         passages = outcome.rows.where(F.col("bytes").isNotNull()).drop("end")
@@ -170,10 +170,12 @@ def _stretches(
 
 def _match(routed: Stored, window: int) -> DataFrame:
     """Bring queries and index together. A shard with many queries is indexed several times."""
-    n_shards = group_count(routed.rows.sparkSession, routed.sums["indexed"], INDEX_BYTES // 2)
+    spark, n_asked = routed.rows.sparkSession, routed.sums["asked"] + 1
+    n_shards = group_count(spark, routed.sums["indexed"], INDEX_BYTES // 2)
+    bytes_per_copy = n_asked / group_count(spark, n_asked, QUERY_BYTES // 2)
     rows = routed.rows.withColumn("shard", bucket(n_shards, "source"))
     is_indexed = F.col("id") == F.col("source")
-    n_copies = F.ceil(F.sum(F.length("bytes")) / (QUERY_BYTES // 2)).alias("n_copies")
+    n_copies = F.ceil(F.sum(F.length("bytes")) / bytes_per_copy).alias("n_copies")
     busy = rows.where(~is_indexed).groupBy("shard").agg(n_copies).where("n_copies > 1")
     rows = Lookup.of(busy, "shard").attach(rows, stored=True).fillna({"n_copies": 1})
     every, one = F.sequence(F.lit(0), F.col("n_copies") - 1), bucket(rows.n_copies, "id", "start")
