@@ -35,7 +35,7 @@ from tripfunnel.llm.texts import (
     text_function,
     with_fields,
 )
-from tripfunnel.llm.tiles import compare_in_tiles, crowded_members
+from tripfunnel.llm.tiles import compare_in_tiles, crowded_members, with_blocks_for_all
 
 BLOCK_BYTES = 1 << 21
 BLOCK_ROWS = 1024
@@ -230,14 +230,15 @@ def _confirmed_links(
 
     weight = F.least(F.octet_length("text") / BLOCK_BYTES, F.lit(0.25)) + 1 / BLOCK_ROWS
     members = store(members.withColumns({"text": F.col("text").cast("binary"), "weight": weight}))
-    crowded = crowded_members(members.rows, "text", F.col("n_keys"))
+    members = with_blocks_for_all(members.rows)
+    crowded = crowded_members(members, "text", F.col("n_keys"))
     crowded = crowded.withColumn(
         "near", text_function(matches_pivot, "boolean")("text", "pivot.text")
     )
     cliques = crowded.where("near").select("group", "id", F.col("pivot.id").alias("clique"))
     cliques = store(cliques.distinct()).rows
     compare = partial(_spanning_links, shingle_words, threshold, index.radius)
-    members = members.rows.join(cliques, ["group", "id"], "left")
+    members = members.join(cliques, ["group", "id"], "left")
     links = compare_in_tiles(members, compare, "id bigint, other bigint")
     return links.union(cliques.select("id", "clique"))
 

@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 from tripfunnel.llm.tables import bucket
 from tripfunnel.operators.lookups import Lookup
+from tripfunnel.session import shuffle_partitions
+
+_MOST_SHRINKING = 6
+
+
+def with_blocks_for_all(members: DataFrame) -> DataFrame:
+    """Make blocks smaller, within limits, if there would be fewer of them than partitions."""
+    n_blocks = members.agg(F.sum("weight")).first()[0] or 1
+    factor = min(max(shuffle_partitions(members.sparkSession) / n_blocks, 1), _MOST_SHRINKING)
+    return members.withColumn("weight", F.col("weight") * factor)
 
 
 def crowded_members(members: DataFrame, payload: str, rank: Column) -> DataFrame:
