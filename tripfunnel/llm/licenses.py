@@ -10,21 +10,22 @@ length rounded up to a power of two. Any passage as long as the template thus li
 wherever its lines break, and words scattered over a long paragraph do not add up to a match.
 """
 
+import json
 import math
 import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfunnel.llm.license_notices import PHRASES, TEMPLATES
 from tripfunnel.llm.tables import store
 from tripfunnel.llm.texts import ascii_lower
 from tripfunnel.operators.lookups import Lookup
-from tripfunnel.scratch import local_table
+from tripfunnel.schema import ddl
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]++"
 
 _PLACES = "array<struct<word:bigint,label:string>>"
 _MATCHES = "array<struct<word:bigint,n_words:int,label:string,containment:double>>"
@@ -156,18 +157,26 @@ def _candidate_blocks(templates: list[_Template], order: list[str]) -> Column:
     return F.concat(*map(blocks_of, sorted({template.stride for template in templates})))
 
 
-def _matches(scanned: DataFrame, templates: list[_Template]) -> DataFrame:
-    postings = (
+def _prefix_index(spark: SparkSession, templates: list[_Template]) -> Lookup:
+    """Every template under each word of its prefix."""
+    postings = [
         {
-            **template._asdict(),
+            "stride": template.stride,
             "token": token,
             "template_place": place,
             "template_tokens": template.tokens,
+            "needed": template.needed,
+            "label": template.label,
         }
         for template in templates
         for place, token in enumerate(template.prefix)
-    )
-    index = Lookup.of(local_table(scanned.sparkSession, postings, _POSTINGS), "stride", "token")
+    ]
+    listed = F.from_json(F.lit(json.dumps(postings)), f"array<struct<{ddl(_POSTINGS)}>>")
+    return Lookup.of(spark.range(0, 1, 1, 1).select(F.inline(listed)), "stride", "token")
+
+
+def _matches(scanned: DataFrame, templates: list[_Template]) -> DataFrame:
+    index = _prefix_index(scanned.sparkSession, templates)
     blocks = scanned.select("key", F.inline("blocks"))
     probes = blocks.select("*", F.posexplode("tokens").alias("place", "token"))
 
