@@ -52,9 +52,8 @@ class PieceIndex(NamedTuple):
     @classmethod
     def of(cls, items: pa.Table, max_error_rate: float, min_words: int) -> PieceIndex:
         words = _words(items["text"].combine_chunks())
-        offsets, budgets = offsets_of(words.counts), (
-            words.counts * max_error_rate + 1e-9
-        ).astype(int)
+        offsets = offsets_of(words.counts)
+        budgets = (words.counts * max_error_rate + 1e-9).astype(int)
         n_pieces = np.where(words.counts >= min_words, budgets + 1, 0)
         owners, numbers = owners_of(n_pieces), ranges(0, n_pieces)
         starts, ends = ((numbers + n) * words.counts[owners] // n_pieces[owners] for n in (0, 1))

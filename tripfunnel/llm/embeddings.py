@@ -127,9 +127,7 @@ def similar_vectors(
 
 
 def _by_leaf(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("group", F.explode("leaves")).withColumn(
-        "weight", F.lit(1 / BLOCK_ROWS)
-    )
+    return vectors.withColumns({"group": F.explode("leaves"), "weight": F.lit(1 / BLOCK_ROWS)})
 
 
 def _balls(members: DataFrame, threshold: float) -> DataFrame:

@@ -143,10 +143,8 @@ def fit_language_model(
     Without a labelled word the model knows no language. Over ``MAX_LANGUAGES`` are an error.
     """
     trie, cutter = PieceTrie.of(vocabulary), WordCutter.of(vocabulary)
-    label = F.col(label_column).cast("string")
-    labelled = documents.where(label.isNotNull()).select(
-        label, with_leading_space(F.col(text_column))
-    )
+    label, text = F.col(label_column).cast("string"), with_leading_space(F.col(text_column))
+    labelled = documents.where(label.isNotNull()).select(label, text)
     counts = labelled.mapInArrow(
         partial(_count_words, cutter), "lang string, word binary, n bigint"
     )

@@ -3,6 +3,9 @@
 A text is the set of its hashed n-grams, of tokens and of token shapes. Each indicator is scaled by
 the log ratio of its counts in good and in bad texts, and a linear model with hinge loss is fitted
 to these by dual coordinate descent (Hsieh et al., 2008).
+
+A token's shape is the class of its first and last byte, whether it is long, and whether one of the
+next two tokens repeats it. Shapes let the model know shouting or stuttering in words it never saw.
 """
 
 from __future__ import annotations
@@ -151,9 +154,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     shapes = shapes << 1 | (tokens.lengths >= _LONG_TOKEN)
     for skip in (1, 2):
         shapes <<= 1
-        shapes[:-skip] |= (tokens.hashes[skip:] == tokens.hashes[:-skip]) & (
-            remaining[:-skip] > skip
-        )
+        comes_again = tokens.hashes[skip:] == tokens.hashes[:-skip]
+        shapes[:-skip] |= comes_again & (remaining[:-skip] > skip)
     shape_grams = ngram_hashes(mix(shapes + 1), remaining, max(_SHAPE_LENGTHS))
     grams = ngram_hashes(tokens.hashes, remaining, 2) + [shape_grams[n - 1] for n in _SHAPE_LENGTHS]
     numbers = (np.array(grams) * GOLDEN_RATIO >> 64 - FEATURE_BITS).astype(np.uint32)
