@@ -35,11 +35,11 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, monkeypa
     lossless_only = ["\N{LOWER ONE EIGHTH BLOCK} x", "a" * 1000, "ста" * 300]
     rows = [*enumerate([*texts, *lossless_only]), (0, texts[0]), (None, texts[1])]
     documents = with_clashes(table(spark, rows), "token_ids", "word").selectExpr("*", "text AS was")
-    encoded = encode(documents, vocabulary)
+    encoded = encode(documents, vocabulary, verify=True)
     found = encoded.withColumn("text", decoded("token_ids", vocabulary)).collect()
     assert sorted(((row.doc_id, row.text) for row in found), key=repr) == sorted(rows, key=repr)
     for row in found:
-        assert (row.text, row.block) == (row.was, "other")
+        assert (row.text, row.round_trip, row.block) == (row.was, True, "other")
         if row.was not in (None, *lossless_only):
             assert row.token_ids == library.encode(row.was), row.was
 

@@ -150,8 +150,12 @@ def _viterbi(
         return plus(best[edge["start"]], edge["cost"])
 
     def relax(best: Column, edge: Column) -> Column:
-        cheapest = F.least(F.get(best, edge["end"]), through(best, edge))
-        return F.array_append(F.slice(best, 1, edge["end"]), cheapest)
+        cost, end = through(best, edge), edge["end"]
+        return (
+            F.when(F.size(best) == end, F.array_append(best, cost))
+            .when(cost < best[end], F.array_append(F.slice(best, 1, end), cost))
+            .otherwise(best)
+        )
 
     def cheapest_path(edges: Column) -> Column:
         def trace_back(best: Column) -> Column:

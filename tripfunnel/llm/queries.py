@@ -13,7 +13,7 @@ from tripfunnel.llm.pii import find_personal_data
 from tripfunnel.llm.quality import fit_quality_model, score_quality
 from tripfunnel.llm.repeats import remove_repeats
 from tripfunnel.llm.tables import store
-from tripfunnel.llm.tokenization import decoded, encode
+from tripfunnel.llm.tokenization import encode
 from tripfunnel.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 QUALITY_THRESHOLD = 0.3
@@ -152,10 +152,8 @@ def with_learned_languages(documents: DataFrame, vocabulary: Vocabulary) -> Data
 
 def with_checked_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the text by ``token_ids``, ``n_tokens`` and ``round_trip``: do the ids spell it."""
-    encoded = encode(documents.withColumn("round_trip", F.md5("text")), vocabulary)
-    is_same = F.md5(decoded("token_ids", vocabulary)).eqNullSafe(F.col("round_trip"))
     n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint")
-    return encoded.withColumns({"round_trip": is_same, "n_tokens": n_tokens})
+    return encode(documents, vocabulary, verify=True).withColumn("n_tokens", n_tokens)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ lexicon's shards for its own distinct words, and puts its documents together fro
 Texts, questions and answers all cross the network compressed.
 """
 
-import base64
-import json
+from __future__ import annotations
+
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tripfunnel.llm.arrays import list_array, offsets_of, ranges, runs
 from tripfunnel.llm.lattice import segment_words
@@ -33,9 +34,31 @@ ANSWERED_BYTES = 1 << 27
 _ROW_BYTES = 64
 
 
+class _Decoder(NamedTuple):
+    surfaces: pa.Array
+    unknown_id: int
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> _Decoder:
+        return cls(pa.array(vocabulary.surfaces, pa.large_binary()), vocabulary.unknown_id)
+
+    def spell(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes of each list's pieces, with the space that was put before the text."""
+        ids = token_ids.flatten().fill_null(self.unknown_id).to_numpy()
+        ids = np.where((ids < 0) | (ids >= len(self.surfaces)), self.unknown_id, ids)
+        pieces, counts = Texts.of(self.surfaces.take(ids)), token_ids.value_lengths().fill_null(0)
+        texts = Texts(pieces.data, pieces.offsets[offsets_of(counts.to_numpy())])
+        return pc.if_else(token_ids.is_valid(), texts.to_arrow(), None)
+
+    def agrees(self, token_ids: pa.ChunkedArray, texts: pa.Array) -> pa.ChunkedArray:
+        spelled = pa.chunked_array([self.spell(chunk) for chunk in token_ids.chunks])
+        return pc.equal(spelled, texts).fill_null(True)
+
+
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
+    verify: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -45,6 +68,7 @@ def encode(
     and the encoding lossless: a run of over 256 bytes that has no certain boundary is segmented in
     parts, and the library's own mark for a space, U+2581, is spelled in bytes when a text has it.
 
+    With ``verify``, the ids are decoded at once, and ``round_trip`` says if they spell the text.
     A null text gives null and an empty text no ids. The id only spreads the rows, so it may be
     null or repeated. Broken UTF-8 is read as U+FFFD.
     """
@@ -57,7 +81,8 @@ def encode(
     lexicon = _lexicon(documents.select(text), vocabulary, cutter, 2 * n_blocks)
     n_shards = math.ceil(max(1, lexicon.n_rows / SHARD_WORDS))
 
-    others = documents.drop(text_column, "token_ids").schema
+    added = StructType.fromDDL("token_ids array<int>" + ", round_trip boolean" * verify)
+    others, decoder = documents.drop(text_column, *added.names).schema, _Decoder.of(vocabulary)
     packed = text_function(_compress, "binary")(text).alias("text")
     carried = [F.col(f"`{name}`").alias(f"_{place}") for place, name in enumerate(others.names)]
     block = bucket(n_blocks, id_column, text_column).alias("block")
@@ -65,7 +90,7 @@ def encode(
 
     blobs = "lengths binary, items binary"
     questions = blocks.applyInArrow(
-        lambda rows: _ask(_bag_of(rows, cutter), rows["block"][0].as_py(), n_shards),
+        lambda rows: _ask(cutter.bag(_texts_of(rows)), rows["block"][0].as_py(), n_shards),
         f"asker bigint, shard bigint, {blobs}",
     )
     n_copies = math.ceil(max(1, n_bytes / n_shards / ANSWERED_BYTES))
@@ -83,11 +108,13 @@ def encode(
     )
 
     def assemble(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        ids = _assemble(_bag_of(rows, cutter), rows["text"].is_null(), answered, n_shards, id_type)
+        texts = _texts_of(rows)
+        ids = _assemble(cutter.bag(texts), texts.is_null(), answered, n_shards, id_type)
         columns = {name: rows[f"_{place}"] for place, name in enumerate(others.names)}
-        return pa.table({**columns, "token_ids": ids})
+        checks = {"round_trip": decoder.agrees(ids, texts)} if verify else {}
+        return pa.table({**columns, "token_ids": ids, **checks})
 
-    result_type = StructType([*others, StructField("token_ids", ArrayType(IntegerType()))])
+    result_type = StructType([*others, *added])
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(assemble, result_type)
 
 
@@ -97,13 +124,8 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     Control ids spell nothing, and a null or foreign id is the unknown piece. Bytes that form no
     character become U+FFFD.
     """
-    def piece(token_id: Column) -> Column:
-        return F.coalesce(F.get(surfaces, token_id), surfaces[vocabulary.unknown_id])
-
-    listed = json.dumps([base64.b64encode(surface).decode() for surface in vocabulary.surfaces])
-    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    text = F.make_valid_utf8(F.array_join(F.transform(token_ids, piece), ""))
-    return F.regexp_replace(text, r"\A ", "")
+    spelled = text_function(_Decoder.of(vocabulary).spell, "binary")(token_ids)
+    return F.regexp_replace(F.make_valid_utf8(spelled.cast("string")), r"\A ", "")
 
 
 def _lexicon(
@@ -125,10 +147,10 @@ def _compress(texts: pa.Array) -> pa.Array:
     return pa.array([text and compress(text) for text in texts.to_pylist()], pa.binary())
 
 
-def _bag_of(rows: pa.Table, cutter: WordCutter) -> WordBag:
+def _texts_of(rows: pa.Table) -> pa.Array:
     decompress = zstandard.ZstdDecompressor().decompress
     texts = (text and decompress(text) for text in rows["text"].to_pylist())
-    return cutter.bag(pa.array(texts, pa.large_binary()))
+    return pa.array(texts, pa.binary())
 
 
 def _pack(lengths: np.ndarray, items: np.ndarray) -> dict[str, bytes]:
@@ -186,7 +208,7 @@ def _answer(questions: pa.Table, entries: pa.Table, id_type: np.dtype) -> pa.Tab
 
 
 def _assemble(
-    bag: WordBag, is_null: pa.ChunkedArray, answers: pa.Table, n_shards: int, id_type: np.dtype
+    bag: WordBag, is_null: pa.Array, answers: pa.Table, n_shards: int, id_type: np.dtype
 ) -> pa.ChunkedArray:
     answers, (order, _) = answers.sort_by("shard"), _asking_order(bag.words, n_shards)
     ids, asked_lengths = _unpack(answers["items"], id_type), _unpack(answers["lengths"], np.uint16)
@@ -196,7 +218,7 @@ def _assemble(
     for numbers, offsets in zip(bag.numbers, bag.offsets, strict=True):
         n_ids = lengths.take(numbers)
         values = ids.take(ranges(starts.take(numbers), n_ids)).astype(np.int32)
-        mask = is_null[done : (done := done + len(offsets) - 1)].combine_chunks()
+        mask = is_null[done : (done := done + len(offsets) - 1)]
         bounds = offsets_of(n_ids)[offsets].astype(np.int32)
         chunks.append(pa.ListArray.from_arrays(bounds, values, mask=mask))
     return pa.chunked_array(chunks)
