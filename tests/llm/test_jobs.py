@@ -22,12 +22,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
     "job",
     [queries.near_duplicate_documents, queries.near_duplicate_embeddings, queries.repeated_text],
 )
-def test_job_matches_its_sql(spark, small_data, job):
+def test_job_matches_its_sql_without_any_broadcast(cramped, small_data, job):
     with duckdb.connect() as database:
         for name in ("documents", "embeddings"):
             database.read_parquet(f"{small_data}/{name}.parquet").to_view(name)
         expected = database.sql(statement(job.__name__)).to_arrow_table()
-    assert_same_rows(job(spark, small_data), expected)
+    assert_same_rows(job(cramped, small_data), expected)
 
 
 @pytest.mark.parametrize(
