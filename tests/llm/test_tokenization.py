@@ -14,11 +14,15 @@ from tripfunnel.llm.pieces import DEFAULT_MODEL, Vocabulary
 from tripfunnel.llm.tokenization import decoded, encode
 
 
-def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, monkeypatch):
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+
+
+def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, library, monkeypatch):
     monkeypatch.setattr(tokenization, "BLOCK_BYTES", 100_000)
     monkeypatch.setattr(tokenization, "SHARD_WORDS", 3000)
     monkeypatch.setattr(tokenization, "ANSWERED_BYTES", 50_000)
-    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     rng, pieces = random.Random(0), list(vocabulary.ids)
     texts = [
         *(prose(rng, 300, language) for language in SYLLABLES),
@@ -44,6 +48,15 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, monkeypa
             assert row.token_ids == library.encode(row.was), row.was
 
 
+def test_words_on_both_sides_of_what_a_64_bit_cost_holds(spark, vocabulary, library):
+    # From no merge at all to several per character, so the limit is met at many lengths.
+    units = ("7", "🛫", "7a7an", "qz", "ab", "=", "internationalisation", "становится")
+    runs = {(unit * 70)[:length] for unit in units for length in range(1, 70)}
+    words = table(spark, [(f" {run}",) for run in runs], "word string")
+    found = dict(segment_words(words, vocabulary).collect())
+    assert found == {f" {run}": library.encode(run) for run in runs}
+
+
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     rng = random.Random(1)
     pieces = sorted(

@@ -8,7 +8,8 @@ A byte-pair model has no such sum: it makes the best-ranked merge that it can, l
 again and again. But each piece stands for the merges that build it, and of two paths the merging
 takes the one that has the best merge which the other lacks. So a word's k-th best merge is given
 the cost -2^-k, which outweighs all later ones together, and the cheapest path is the merged one.
-Where a double has too few digits for that, sorted lists of the merges are compared instead.
+The lowest bits of that cost mark where the path is cut, which saves tracing it back. Where 64 bits
+are too few for both, sorted lists of the merges are compared instead.
 """
 
 from collections.abc import Callable
@@ -22,35 +23,43 @@ from tripfunnel.llm.pieces import MAX_WORD_BYTES, Vocabulary
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.scratch import local_table
 
-# Substrings of this length or more are made only where some piece begins as they do.
+# Substrings of this length or more are made only where some piece ends as they do.
 _STEM_LENGTH = 4
-_DOUBLE_DIGITS = 53
+_COST_BITS = 63
 # A merge is the number with the three digits rank, start and end in this base.
 _BASE = 2 * MAX_WORD_BYTES
 # Ends every list of merges, so that a path with one more merge is the cheaper one.
 _NO_MERGE = 1 << 62
 _PATH = "array<struct<start:int,id:int>>"
 
+# From the cost of a path and one more edge, the cost of the longer path.
+_Extension = Callable[[Column, Column], Column]
+
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(word, ids) for distinct, non-empty words. A character without a piece gives its bytes."""
     spark, start, end, word = words.sparkSession, F.col("start"), F.col("end"), F.col("word")
-    starts = (
+    stem = F.substring(word, end - (_STEM_LENGTH - 1), _STEM_LENGTH)
+    # Edges are made in the order of word, end and start, so the later sorts have nothing to move.
+    ends = (
         words.sortWithinPartitions("word")
-        .select("word", F.length(word).alias("length"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
-        .withColumn("stem", F.substring(word, start + 1, _STEM_LENGTH))
+        .select("word", F.explode(F.sequence(F.lit(1), F.length(word))).alias("end"))
+        .withColumn("stem", F.when(end >= _STEM_LENGTH, stem))
     )
-    last_end = F.least(start + F.coalesce("longest", F.lit(_STEM_LENGTH - 1)), "length")
+    first_start = F.greatest(end - F.coalesce("longest", F.lit(_STEM_LENGTH - 1)), F.lit(0))
     substrings = (
         _stem_table(spark, vocabulary)
-        .attach(starts)
-        .withColumn("end", F.explode(F.sequence(start + 1, last_end)))
+        .attach(ends)
+        .withColumn("start", F.explode(F.sequence(first_start, end - 1)))
         .withColumn("piece", F.substring(word, start + 1, end - start))
     )
     edges = _piece_table(spark, vocabulary).attach(substrings)
     edges = edges.where(F.col("id").isNotNull() | (end == start + 1))
-    edge = F.struct("end", "start", "id", "cost", _placed(F.col("merge"), start).alias("merge"))
+    merge = _placed(F.col("merge"), start).alias("merge")
+    # With a bit for each position in the word: an edge's first and last, and all that it touches.
+    tips = _shifted(1, start).bitwiseOR(_shifted(1, end)).alias("tips")
+    span = _shifted(-1, start).bitwiseXOR(_shifted(-2, end)).alias("span")
+    edge = F.struct("end", "start", "id", "cost", merge, tips, span)
     lattices = (
         edges.select("word", computed_once(edge).alias("edge"))
         .groupBy("word")
@@ -64,7 +73,7 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _stem_table(spark: SparkSession, vocabulary: Vocabulary) -> Lookup:
-    longest = {piece[:_STEM_LENGTH]: len(piece) for piece in sorted(vocabulary.ids, key=len)}
+    longest = {piece[-_STEM_LENGTH:]: len(piece) for piece in sorted(vocabulary.ids, key=len)}
     rows = ({"stem": stem, "longest": n} for stem, n in longest.items() if n >= _STEM_LENGTH)
     return Lookup.of(local_table(spark, rows, {"stem": "string", "longest": "int"}), "stem")
 
@@ -100,9 +109,8 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
     return merges
 
 
-def _likeliest_path(vocabulary: Vocabulary) -> Column:
-    unknown = F.lit(-min(vocabulary.scores.values()))
-    return _viterbi(lambda edge: F.coalesce(edge["cost"], unknown), F.lit(0.0), lambda a, b: a + b)
+def _shifted(bits: int, position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), position)
 
 
 def _placed(merge: Column, start: Column) -> Column:
@@ -110,67 +118,79 @@ def _placed(merge: Column, start: Column) -> Column:
     return merge + start * (_BASE + 1)
 
 
+def _likeliest_path(vocabulary: Vocabulary) -> Column:
+    unknown = F.lit(-min(vocabulary.scores.values()))
+    return _traced_path(lambda cost, edge: cost + F.coalesce(edge["cost"], unknown), F.lit(0.0))
+
+
 def _merged_path() -> Column:
-    def cost_of(merge: Column) -> Column:
-        return costs[F.array_position("merges", merge)]
+    def interleaved(merges: Column, edge: Column) -> Column:
+        earlier = F.transform(edge["cost"], lambda merge: _placed(merge, edge["start"]))
+        more = F.array_append(F.coalesce(earlier, F.array()), edge["merge"])
+        together = F.sort_array(F.concat(merges, more))
+        return F.when(edge["merge"].isNull(), merges).otherwise(together)
 
-    def halving(edge: Column) -> Column:
+    fits = F.size("merges") + F.length("word") < _COST_BITS
+    by_lists = _traced_path(interleaved, F.array(F.lit(_NO_MERGE)))
+    return F.when(fits, _marked_path()).otherwise(by_lists)
+
+
+def _marked_path() -> Column:
+    """The merged path, read off its cost: the edges that have a mark at both tips and no other."""
+    halving = F.lit([-1 << _COST_BITS - place for place in range(_COST_BITS)])
+
+    def extended(cost: Column, edge: Column) -> Column:
         def add(total: Column, merge: Column) -> Column:
-            return total + cost_of(_placed(merge, edge["start"]))
+            return total + halving[F.array_position("merges", merge)]
 
+        marked = cost.bitwiseOR(edge["tips"])
+        merged = add(marked, edge["merge"])
+        built = F.aggregate(edge["cost"], merged, lambda n, m: add(n, _placed(m, edge["start"])))
         return (
-            F.when(edge["merge"].isNull(), 0.0)
-            .when(edge["cost"].isNull(), cost_of(edge["merge"]))
-            .otherwise(F.aggregate(edge["cost"], cost_of(edge["merge"]), add))
+            F.when(edge["merge"].isNull(), marked)
+            .when(edge["cost"].isNull(), merged)
+            .otherwise(built)
         )
 
-    def listed(edge: Column) -> Column:
-        earlier = F.transform(edge["cost"], lambda merge: _placed(merge, edge["start"]))
-        return F.array_compact(F.array_append(F.coalesce(earlier, F.array()), edge["merge"]))
+    def marked_edges(best: Column) -> Column:
+        marks = F.element_at(best, -1)
+        path = F.filter("edges", lambda edge: marks.bitwiseAND(edge["span"]) == edge["tips"])
+        return F.transform(path, _piece)
 
-    def interleaved(earlier: Column, more: Column) -> Column:
-        return F.sort_array(F.concat(earlier, more))
+    return _viterbi(extended, F.lit(0).cast("bigint"), marked_edges)
 
-    costs = F.lit([-(0.5**place) for place in range(_DOUBLE_DIGITS + 1)])
-    by_numbers = _viterbi(halving, F.lit(0.0), lambda a, b: a + b)
-    by_lists = _viterbi(listed, F.array(F.lit(_NO_MERGE)), interleaved)
-    return F.when(F.size("merges") <= _DOUBLE_DIGITS, by_numbers).otherwise(by_lists)
 
+def _traced_path(extended: _Extension, nothing: Column) -> Column:
+    """The cheapest path, traced back from the word's end. Of equal last pieces the longer wins."""
 
-def _viterbi(
-    cost_of: Callable[[Column], Column], nothing: Column, plus: Callable[[Column, Column], Column]
-) -> Column:
-    """Start and id of the pieces on the cheapest path over ``edges``, which are sorted by end."""
+    def trace_back(best: Column) -> Column:
+        def step(path: Column, edge: Column) -> Column:
+            reached = F.coalesce(F.get(path, 0)["start"], F.size(best) - 1)
+            longer = F.array_prepend(path, _piece(edge))
+            return F.when(edge["end"] == reached, longer).otherwise(path)
 
-    def with_cost(edge: Column) -> Column:
-        kept = (edge[name].alias(name) for name in ("end", "start", "id"))
-        return F.struct(*kept, cost_of(edge).alias("cost"))
+        tight = F.filter("edges", lambda e: extended(best[e["start"]], e) == best[e["end"]])
+        return F.aggregate(F.reverse(tight), F.array().cast(_PATH), step)
 
-    def through(best: Column, edge: Column) -> Column:
-        return plus(best[edge["start"]], edge["cost"])
+    return _viterbi(extended, nothing, trace_back)
+
+
+def _viterbi(extended: _Extension, nothing: Column, finish: Callable[[Column], Column]) -> Column:
+    """Fold ``edges``, which are sorted by end, into the least cost of reaching each position."""
 
     def relax(best: Column, edge: Column) -> Column:
-        cost, end = through(best, edge), edge["end"]
+        cost, end = extended(best[edge["start"]], edge), edge["end"]
         return (
             F.when(F.size(best) == end, F.array_append(best, cost))
             .when(cost < best[end], F.array_append(F.slice(best, 1, end), cost))
             .otherwise(best)
         )
 
-    def cheapest_path(edges: Column) -> Column:
-        def trace_back(best: Column) -> Column:
-            def step(path: Column, edge: Column) -> Column:
-                reached = F.coalesce(F.get(path, 0)["start"], F.size(best) - 1)
-                piece = F.struct(edge["start"].alias("start"), edge["id"].alias("id"))
-                return F.when(edge["end"] == reached, F.array_prepend(path, piece)).otherwise(path)
-
-            tight = F.filter(edges, lambda edge: through(best, edge) == best[edge["end"]])
-            return F.aggregate(F.reverse(tight), F.array().cast(_PATH), step)
+    return F.aggregate("edges", F.array(nothing), relax, finish)
 
-        return F.aggregate(edges, F.array(nothing), relax, trace_back)
 
-    # Inside a function of a one-element list, the costs are worked out once for both passes.
-    return F.transform(F.array(F.transform("edges", with_cost)), cheapest_path)[0]
+def _piece(edge: Column) -> Column:
+    return F.struct(edge["start"].alias("start"), edge["id"].alias("id"))
 
 
 def _ids_along(path: Column, word: Column, vocabulary: Vocabulary) -> Column:
