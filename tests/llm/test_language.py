@@ -49,6 +49,13 @@ def test_the_forward_algorithm_sums_all_segmentations(spark, model, numbers):
     assert found.score == pytest.approx(odds.max() / odds.sum())
 
 
+def test_words_too_unlikely_for_a_double_keep_their_likelihood(model, numbers):
+    plane, repeats = "🛫".encode(), range(64, 0, -1)
+    expected = [n * likelihoods(model, numbers, plane) for n in repeats]
+    found = model.word_likelihoods(pa.array([plane * n for n in repeats]))
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
+
+
 def test_one_iteration_counts_pieces_by_the_share_of_their_paths(spark, vocabulary, numbers):
     rows = table(spark, [("then then hen", "en")], LABELLED)
     fitted = fit_language_model(rows, vocabulary, n_iterations=1, smoothing=1e-12)

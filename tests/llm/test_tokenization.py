@@ -57,6 +57,17 @@ def test_words_on_both_sides_of_what_a_64_bit_cost_holds(spark, vocabulary, libr
     assert found == {f" {run}": library.encode(run) for run in runs}
 
 
+def test_edges_are_folded_as_they_come_also_across_blocks(spark, vocabulary, library, capsys):
+    rng, syllables = random.Random(2), ("in", "ter", "na", "tion", "al", "é", "🛫", "qu", "s")
+    runs = {"".join(rng.choices(syllables, k=rng.randint(1, 30))) for _ in range(5000)}
+    words = table(spark, [(f" {run}",) for run in runs], "word string").coalesce(1)
+    segmented = segment_words(words, vocabulary)
+    segmented.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "Aggregate" not in plan
+    assert dict(segmented.collect()) == {f" {run}": library.encode(run) for run in runs}
+
+
 def test_a_unigram_model_gets_its_likeliest_segmentation(spark):
     rng = random.Random(1)
     pieces = sorted(

@@ -35,6 +35,8 @@ MAX_LANGUAGES = 256
 BAG_BYTES = 1 << 24
 
 _FEW_LANGUAGES = 4
+# Above this, paths that underflow are too unlikely to change a sum of probabilities.
+_LEAST_PROBABILITY = 1e-280
 
 
 class _Arcs(NamedTuple):
@@ -66,6 +68,19 @@ class _Lattice(NamedTuple):
             reached[arcs.targets] = np.logaddexp(reached.take(arcs.targets, axis=0), through)
         return reached
 
+    def probabilities(self, table: np.ndarray) -> np.ndarray:
+        """Per word and column of the pieces' probabilities, the sum over all paths."""
+        reached = np.zeros((self.lasts[-1] + 1, table.shape[1]))
+        reached[self.firsts] = 1.0
+        # Seen as single items, whole rows are written several times faster.
+        row = np.dtype((np.void, reached.strides[0]))
+        for arcs in self.arcs:
+            through = reached.take(arcs.sources, axis=0)
+            through *= table.take(arcs.pieces, axis=0)
+            through += reached.take(arcs.targets, axis=0)
+            reached.view(row).put(arcs.targets, through.view(row))
+        return reached.take(self.lasts, axis=0)
+
 
 class PieceTrie(NamedTuple):
     """The pieces and all single bytes, numbered in order of length and spelling."""
@@ -104,8 +119,10 @@ class PieceTrie(NamedTuple):
                     rows, nodes = rows.take(alive), nodes.take(alive)
                     walks.append((start, rows, nodes))
                     pieces = self.piece_at.take(nodes)
-                    rows, pieces = rows[pieces >= 0], pieces[pieces >= 0]
-                    arcs.append(_Arcs(rows, firsts[rows] + start, firsts[rows] + end, pieces))
+                    whole = np.flatnonzero(pieces >= 0)
+                    rows, pieces = rows.take(whole), pieces.take(whole)
+                    states = firsts.take(rows)
+                    arcs.append(_Arcs(rows, states + start, states + end, pieces))
         return _Lattice(firsts, firsts + lengths, arcs)
 
 
@@ -119,6 +136,19 @@ class LanguageModel(NamedTuple):
 
     def word_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log likelihood of every word in every language, over all its segmentations."""
+        table = np.exp(self.log_probabilities)
+        sums = np.empty((len(words), len(self.languages)))
+        # A slice takes as many steps as its longest word has bytes, so like lengths go together.
+        order = pc.binary_length(words).to_numpy().argsort()
+        ordered = words.take(order)
+        for rows in text_slices(ordered, _narrowed(2 * SLICE_BYTES, self.languages)):
+            sums[order[rows]] = self.trie.lattice(Texts.of(ordered[rows])).probabilities(table)
+        likelihoods = np.log(np.maximum(sums, _LEAST_PROBABILITY))
+        faint = np.flatnonzero((sums < _LEAST_PROBABILITY).any(axis=1))
+        likelihoods[faint] = self._summed_in_logarithms(words.take(faint))
+        return likelihoods
+
+    def _summed_in_logarithms(self, words: pa.Array) -> np.ndarray:
         table = self.log_probabilities
         likelihoods = np.empty((len(words), len(self.languages)))
         for rows in text_slices(words, _narrowed(SLICE_BYTES, self.languages)):

@@ -1,204 +1,208 @@
-"""The best segmentation of words into pieces, as joins and a fold in Spark SQL.
+"""The best segmentation of words into pieces: a lattice by joins, folded by Viterbi's algorithm.
 
 A word's substrings that are pieces are the edges of its lattice, and Viterbi's algorithm keeps
-the cost of the cheapest path to every position. For a unigram model a path costs the sum of its
-pieces' negative log probabilities.
+the gain of the best path to every position. For a unigram model a path gains the sum of its
+pieces' log probabilities.
 
 A byte-pair model has no such sum: it makes the best-ranked merge that it can, leftmost first,
 again and again. But each piece stands for the merges that build it, and of two paths the merging
-takes the one that has the best merge which the other lacks. So a word's k-th best merge is given
-the cost -2^-k, which outweighs all later ones together, and the cheapest path is the merged one.
-The lowest bits of that cost mark where the path is cut, which saves tracing it back. Where 64 bits
-are too few for both, sorted lists of the merges are compared instead.
+takes the one that has the best merge which the other lacks. So a merge that beats k others in its
+word gains 2^k, which outweighs them all together, and the best path is the merged one.
+
+The joins make the edges word by word, so they are folded as they come, a bounded block at a time,
+and are never sorted or grouped.
 """
 
-from collections.abc import Callable
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripfunnel.functions.numbers import computed_once
-from tripfunnel.llm.pieces import MAX_WORD_BYTES, Vocabulary
-from tripfunnel.operators.lookups import Lookup
+from tripfunnel.llm.arrays import list_array, offsets_of, owners_of, ranges
+from tripfunnel.llm.pieces import Vocabulary
+from tripfunnel.llm.texts import Texts
+from tripfunnel.operators.blocks import blocks_of
 from tripfunnel.scratch import local_table
 
+BLOCK_EDGES = 100_000
+
 # Substrings of this length or more are made only where some piece ends as they do.
 _STEM_LENGTH = 4
-_COST_BITS = 63
-# A merge is the number with the three digits rank, start and end in this base.
-_BASE = 2 * MAX_WORD_BYTES
-# Ends every list of merges, so that a path with one more merge is the cheaper one.
-_NO_MERGE = 1 << 62
-_PATH = "array<struct<start:int,id:int>>"
-
-# From the cost of a path and one more edge, the cost of the longer path.
-_Extension = Callable[[Column, Column], Column]
-
-
-def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, ids) for distinct, non-empty words. A character without a piece gives its bytes."""
-    spark, start, end, word = words.sparkSession, F.col("start"), F.col("end"), F.col("word")
-    stem = F.substring(word, end - (_STEM_LENGTH - 1), _STEM_LENGTH)
-    # Edges are made in the order of word, end and start, so the later sorts have nothing to move.
-    ends = (
-        words.sortWithinPartitions("word")
-        .select("word", F.explode(F.sequence(F.lit(1), F.length(word))).alias("end"))
-        .withColumn("stem", F.when(end >= _STEM_LENGTH, stem))
-    )
-    first_start = F.greatest(end - F.coalesce("longest", F.lit(_STEM_LENGTH - 1)), F.lit(0))
-    substrings = (
-        _stem_table(spark, vocabulary)
-        .attach(ends)
-        .withColumn("start", F.explode(F.sequence(first_start, end - 1)))
-        .withColumn("piece", F.substring(word, start + 1, end - start))
-    )
-    edges = _piece_table(spark, vocabulary).attach(substrings)
-    edges = edges.where(F.col("id").isNotNull() | (end == start + 1))
-    merge = _placed(F.col("merge"), start).alias("merge")
-    # With a bit for each position in the word: an edge's first and last, and all that it touches.
-    tips = _shifted(1, start).bitwiseOR(_shifted(1, end)).alias("tips")
-    span = _shifted(-1, start).bitwiseXOR(_shifted(-2, end)).alias("span")
-    edge = F.struct("end", "start", "id", "cost", merge, tips, span)
-    lattices = (
-        edges.select("word", computed_once(edge).alias("edge"))
-        .groupBy("word")
-        .agg(
-            F.sort_array(F.collect_list("edge")).alias("edges"),
-            F.sort_array(F.collect_list("edge.merge")).alias("merges"),
-        )
-    )
-    path = _merged_path() if vocabulary.is_merge_ranked else _likeliest_path(vocabulary)
-    return lattices.select("word", _ids_along(path, word, vocabulary).alias("ids"))
-
-
-def _stem_table(spark: SparkSession, vocabulary: Vocabulary) -> Lookup:
-    longest = {piece[-_STEM_LENGTH:]: len(piece) for piece in sorted(vocabulary.ids, key=len)}
-    rows = ({"stem": stem, "longest": n} for stem, n in longest.items() if n >= _STEM_LENGTH)
-    return Lookup.of(local_table(spark, rows, {"stem": "string", "longest": "int"}), "stem")
-
-
-def _piece_table(spark: SparkSession, vocabulary: Vocabulary) -> Lookup:
-    """Each piece's ``id`` and ``cost``; for byte pairs, the merges before its final ``merge``."""
-    rows = [{"piece": p, "id": n, "cost": -vocabulary.scores[p]} for p, n in vocabulary.ids.items()]
-    columns = {"piece": "string", "id": "int", "cost": "double", "merge": "bigint"}
-    if vocabulary.is_merge_ranked:
-        rank_of = {cost: rank for rank, cost in enumerate(sorted({row["cost"] for row in rows}))}
-        ranks = {row["piece"]: rank_of[row["cost"]] for row in rows}
-        built = ((row, _merges(row["piece"], ranks)) for row in rows)
-        rows = [
-            row | {"cost": merges[:-1] or None, "merge": merges[-1] if merges else None}
-            for row, merges in built
-            if len(merges) == len(row["piece"]) - 1
-        ]
-        columns["cost"] = "array<bigint>"
-    return Lookup.of(local_table(spark, rows, columns), "piece")
-
-
-def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
-    """The merges that are made, in turn, on a piece's own characters."""
-    cuts, merges = list(range(len(piece) + 1)), []
-    while options := [
-        ((ranks[piece[start:end]] * _BASE + start) * _BASE + end, cut)
-        for (start, cut), (_, end) in pairwise(pairwise(cuts))
-        if piece[start:end] in ranks
-    ]:
-        merge, cut = min(options)
-        merges.append(merge)
-        cuts.remove(cut)
-    return merges
-
-
-def _shifted(bits: int, position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), position)
-
+_GAIN_BITS = 63
+_NO_PIECE = -1
 
-def _placed(merge: Column, start: Column) -> Column:
-    """A merge within a piece as a merge within the word."""
-    return merge + start * (_BASE + 1)
 
+class _Pieces(NamedTuple):
+    """By id, and at ``_NO_PIECE`` for a character without one: score, rank and last merge's cut.
 
-def _likeliest_path(vocabulary: Vocabulary) -> Column:
-    unknown = F.lit(-min(vocabulary.scores.values()))
-    return _traced_path(lambda cost, edge: cost + F.coalesce(edge["cost"], unknown), F.lit(0.0))
+    A unigram model has no ``cuts``. They are negative for pieces that merging never builds.
+    """
 
+    scores: np.ndarray
+    ranks: np.ndarray
+    cuts: np.ndarray | None
+    byte_ids: np.ndarray
 
-def _merged_path() -> Column:
-    def interleaved(merges: Column, edge: Column) -> Column:
-        earlier = F.transform(edge["cost"], lambda merge: _placed(merge, edge["start"]))
-        more = F.array_append(F.coalesce(earlier, F.array()), edge["merge"])
-        together = F.sort_array(F.concat(merges, more))
-        return F.when(edge["merge"].isNull(), merges).otherwise(together)
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> _Pieces:
+        ids, cuts = list(vocabulary.ids.values()), None
+        scores = np.full(max(ids) + 2, min(vocabulary.scores.values()), float)
+        scores[ids] = [vocabulary.scores[piece] for piece in vocabulary.ids]
+        if vocabulary.is_merge_ranked:
+            cuts = np.zeros(len(scores), np.int32)
+            cuts[ids] = [_last_cut(piece, vocabulary.scores) for piece in vocabulary.ids]
+        ranks = np.unique(-scores, return_inverse=True)[1]
+        return cls(scores, ranks, cuts, np.array(vocabulary.byte_ids, np.int32))
 
-    fits = F.size("merges") + F.length("word") < _COST_BITS
-    by_lists = _traced_path(interleaved, F.array(F.lit(_NO_MERGE)))
-    return F.when(fits, _marked_path()).otherwise(by_lists)
 
+class _Edges(NamedTuple):
+    """Edges in the order of word, end and start. Positions are numbered through all the words."""
 
-def _marked_path() -> Column:
-    """The merged path, read off its cost: the edges that have a mark at both tips and no other."""
-    halving = F.lit([-1 << _COST_BITS - place for place in range(_COST_BITS)])
+    words: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    ids: np.ndarray
 
-    def extended(cost: Column, edge: Column) -> Column:
-        def add(total: Column, merge: Column) -> Column:
-            return total + halving[F.array_position("merges", merge)]
+    def take(self, places: np.ndarray) -> _Edges:
+        return _Edges(*(column.take(places) for column in self))
 
-        marked = cost.bitwiseOR(edge["tips"])
-        merged = add(marked, edge["merge"])
-        built = F.aggregate(edge["cost"], merged, lambda n, m: add(n, _placed(m, edge["start"])))
-        return (
-            F.when(edge["merge"].isNull(), marked)
-            .when(edge["cost"].isNull(), merged)
-            .otherwise(built)
-        )
-
-    def marked_edges(best: Column) -> Column:
-        marks = F.element_at(best, -1)
-        path = F.filter("edges", lambda edge: marks.bitwiseAND(edge["span"]) == edge["tips"])
-        return F.transform(path, _piece)
-
-    return _viterbi(extended, F.lit(0).cast("bigint"), marked_edges)
-
-
-def _traced_path(extended: _Extension, nothing: Column) -> Column:
-    """The cheapest path, traced back from the word's end. Of equal last pieces the longer wins."""
-
-    def trace_back(best: Column) -> Column:
-        def step(path: Column, edge: Column) -> Column:
-            reached = F.coalesce(F.get(path, 0)["start"], F.size(best) - 1)
-            longer = F.array_prepend(path, _piece(edge))
-            return F.when(edge["end"] == reached, longer).otherwise(path)
-
-        tight = F.filter("edges", lambda e: extended(best[e["start"]], e) == best[e["end"]])
-        return F.aggregate(F.reverse(tight), F.array().cast(_PATH), step)
-
-    return _viterbi(extended, nothing, trace_back)
-
-
-def _viterbi(extended: _Extension, nothing: Column, finish: Callable[[Column], Column]) -> Column:
-    """Fold ``edges``, which are sorted by end, into the least cost of reaching each position."""
-
-    def relax(best: Column, edge: Column) -> Column:
-        cost, end = extended(best[edge["start"]], edge), edge["end"]
-        return (
-            F.when(F.size(best) == end, F.array_append(best, cost))
-            .when(cost < best[end], F.array_append(F.slice(best, 1, end), cost))
-            .otherwise(best)
-        )
-
-    return F.aggregate("edges", F.array(nothing), relax, finish)
 
+def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """(word, ids) for distinct, non-empty words. A character without a piece gives its bytes."""
+    pieces = _Pieces.of(vocabulary)
+    ids = {p: n for p, n in vocabulary.ids.items() if pieces.cuts is None or pieces.cuts[n] >= 0}
+    return _lattices(words, ids).mapInArrow(partial(_fold, pieces), "word string, ids array<int>")
 
-def _piece(edge: Column) -> Column:
-    return F.struct(edge["start"].alias("start"), edge["id"].alias("id"))
 
+def _lattices(words: DataFrame, ids: dict[str, int]) -> DataFrame:
+    """One row per edge, by word, end and start. Only a word's first edge has the ``word``."""
+    spark, start, end, word = words.sparkSession, F.col("start"), F.col("end"), F.col("word")
+    longest = {piece[-_STEM_LENGTH:]: len(piece) for piece in sorted(ids, key=len)}
+    stems = ({"stem": stem, "longest": n} for stem, n in longest.items() if n >= _STEM_LENGTH)
+    pieces = ({"piece": piece, "id": number} for piece, number in ids.items())
+    # Both tables are as small as the model. Being broadcast, they leave the edges in their order.
+    stems = F.broadcast(local_table(spark, stems, {"stem": "string", "longest": "int"}))
+    pieces = F.broadcast(local_table(spark, pieces, {"piece": "string", "id": "int"}))
+    stem = F.substring(word, end - (_STEM_LENGTH - 1), _STEM_LENGTH)
+    first_start = F.greatest(end - F.coalesce("longest", F.lit(_STEM_LENGTH - 1)), F.lit(0))
+    return (
+        words.select("word", F.explode(F.sequence(F.lit(1), F.length(word))).alias("end"))
+        .withColumn("stem", F.when(end >= _STEM_LENGTH, stem))
+        .join(stems, "stem", "left")
+        .withColumn("start", F.explode(F.sequence(first_start, end - 1)))
+        .withColumn("piece", F.substring(word, start + 1, end - start))
+        .join(pieces, "piece", "left")
+        .where(F.col("id").isNotNull() | (end == start + 1))
+        .select(F.when(end == 1, word).alias("word"), "start", "end", "id")
+    )
 
-def _ids_along(path: Column, word: Column, vocabulary: Vocabulary) -> Column:
-    def ids_of(piece: Column) -> Column:
-        character = F.substring(word, piece["start"] + 1, 1)
-        digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
-        spelled = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id)
-        return F.when(piece["id"].isNull(), spelled).otherwise(F.array(piece["id"]))
 
-    first_byte_id = vocabulary.byte_ids[0]
-    return F.flatten(F.transform(path, ids_of))
+def _last_cut(piece: str, scores: dict[str, float]) -> int:
+    """Where the last merge joins a piece's own characters; -1 if merging stops before that."""
+    cuts, cut = list(range(len(piece) + 1)), 0
+    while options := [
+        (-scores[piece[start:end]], cut)
+        for (start, cut), (_, end) in pairwise(pairwise(cuts))
+        if piece[start:end] in scores
+    ]:
+        _, cut = min(options)
+        cuts.remove(cut)
+    return cut if len(cuts) == 2 else -1
+
+
+def _fold(pieces: _Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segment block after block. A block's last word may be unfinished, and waits for the next."""
+    waiting = []
+    for block in blocks_of(batches, BLOCK_EDGES):
+        rows = pa.concat_tables([*waiting, block])
+        last = np.flatnonzero(rows["end"].to_numpy() == 1)[-1]
+        waiting = [rows[last:]]
+        if last:
+            yield _segment(rows[:last], pieces)
+    yield from (_segment(rows, pieces) for rows in waiting)
+
+
+def _segment(rows: pa.Table, pieces: _Pieces) -> pa.RecordBatch:
+    words = rows["word"].drop_null().combine_chunks()
+    starts, ends = rows["start"].to_numpy(), rows["end"].to_numpy()
+    bounds = np.append(np.flatnonzero(ends == 1), len(ends))
+    owners, firsts = owners_of(np.diff(bounds)), offsets_of(ends[bounds[1:] - 1] + 1)
+    ids = rows["id"].fill_null(_NO_PIECE).to_numpy()
+    edges = _Edges(owners, firsts[owners] + starts, firsts[owners] + ends, ids)
+    last_edges = np.full(firsts[-1], -1)
+    for places, gains in _gains(edges, pieces):
+        # Of equally good last pieces, the shorter one wins.
+        tight = places[_viterbi(edges.take(places), gains, firsts)]
+        np.maximum.at(last_edges, edges.targets[tight], tight)
+    is_taken, positions = np.zeros(len(ends), bool), firsts[1:] - 1
+    while len(positions):
+        taken = last_edges[positions]
+        taken = taken[taken >= 0]
+        is_taken[taken], positions = True, edges.sources[taken]
+    path = edges.take(np.flatnonzero(is_taken))
+    return pa.record_batch({"word": words, "ids": _ids_along(path, Texts.of(words), pieces)})
+
+
+def _gains(edges: _Edges, pieces: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and gains of the edges. Where 64 bits are too few, a word's gains are Python ints."""
+    if pieces.cuts is None:
+        yield np.arange(len(edges.ids)), pieces.scores[edges.ids]
+        return
+    n_merges = np.bincount(edges.words, edges.targets - edges.sources > 1)
+    fits = (n_merges <= _GAIN_BITS)[edges.words]
+    for places, kind in ((np.flatnonzero(fits), np.int64), (np.flatnonzero(~fits), object)):
+        if len(places):
+            yield places, _merge_gains(edges.take(places), pieces, kind)
+
+
+def _merge_gains(edges: _Edges, pieces: _Pieces, kind: type) -> np.ndarray:
+    """An edge gains what its last merge does, and what the two edges gain that this joins."""
+    lengths, n_positions = edges.targets - edges.sources, edges.targets[-1] + 1
+    places = np.flatnonzero(lengths > 1)
+    merges = edges.take(places)
+    keys = merges.words * len(pieces.ranks) + pieces.ranks[merges.ids]
+    keys = (keys * n_positions + merges.sources) * (lengths.max() + 1) + lengths[places]
+    n_beaten = np.cumsum(np.bincount(merges.words))[merges.words] - 1 - np.arange(len(places))
+    gains = np.zeros(len(lengths), kind)
+    gains[places[keys.argsort()]] = 1 << n_beaten.astype(kind)
+    spans = edges.targets * n_positions + edges.sources
+    for group in _places_by_value(lengths[places]):
+        _, sources, targets, ids = merges.take(group)
+        cuts = sources + pieces.cuts[ids]
+        left = spans.searchsorted(cuts * n_positions + sources)
+        right = spans.searchsorted(targets * n_positions + cuts)
+        gains[places[group]] += gains[left] + gains[right]
+    return gains
+
+
+def _viterbi(edges: _Edges, gains: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Whether each edge ends a best path from its word's first position."""
+    best = np.zeros(firsts[-1], gains.dtype)
+    for group in _places_by_value(edges.targets - firsts[edges.words]):
+        targets, through = edges.targets[group], best[edges.sources[group]] + gains[group]
+        best[targets] = through
+        np.maximum.at(best, targets, through)
+    return best[edges.sources] + gains == best[edges.targets]
+
+
+def _places_by_value(values: np.ndarray) -> list[np.ndarray]:
+    """The places of each of some small numbers, the smallest first."""
+    order = values.astype(np.min_scalar_type(values.max(initial=0))).argsort(kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(values[order])) + 1)
+
+
+def _ids_along(path: _Edges, words: Texts, pieces: _Pieces) -> pa.ListArray:
+    characters = np.append(np.flatnonzero(words.data >> 6 != 0b10), len(words.data))
+    character, is_spelled = path.sources - path.words, path.ids == _NO_PIECE
+    counts = np.where(is_spelled, characters[character + 1] - characters[character], 1)
+    ids = np.repeat(path.ids, counts)
+    spelled = words.data[ranges(characters[character[is_spelled]], counts[is_spelled])]
+    ids[ids == _NO_PIECE] = pieces.byte_ids[spelled]
+    return list_array(np.bincount(np.repeat(path.words, counts)), ids)

@@ -139,7 +139,7 @@ def _lexicon(
                 yield pa.record_batch({"word": cutter.bag(batch[0][rows]).words.cast(pa.string())})
 
     # A lattice is a hundred times the size of its word, so the partitions are set here and not
-    # by the size of the shuffle. Grouping the edges by word then needs no shuffle of its own.
+    # by the size of the shuffle.
     words = texts.mapInArrow(distinct_words, "word string").repartition(n_partitions, "word")
     return store(segment_words(words.distinct(), vocabulary))
 
