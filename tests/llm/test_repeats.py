@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, with_clashes
-from tripfunnel.llm import repeats
+from tripfunnel.llm import holders, repeats
 from tripfunnel.llm.repeats import remove_repeats
 from tripfunnel.llm.run_length_index import RunLengthIndex, suffix_array
 from tripfunnel.llm.texts import Texts
@@ -64,6 +64,29 @@ def test_copies_add_no_runs():
     assert len(often.heads) == len(once.heads)
 
 
+def test_copies_of_a_passage_are_streamed_once(monkeypatch):
+    streamed, statistics = [], RunLengthIndex.matching_statistics
+
+    def watched(index, queries, limit):
+        streamed.append(len(queries.data))
+        return statistics(index, queries, limit)
+
+    monkeypatch.setattr(RunLengthIndex, "matching_statistics", watched)
+    passage, ids = prose(random.Random(0), 40).encode(), list(range(100))
+    queries = pa.table({"id": ids, "text_hash": ids, "start": ids, "bytes": [passage] * len(ids)})
+    found = repeats._match_shard(Texts.of(pa.array([passage])), queries, 50)
+    assert found["end"].to_pylist() == [start + len(passage) for start in ids]
+    assert found["bytes"].null_count == len(ids) and streamed == [len(passage)]
+
+
+def test_anchors_that_are_taken_for_each_other_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(holders, "_shortened", lambda keys, n_shards: keys % 64)
+    rng = random.Random(3)
+    bases = [prose(rng, 60) for _ in range(4)]
+    rows = [(n, edited(rng, rng.choice(bases), n % 3)) for n in range(20)]
+    assert_cut_like_windows(table(spark, rows), rows, 50)
+
+
 def test_copies_passages_and_odd_rows(spark, small_blocks, monkeypatch):
     monkeypatch.setattr(repeats, "INDEX_BYTES", 20_000)
     monkeypatch.setattr(repeats, "QUERY_BYTES", 20_000)

@@ -13,13 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tripfunnel.llm.arrays import list_array, owners_of, runs
+from tripfunnel.llm.arrays import list_array, mix, owners_of, runs
 from tripfunnel.llm.tables import bucket, group_count
 
 BLOCK_BYTES = 1 << 23
 BLOCK_KEYS = 1 << 19
 SHARD_KEYS = 1 << 20
 
+_SHORT_BITS = 32
+
 
 class HeldKeys(Protocol):
     """Unsigned 64-bit ``keys``, and for each the place in its table of the row that holds it."""
@@ -45,42 +47,59 @@ def apply_with_holders(
     result_type: str,
     n_bytes: int,
     n_keys: float,
+    short_keys: bool = False,
 ) -> DataFrame:
     """Call ``use`` on every block of ``rows`` with its keys and their holders in the whole table.
 
     ``rows`` has a bigint column ``id``. ``n_bytes`` and ``n_keys`` estimate its totals.
+
+    With ``short_keys``, a shard tells its keys apart by 32 bits, which halves what they take in the
+    shuffle. About one key in 4,000 is then taken for another, so ``use`` must allow for that.
     """
     spark = rows.sparkSession
     n_blocks = max(group_count(spark, n_bytes, BLOCK_BYTES), group_count(spark, n_keys, BLOCK_KEYS))
     n_shards = group_count(spark, n_keys, SHARD_KEYS)
 
+    def local_holders(block: pa.Table, held: Keys) -> tuple[np.ndarray, Holders, np.ndarray]:
+        keys = _shortened(held.keys, n_shards) if short_keys else held.keys
+        return _local_holders(keys.view(np.int64), block["id"].to_numpy()[held.rows])
+
     def report(block: pa.Table) -> pa.Table:
-        keys, local, _ = _local_holders(block, keys_of(block))
-        shards = (keys.view(np.uint64) % n_shards).view(np.int64)
+        keys, local, _ = local_holders(block, keys_of(block))
+        if short_keys:
+            shards, keys = keys >> _SHORT_BITS, keys.astype(np.int32)
+        else:
+            shards = (keys.view(np.uint64) % n_shards).view(np.int64)
         letters = _letters("shard", shards, keys, local.first)
         return letters.append_column("sender", pa.repeat(block["block"][0], len(letters)))
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         held = keys_of(block)
-        keys, local, places = _local_holders(block, held)
+        keys, local, places = local_holders(block, held)
         answered = keys.searchsorted(pc.list_flatten(answers["keys"]).to_numpy())
         local.first[answered] = pc.list_flatten(answers["firsts"]).to_numpy()
         local.shared[answered] = True
         return use(block, held, Holders(local.first[places], local.shared[places]))
 
     lists = "keys array<bigint>, firsts array<bigint>"
+    sent = "keys array<int>, firsts array<bigint>" if short_keys else lists
     blocks = rows.withColumn("block", bucket(n_blocks, *rows.columns)).groupBy("block")
-    reports = blocks.applyInArrow(report, f"shard bigint, {lists}, sender bigint")
+    reports = blocks.applyInArrow(report, f"shard bigint, {sent}, sender bigint")
     answers = reports.groupBy("shard").applyInArrow(_answer, f"receiver bigint, {lists}")
     return blocks.cogroup(answers.groupBy("receiver")).applyInArrow(apply, result_type)
 
 
-def _local_holders(block: pa.Table, held: HeldKeys) -> tuple[np.ndarray, Holders, np.ndarray]:
+def _shortened(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """Each key's shard, followed by the bits that stand for the key there."""
+    mixed = mix(keys)
+    return (mixed >> _SHORT_BITS) % n_shards << _SHORT_BITS | mixed.astype(np.uint32)
+
+
+def _local_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, Holders, np.ndarray]:
     """A block's distinct keys in order, their holders in it, and each held key's place there."""
-    keys = held.keys.view(np.int64)
     order = keys.argsort()
     starts, lengths = runs(keys[order])
-    ids = block["id"].to_numpy()[held.rows[order]]
+    ids = ids[order]
     first, last = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
     places = np.empty_like(order)
     places[order] = owners_of(lengths)
@@ -89,6 +108,8 @@ def _local_holders(block: pa.Table, held: HeldKeys) -> tuple[np.ndarray, Holders
 
 def _answer(reports: pa.Table) -> pa.Table:
     keys = pc.list_flatten(reports["keys"]).to_numpy()
+    if keys.dtype == np.int32:
+        keys = keys.view(np.uint32).astype(np.int64) | reports["shard"][0].as_py() << _SHORT_BITS
     order = keys.argsort()
     _, lengths = runs(keys[order])
     order = order[np.repeat(lengths > 1, lengths)]

@@ -38,6 +38,7 @@ QUERY_BYTES = 1 << 22
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _PASSAGE = "id bigint, text_hash bigint, start bigint, bytes binary"
+_ROUTED = f"{_PASSAGE}, source bigint"
 
 
 class _Anchors(NamedTuple):
@@ -102,8 +103,9 @@ def _repeated_stretches(passages: DataFrame, window: int) -> DataFrame:
         width = window if attempt else (window + 1) // 2
         n_keys = (n_bytes - n_passages * (window - 1)) * 2 / (window - width + 2)
         anchors, route = partial(_anchors, window, width, attempt), partial(_route, window)
+        # Anchors that are taken for each other only add windows to the next attempt.
         routed = apply_with_holders(
-            passages, anchors, route, f"{_PASSAGE}, source bigint", n_bytes, n_keys
+            passages, anchors, route, _ROUTED, n_bytes, n_keys, short_keys=not attempt
         )
         routed = store(routed, indexed=F.when(is_indexed, size), asked=F.when(~is_indexed, size))
         outcome = store(_match(routed, window), n_left=size.isNotNull().cast("int"), left=size)
@@ -193,14 +195,11 @@ def _match(routed: Stored, window: int) -> DataFrame:
 def _match_shard(indexed: Texts, queries: pa.Table, window: int) -> pa.Table:
     """Runs of matched windows, which have no ``bytes``, and runs of unmatched ones."""
     texts = Texts.of(queries["bytes"])
-    matched = np.zeros(len(texts.data), bool)
-    for part in budget_slices(indexed.lengths + 1, INDEX_BYTES):
-        index = RunLengthIndex.of(indexed.part(part))
-        for rows in budget_slices(texts.lengths, QUERY_BYTES):
-            lengths = index.matching_statistics(texts.part(rows), window)
-            matched[texts.offsets[rows.start] : texts.offsets[rows.stop]] |= lengths == window
+    matched = _indexed_windows(indexed, texts, window)
     window_ends = texts.offsets[1:] - window + 1
-    edges = np.unique(np.concatenate([runs(matched)[0], texts.offsets, window_ends]))
+    is_edge = np.diff(matched, prepend=False, append=False)
+    is_edge[texts.offsets] = is_edge[window_ends] = True
+    edges = np.flatnonzero(is_edge)
     rows = texts.offsets.searchsorted(edges[:-1], "right") - 1
     inside = edges[:-1] < window_ends[rows]
     starts, rows, lengths = edges[:-1][inside], rows[inside], np.diff(edges)[inside] + window - 1
@@ -210,6 +209,20 @@ def _match_shard(indexed: Texts, queries: pa.Table, window: int) -> pa.Table:
     return found.drop_columns("bytes").append_column("bytes", data).append_column("end", ends)
 
 
+def _indexed_windows(indexed: Texts, queries: Texts, window: int) -> np.ndarray:
+    """Per byte of ``queries``, whether an indexed window starts there. Copies are streamed once."""
+    encoded = queries.to_arrow().dictionary_encode()
+    distinct = Texts.of(encoded.dictionary)
+    matched = np.zeros(len(distinct.data), np.uint8)
+    for part in budget_slices(indexed.lengths + 1, INDEX_BYTES):
+        index = RunLengthIndex.of(indexed.part(part))
+        for rows in budget_slices(distinct.lengths, QUERY_BYTES):
+            lengths = index.matching_statistics(distinct.part(rows), window)
+            matched[distinct.offsets[rows.start] : distinct.offsets[rows.stop]] |= lengths == window
+    by_query = Texts(matched, distinct.offsets).to_arrow().take(encoded.indices)
+    return Texts.of(by_query).data.view(bool)
+
+
 def _cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
     """Merge each text's sorted marks into maximal spans, and join what lies between them."""
     all_spans, all_kept = [], []
