@@ -14,6 +14,7 @@ from tripfunnel.operators import airports, cleaning, features
 from tripfunnel.operators.timelines import Timelines
 from tripfunnel.operators.vocabulary import Codebook
 from tripfunnel.schema import CHANGE_FLAGS
+from tripfunnel.session import TASK_ROWS
 
 FIELDS = "event_type origin destination date_from date_to num_adults num_children".split()
 TIMELINE = [
@@ -120,6 +121,18 @@ def test_ordinary_users_take_one_shuffle_and_stay_in_the_jvm(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("source", ["log", "usable_rows", "events"])
+def test_more_events_give_more_tasks_and_not_larger_ones(spark, source):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "100")
+    for n_events in (200, 2000):
+        log = frame(session, "travel_log", [event(n, user_id=n) for n in range(n_events)])
+        rows = log if source == "log" else cleaning.usable_rows(log)
+        events = features.with_context(getattr(Timelines, f"from_{source}")(rows))
+        sizes = dict(events.groupBy(F.spark_partition_id()).count().collect()).values()
+        assert sum(sizes) == n_events and max(sizes) < 150
+
+
 def test_rejected_rows_keep_their_text_and_name_the_first_fault(spark):
     rows = [
         event(1),

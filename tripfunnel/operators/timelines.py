@@ -31,6 +31,7 @@ from tripfunnel.operators.ordering import (
     scan_slices,
 )
 from tripfunnel.scratch import checkpoint, materialize
+from tripfunnel.session import window_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -64,14 +65,16 @@ class Timelines:
         positions = log.where(F.isnotnull("user_id")).select(
             "user_id", F.col("ts").try_cast("timestamp_ntz").alias("ts"), "seq"
         )
-        cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, log.count())
-        return cls._lay_out(log, cuts, usable_rows, distinct_events)
+        n_rows = log.count()
+        cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, n_rows)
+        return cls._lay_out(log, n_rows, cuts, usable_rows, distinct_events)
 
     @classmethod
     def from_usable_rows(cls, rows: DataFrame) -> Timelines:
         """The timelines of a stored table of typed rows, whose copies are removed on the way."""
-        cuts = Cuts.find(rows, _USER, EVENT_TIME_ORDER, rows.count())
-        return cls._lay_out(rows, cuts, _unchanged, distinct_events)
+        n_rows = rows.count()
+        cuts = Cuts.find(rows, _USER, EVENT_TIME_ORDER, n_rows)
+        return cls._lay_out(rows, n_rows, cuts, _unchanged, distinct_events)
 
     @classmethod
     def from_events(
@@ -79,16 +82,19 @@ class Timelines:
     ) -> Timelines:
         """The timelines of typed events, which are distinct or become so through ``dedupe``."""
         events, n_rows, _ = materialize(events)
-        return cls._lay_out(events, Cuts.find(events, _USER, order, n_rows), _unchanged, dedupe)
+        cuts = Cuts.find(events, _USER, order, n_rows)
+        return cls._lay_out(events, n_rows, cuts, _unchanged, dedupe)
 
     @classmethod
-    def _lay_out(cls, rows: DataFrame, cuts: Cuts, parse: Step, dedupe: Step) -> Timelines:
-        heavy = None
+    def _lay_out(
+        cls, rows: DataFrame, n_rows: int, cuts: Cuts, parse: Step, dedupe: Step
+    ) -> Timelines:
+        heavy, n_partitions = None, window_partitions(rows.sparkSession, n_rows)
         if cuts.points:
             is_heavy = cuts.divide("user_id")
             # Here copies are removed first, because they may be what makes the user heavy.
             rows, heavy = rows.where(~is_heavy), cuts.assign(dedupe(parse(rows.where(is_heavy))))
-        return cls(dedupe(parse(rows).repartition("user_id")), heavy, cuts)
+        return cls(dedupe(parse(rows).repartition(n_partitions, "user_id")), heavy, cuts)
 
     @property
     def order(self) -> tuple[str, ...]:

@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 MIN_SLICE_ROWS = "spark.tripfunnel.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.tripfunnel.maxBroadcastBytes"
+TASK_ROWS = "spark.tripfunnel.taskRows"
 
-_DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024}
+_DEFAULTS = {MIN_SLICE_ROWS: 50_000, MAX_BROADCAST_BYTES: 32 * 1024 * 1024, TASK_ROWS: 250_000}
+_FEWEST_TASK_ROWS = 25_000
 _SLICES_PER_PARTITION = 4
 _FEWEST_SLICES = 256
 _MAX_CONCURRENT_ACTIONS = 6
@@ -37,6 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def window_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Into how many partitions to shuffle ``n_rows`` rows that will be sorted for windows.
+
+    Spark would go by their compressed size, but each sort holds them uncompressed. So more rows
+    get more tasks, not larger ones. A small table is still spread over the cores.
+    """
+    useful = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_TASK_ROWS)
+    return max(1, useful, math.ceil(n_rows / setting(spark, TASK_ROWS)))
+
+
 def slice_rows(spark: SparkSession, n_rows: int) -> int:
     """How many rows of one key a single task should get, in a table of ``n_rows`` rows.
 
