@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -69,6 +70,26 @@ def test_a_learning_curve_in_several_passes_applies_each_tree_in_one(spark, odd_
     assert sum(applied, []) == sorted({row["round_no"] for row in expected})
 
 
+def test_passes_of_a_learning_curve_make_no_copies_of_the_inputs(spark, monkeypatch):
+    def stored_bytes():
+        files = Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")
+        return {file: file.stat().st_size for file in files if file.exists()}
+
+    inputs = {f"x{n}": f"double(pmod(hash(id, {n}), 100))" for n in range(24)}
+    examples = made_up_examples(spark, 20_000).selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in inputs.items()), "int(x0 < 9) AS event_type"
+    )
+    leaves = Node(leaf_value=1.0), Node(leaf_value=-1.0)
+    splits = (Node(name, 50.0, left_child=1, right_child=2) for name in inputs)
+    forest = Forest(tuple(Tree(n, (split, *leaves)) for n, split in enumerate(splits, start=1)))
+    monkeypatch.setattr(curves, "_SLICES_PER_SMALL_PASS", 0)
+    before = stored_bytes()
+    aucs = curves.auc_by_round(examples, forest, forest.rounds)
+    assert sum(n for file, n in stored_bytes().items() if file not in before) < 40 * 20_000
+    rows = rows_of(examples.select("event_type", forest.margin().alias("score")))
+    assert aucs.where("round_no = 24").first().auc == pytest.approx(auc_of(rows), rel=1e-12)
+
+
 def test_more_rows_give_more_ranges_of_margins_and_not_larger_ones(spark):
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS, "2")
