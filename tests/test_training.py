@@ -1,6 +1,7 @@
 """Training, checked on held-out rows and by recomputing what its summary claims."""
 
 import json
+import threading
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
@@ -13,13 +14,13 @@ import pytest
 from tests import brute_force
 from tests.brute_force import column, grouped
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tripfunnel.models import curves
+from tripfunnel.models import boosting, curves, experiments
 from tripfunnel.models.boosting import BoostingSettings, fit_boosted_trees
 from tripfunnel.models.curves import early_stop
 from tripfunnel.models.forest import Forest, Node, Tree, outcomes
 from tripfunnel.plans.scoring.jobs import feature_importance, learning_curve, score_events
 from tripfunnel.plans.training import jobs
-from tripfunnel.schema import MODEL_INPUTS
+from tripfunnel.schema import CODED_INPUTS, MODEL_INPUTS
 from tripfunnel.session import MIN_SLICE_ROWS
 
 FEW_TREES = BoostingSettings(max_rounds=4, learning_rate=0.3)
@@ -233,6 +234,45 @@ def test_calibrated_probabilities_match_the_booking_rate(folders, scores, monkey
     assert_same_rows(run(), table)
 
 
+@pytest.mark.parametrize(
+    ("experiment", "arguments", "n_copies"),
+    [
+        (experiments.search_tree_shapes, ([1, 2], [30]), 1),
+        (experiments.sweep_positive_weight, ([100, 0],), 1),
+        (experiments.eliminate_features, (20,), 1),
+        (experiments.backtest, (date(2017, 5, 2),), 2),
+    ],
+)
+def test_large_fits_share_their_rows_and_take_turns(
+    spark, monkeypatch, experiment, arguments, n_copies
+):
+    copies, threads, fit_rates, grow = [], [], boosting.fit_category_rates, boosting._grow
+
+    def watched_rates(train, features):
+        copies.append(train)
+        return fit_rates(train, features)
+
+    def watched_growth(*arguments):
+        threads.append(threading.get_ident())
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosting, "fit_category_rates", watched_rates)
+    monkeypatch.setattr(boosting, "_grow", watched_growth)
+    rows_per_core = max(1, 300 // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(boosting, "_MOST_PARTITION_ROWS", rows_per_core)
+    kinds = dict.fromkeys(MODEL_INPUTS, "int") | dict.fromkeys(CODED_INPUTS, "string")
+    examples = made_up_examples(spark, 600).drop("split").selectExpr(
+        "*",
+        *(f"{kind}(pmod(hash(id, '{name}'), 2)) AS {name}" for name, kind in kinds.items()),
+        "get(array('train', 'val', 'test'), int(id % 3)) AS split",
+        "date_add(DATE '2017-05-01', int(id % 3)) AS event_day",
+        "int(id % 5 = 0) AS event_type",
+    )
+    assert experiment(examples, replace(FEW_TREES, max_rounds=2), *arguments).count() == 2
+    assert len(copies) == n_copies
+    assert threads == threads[:1] * 2
+
+
 def test_elimination_drops_the_inputs_of_least_gain(folders):
     fits = rows_of(jobs.feature_elimination(*folders, settings=FEW_TREES))
     assert [fit["n_features"] for fit in fits] == [25, 20, 15, 10, 5]
