@@ -46,7 +46,8 @@ def window_partitions(spark: SparkSession, n_rows: int) -> int:
     get more tasks, not larger ones. A small table is still spread over the cores.
     """
     useful = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_TASK_ROWS)
-    return max(1, useful, math.ceil(n_rows / setting(spark, TASK_ROWS)))
+    # Given a single partition, Spark would no longer partition by the key.
+    return max(2, useful, math.ceil(n_rows / setting(spark, TASK_ROWS)))
 
 
 def slice_rows(spark: SparkSession, n_rows: int) -> int:
