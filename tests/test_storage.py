@@ -2,6 +2,7 @@
 
 import csv
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -276,3 +277,18 @@ def test_ingesting_the_same_texts_again_adds_nothing(spark, odd_data, tmp_path):
     event_jobs.ingest_event_files(spark, odd_data, str(tmp_path))
     again = event_jobs.ingest_event_files(spark, odd_data, str(tmp_path))
     assert_same_rows(again, run_sql("ingest_event_files", odd_data))
+
+
+def test_kept_rows_free_their_shuffles_at_once_and_survive_a_loss(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+    [folder] = (Path(each.getPath()) for each in blocks.diskBlockManager().localDirs())
+    before, cached = set(folder.rglob("shuffle_*")), set(spark._jsc.getPersistentRDDs())
+    rows = spark.range(3000).selectExpr("id % 1000 AS key").groupBy("key").count()
+    rows = rows.repartition(3, "key", "count").sortWithinPartitions("key")
+    with scratch.kept_on_disk(rows) as kept:
+        first = kept.collect()
+        shuffled = set(folder.rglob("shuffle_*.data")) - before
+        assert sum(file.stat().st_size for file in shuffled) < 1000
+        [lost] = set(spark._jsc.getPersistentRDDs()) - cached
+        blocks.master().removeRdd(lost, True)
+        assert kept.collect() == first and len(first) == 1000
