@@ -273,6 +273,19 @@ def test_large_fits_share_their_rows_and_take_turns(
     assert threads == threads[:1] * 2
 
 
+@pytest.mark.parametrize(
+    ("job", "experiment"),
+    [
+        (jobs.positive_weight_sweep, "sweep_positive_weight"),
+        (jobs.rolling_backtest, "backtest"),
+    ],
+)
+def test_experiments_read_the_feature_set_and_not_a_copy(folders, monkeypatch, job, experiment):
+    monkeypatch.setattr(experiments, experiment, lambda examples, *_: examples)
+    files = job(*folders).inputFiles()
+    assert files and all(f"{folders[2]}/features/" in file for file in files)
+
+
 def test_elimination_drops_the_inputs_of_least_gain(folders):
     fits = rows_of(jobs.feature_elimination(*folders, settings=FEW_TREES))
     assert [fit["n_features"] for fit in fits] == [25, 20, 15, 10, 5]
