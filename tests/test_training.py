@@ -278,6 +278,8 @@ def test_large_fits_share_their_rows_and_take_turns(
     [
         (jobs.positive_weight_sweep, "sweep_positive_weight"),
         (jobs.rolling_backtest, "backtest"),
+        (jobs.feature_elimination, "eliminate_features"),
+        (jobs.hyperparameter_search, "search_tree_shapes"),
     ],
 )
 def test_experiments_read_the_feature_set_and_not_a_copy(folders, monkeypatch, job, experiment):
