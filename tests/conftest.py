@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tripfunnel.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, session_builder
+from tripfunnel.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, TASK_ROWS, session_builder
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +49,16 @@ def sliced(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark) -> SparkSession:
+    """A session like ``cramped`` whose tasks should sort about a hundred rows each."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "100")
+    session.conf.set(MIN_SLICE_ROWS, "40")
+    session.conf.set(MAX_BROADCAST_BYTES, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

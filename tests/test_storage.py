@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from tests import samples
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.samples import HEADER, event, frame
+from tests.tasks import task_sizes
 from tripfunnel import scratch
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.plans.events import jobs as event_jobs
@@ -292,3 +293,13 @@ def test_kept_rows_free_their_shuffles_at_once_and_survive_a_loss(spark):
         [lost] = set(spark._jsc.getPersistentRDDs()) - cached
         blocks.master().removeRdd(lost, True)
         assert kept.collect() == first and len(first) == 1000
+
+
+def test_the_newest_revisions_are_found_in_tasks_of_bounded_size(small_tasks, tmp_path):
+    folder = ResultFolder.at(small_tasks, str(tmp_path))
+    table = RevisedTable(folder, "rows", {"id": "bigint", "size": "int"}, "id", True)
+    for size in (2000, 500):
+        with folder.publish() as version:
+            table.write(small_tasks.range(size).selectExpr("id", f"{size} AS size"), version)
+    assert max(task_sizes(table.read())) < 150
+    assert dict(table.read().collect()) == {n: 500 if n < 500 else 2000 for n in range(2000)}
