@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,18 @@ def test_more_events_give_more_tasks_and_not_larger_ones(spark, source):
         assert sum(sizes) == n_events and max(sizes) < 150
 
 
+def test_a_longer_timeline_gives_more_slices_and_not_larger_ones(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "100")
+    for n_events in (400, 2000):
+        log = frame(session, "travel_log", [event(n, num_adults=n) for n in range(n_events)])
+        events = features.with_context(Timelines.from_log(log))
+        found = events.select("seq", "attempt_n", F.spark_partition_id().alias("task"))
+        found = found.toArrow().sort_by("seq").to_pydict()
+        assert found["attempt_n"] == list(range(1, n_events + 1))
+        assert max(Counter(found["task"]).values()) < 200
+
+
 def test_rejected_rows_keep_their_text_and_name_the_first_fault(spark):
     rows = [
         event(1),

@@ -34,10 +34,20 @@ class Cuts:
     points: tuple[dict, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], n_rows: int) -> Cuts:
-        """Cut every group that would fill over two slices. ``n_rows`` may be an upper bound."""
+    def find(
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        n_rows: int,
+        size: int | None = None,
+    ) -> Cuts:
+        """Cut every group that would fill over two slices. ``n_rows`` may be an upper bound.
+
+        A slice has about ``size`` rows, by default as many as ``slice_rows`` gives.
+        """
         columns = (*group, *order)
-        size = slice_rows(rows.sparkSession, n_rows)
+        size = size or slice_rows(rows.sparkSession, n_rows)
         if n_rows <= 2 * size:
             return cls(columns)
         step = min(SAMPLES_PER_SLICE, size)

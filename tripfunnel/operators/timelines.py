@@ -31,7 +31,7 @@ from tripfunnel.operators.ordering import (
     scan_slices,
 )
 from tripfunnel.scratch import checkpoint, materialize
-from tripfunnel.session import window_partitions
+from tripfunnel.session import TASK_ROWS, setting, slice_rows, window_partitions
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -66,14 +66,14 @@ class Timelines:
             "user_id", F.col("ts").try_cast("timestamp_ntz").alias("ts"), "seq"
         )
         n_rows = log.count()
-        cuts = Cuts.find(positions, _USER, EVENT_TIME_ORDER, n_rows)
+        cuts = _cuts(positions, EVENT_TIME_ORDER, n_rows)
         return cls._lay_out(log, n_rows, cuts, usable_rows, distinct_events)
 
     @classmethod
     def from_usable_rows(cls, rows: DataFrame) -> Timelines:
         """The timelines of a stored table of typed rows, whose copies are removed on the way."""
         n_rows = rows.count()
-        cuts = Cuts.find(rows, _USER, EVENT_TIME_ORDER, n_rows)
+        cuts = _cuts(rows, EVENT_TIME_ORDER, n_rows)
         return cls._lay_out(rows, n_rows, cuts, _unchanged, distinct_events)
 
     @classmethod
@@ -82,7 +82,7 @@ class Timelines:
     ) -> Timelines:
         """The timelines of typed events, which are distinct or become so through ``dedupe``."""
         events, n_rows, _ = materialize(events)
-        cuts = Cuts.find(events, _USER, order, n_rows)
+        cuts = _cuts(events, order, n_rows)
         return cls._lay_out(events, n_rows, cuts, _unchanged, dedupe)
 
     @classmethod
@@ -194,6 +194,13 @@ class Timelines:
         return candidates.unionByName(in_slices.where("NOT is_new_route"))
 
 
+def _cuts(events: DataFrame, order: tuple[str, ...], n_rows: int) -> Cuts:
+    """Cut long timelines. A task holds its slice once per window, so slices stay task-sized."""
+    spark = events.sparkSession
+    size = min(slice_rows(spark, n_rows), setting(spark, TASK_ROWS))
+    return Cuts.find(events, _USER, order, n_rows, size)
+
+
 def _repeats_booking(before: Column) -> Column:
     """Whether this and the preceding event book the same trip. A null never matches."""
     matches = [
