@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.tasks import task_sizes
 from tripfunnel.operators.lookups import Lookup
 from tripfunnel.operators.ordering import (
     SLICE,
@@ -93,6 +94,13 @@ def test_a_hot_key_is_spread_over_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < 600_000 / 2
 
 
+def test_a_larger_join_has_more_tasks_and_not_larger_ones(small_tasks):
+    lookup = Lookup.of(small_tasks.range(4000).selectExpr("id", "-id AS value"), "id")
+    for n_facts in (1000, 4000):
+        sizes = task_sizes(lookup.attach(small_tasks.range(n_facts)))
+        assert sum(sizes) == n_facts and max(sizes) < 150
+
+
 def test_long_text_counts_toward_the_broadcast_limit(spark):
     assert Lookup.of(spark.range(40).selectExpr("id", "'x' AS text"), "id").is_small
     long_texts = spark.range(40).selectExpr("id", "repeat('x', 1000000) AS text")

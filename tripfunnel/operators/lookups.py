@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripfunnel.operators.ordering import SAMPLES_PER_SLICE
 from tripfunnel.scratch import checkpoint, materialize
-from tripfunnel.session import MAX_BROADCAST_BYTES, setting, slice_rows
+from tripfunnel.session import MAX_BROADCAST_BYTES, in_bounded_tasks, setting, slice_rows
 
 # Salts are hashed to partitions, where a few large shares would collide and many small even out.
 _SALTS_PER_SLICE = 8
@@ -74,7 +74,8 @@ class Lookup:
 def _salted_join(
     facts: DataFrame, fact_key: list[str], side: DataFrame, side_key: list[str], how: str
 ) -> DataFrame:
-    hot_keys = _hot_keys(facts, fact_key)
+    n_facts = facts.count()
+    hot_keys = _hot_keys(facts, n_facts, fact_key)
 
     def with_salt(rows: DataFrame, key: list[str], name: str, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), F.xxhash64(*key) == F.col("_hot_key"), "left")
@@ -84,13 +85,14 @@ def _salted_join(
     # The salt is a row's place in its file and not random, so a retried task repeats it.
     facts = with_salt(facts, fact_key, "_salt", F.monotonically_increasing_id() % n_salts)
     side = with_salt(side, side_key, "_side_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    facts = in_bounded_tasks(facts, n_facts, *fact_key, "_salt")
     same_key = _equal([*fact_key, "_salt"], [*side_key, "_side_salt"])
     return facts.join(side.hint("merge"), same_key, how).drop("_salt", "_side_salt")
 
 
-def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, n_facts: int, key: list[str]) -> DataFrame:
     """Hashes of the keys that would fill over two slices; there are fewer of them than slices."""
-    size = slice_rows(facts.sparkSession, facts.count())
+    size = slice_rows(facts.sparkSession, n_facts)
     step = min(SAMPLES_PER_SLICE, size)
     counts = facts.sample(step / size, seed=0).groupBy(F.xxhash64(*key).alias("_hot_key")).count()
     hot = counts.where(F.col("count") > 2 * step)
