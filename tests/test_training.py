@@ -1,6 +1,7 @@
 """Training, checked on held-out rows and by recomputing what its summary claims."""
 
 import json
+import re
 import threading
 from dataclasses import replace
 from datetime import date, timedelta
@@ -14,7 +15,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import column, grouped
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tripfunnel.models import boosting, curves, experiments
+from tripfunnel.models import boosting, curves, experiments, importance
 from tripfunnel.models.boosting import BoostingSettings, fit_boosted_trees
 from tripfunnel.models.curves import early_stop
 from tripfunnel.models.forest import Forest, Node, Tree, outcomes
@@ -101,6 +102,15 @@ def test_more_rows_give_more_ranges_of_margins_and_not_larger_ones(spark):
         assert np.diff([0, *bounds, n_rows]).max() < 80
 
 
+def test_more_rows_to_permute_give_more_tasks(small_tasks, capsys):
+    forest = Forest((Tree(1, (Node(leaf_value=0.0),)),))
+    for n_rows in (200, 2000):
+        examples = made_up_examples(small_tasks, n_rows).selectExpr("*", "1 AS event_type")
+        importance.permutation_importance(examples, forest, n_shuffles=5).explain()
+        plan = capsys.readouterr().out
+        assert re.findall(r"hashpartitioning\(_shuffle.*, (\d+)\)", plan) == [str(n_rows // 20)]
+
+
 def test_the_second_tree_fits_what_the_first_one_leaves(spark):
     examples = made_up_examples(spark, 4800).selectExpr(
         "*",

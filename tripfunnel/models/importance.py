@@ -15,6 +15,7 @@ from tripfunnel.models.curves import total_loss
 from tripfunnel.models.forest import Forest, Tree
 from tripfunnel.schema import MODEL_INPUTS, TARGET
 from tripfunnel.scratch import local_table
+from tripfunnel.session import in_bounded_tasks
 
 N_SHUFFLES = 5
 
@@ -79,12 +80,15 @@ def permutation_importance(
             }
         )
 
-    return (
+    dealt = (
         examples.where(F.lit(bool(n_booked)))
         .withColumn("_shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
         .withColumn("_lot", F.xxhash64("seq", "_shuffle", F.lit(seed)))
         .withColumn("_group", F.pmod("_lot", F.lit(n_groups)))
         .select("_shuffle", "_group", "_lot", TARGET, "weight", *forest.features)
+    )
+    return (
+        in_bounded_tasks(dealt, n_shuffles * n_rows, "_shuffle", "_group")
         .groupBy("_shuffle", "_group")
         .applyInArrow(shuffled_losses, _GROUP_LOSSES)
         .groupBy("feature")
