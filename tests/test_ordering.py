@@ -64,6 +64,13 @@ def test_only_large_groups_are_cut_and_their_slices_are_even(spark):
     assert largest < 2 * slice_rows(spark, 900_000)
 
 
+@pytest.mark.parametrize("group", [["key"], []])
+def test_a_larger_scan_has_more_tasks_and_not_larger_ones(small_tasks, group):
+    rows = small_tasks.range(8000).selectExpr("id div 2 AS key", "id")
+    sizes = task_sizes(scan(rows, group, ["id"], place=RunningSum(F.lit(1))))
+    assert sum(sizes) == 8000 and max(sizes) < 500
+
+
 def test_thousands_of_cuts_are_searched_correctly(spark):
     cuts = Cuts(("id",), tuple({"id": start} for start in range(10, 50_000, 10)))
     assert cuts.assign(spark.range(50_000)).where(f"{SLICE} != id div 10").isEmpty()

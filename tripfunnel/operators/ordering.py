@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from tripfunnel.functions.numbers import computed_once
 from tripfunnel.scratch import materialize
-from tripfunnel.session import shuffle_partitions, slice_rows
+from tripfunnel.session import in_bounded_tasks, shuffle_partitions, slice_rows, window_partitions
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
@@ -201,10 +201,12 @@ def scan(
     rows, n_rows, _ = materialize(rows)
     cuts = Cuts.find(rows, group, order, n_rows)
     if not cuts.points:
-        return scan_groups(rows, group, order, measures)
-    sliced = cuts.assign(rows)
+        spread = in_bounded_tasks(rows, n_rows, *group) if group else rows
+        return scan_groups(spread, group, order, measures)
+    spark, sliced = rows.sparkSession, cuts.assign(rows)
     # With their number given, Spark does not merge partitions that merely compress well.
-    spread = sliced.repartition(shuffle_partitions(rows.sparkSession), *group, SLICE)
+    n_partitions = max(shuffle_partitions(spark), window_partitions(spark, n_rows))
+    spread = sliced.repartition(n_partitions, *group, SLICE)
     return scan_slices(spread, group, order, measures, summarized=sliced).drop(SLICE)
 
 
