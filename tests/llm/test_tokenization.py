@@ -48,6 +48,27 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, library,
             assert row.token_ids == library.encode(row.was), row.was
 
 
+def test_the_lexicon_has_a_file_per_share_of_text_and_not_two_per_block(
+    spark, vocabulary, monkeypatch
+):
+    n_files, store = [], tokenization.store
+
+    def watched(rows):
+        stored = store(rows)
+        n_files.append(len(stored.rows.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(tokenization, "store", watched)
+    monkeypatch.setattr(tokenization, "BLOCK_BYTES", 1000)
+    rng, n_cores = random.Random(3), spark.sparkContext.defaultParallelism
+    documents = table(spark, [(n, prose(rng, 300)) for n in range(n_cores)])
+    encode(documents, vocabulary)
+    assert n_files == [n_cores]
+    monkeypatch.setattr(tokenization, "SEGMENTED_BYTES", 1000)
+    encode(documents, vocabulary)
+    assert n_files[1] > n_cores
+
+
 def test_words_on_both_sides_of_what_a_64_bit_cost_holds(spark, vocabulary, library):
     # From no merge at all to several per character, so the limit is met at many lengths.
     units = ("7", "🛫", "7a7an", "qz", "ab", "=", "internationalisation", "становится")

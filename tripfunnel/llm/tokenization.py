@@ -25,10 +25,11 @@ from tripfunnel.llm.lattice import segment_words
 from tripfunnel.llm.pieces import Vocabulary, WordBag, WordCutter, with_leading_space
 from tripfunnel.llm.tables import Stored, bucket, group_count, store
 from tripfunnel.llm.texts import Texts, hash_stretches, text_function, text_slices
-from tripfunnel.session import shuffle_partitions
 
 BLOCK_BYTES = 12 << 20
 SHARD_WORDS = 1 << 18
+# The lexicon gets one task, and so one file, for this much text.
+SEGMENTED_BYTES = 32 << 20
 # A task answers for as many blocks as share this much text among the shards.
 ANSWERED_BYTES = 1 << 27
 
@@ -79,7 +80,8 @@ def encode(
     size = F.coalesce(F.octet_length(text_column), F.lit(0)) + _ROW_BYTES
     n_bytes = documents.agg(F.sum(size)).first()[0] or 0
     n_blocks = group_count(spark, n_bytes, BLOCK_BYTES)
-    n_partitions = min(2 * n_blocks, 8 * shuffle_partitions(spark))
+    n_busy_cores = min(2 * n_blocks, spark.sparkContext.defaultParallelism)
+    n_partitions = max(n_busy_cores, math.ceil(n_bytes / SEGMENTED_BYTES))
     lexicon = _lexicon(documents.select(text), vocabulary, cutter, n_partitions)
     n_shards = math.ceil(max(1, lexicon.n_rows / SHARD_WORDS))
 
