@@ -1,17 +1,22 @@
 """What the features look like: cardinality, deciles, drift, new categories and correlation."""
 
 import math
+from collections.abc import Iterator
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripfunnel.functions.events import is_labelled, route
 from tripfunnel.functions.times import seconds_between
+from tripfunnel.operators.blocks import blocks_of
 from tripfunnel.operators.ordering import RunningSum, Total, scan
 from tripfunnel.operators.splits import DEFAULT_CUTOFFS, SPLITS, TEST, TRAIN, VAL, Cutoffs, in_split
 from tripfunnel.schema import CATEGORICAL_INPUTS, CODED_INPUTS, CONTINUOUS_INPUTS, TARGET
-from tripfunnel.scratch import local_table
+from tripfunnel.scratch import local_table, temporary_table
+from tripfunnel.session import TASK_ROWS, in_bounded_tasks, setting
 
 # Doubles count as the same value if they agree in this many decimals.
 DISTINCT_DECIMALS = 4
@@ -34,9 +39,9 @@ def column_profile(features: DataFrame) -> DataFrame:
     )
     kinds = {"place": "int", "column_name": "string", "categorical": "int", "data_type": "string"}
     columns = local_table(features.sparkSession, described, kinds)
-    values = F.array(*(value_key(name, kind) for name, kind in features.dtypes))
+    values = temporary_table(_values_by_block(features))
     counts = (
-        features.select(F.posexplode(values).alias("place", "value"))
+        in_bounded_tasks(values, values.count(), "place", "value")
         .distinct()
         .groupBy("place")
         .agg(F.count("*").alias("n_unique"))
@@ -44,6 +49,24 @@ def column_profile(features: DataFrame) -> DataFrame:
     return columns.join(counts, "place", "left").fillna(0, ["n_unique"]).drop("place")
 
 
+def _values_by_block(features: DataFrame) -> DataFrame:
+    """Each column's ``place`` with each ``value``, once per block of rows that has it.
+
+    Left to Spark, a task would keep every value of its input split, and there are several per row.
+    """
+    block_rows = setting(features.sparkSession, TASK_ROWS)
+
+    def distinct_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches, block_rows):
+            for place, column in enumerate(block.columns):
+                values = column.unique()
+                places = np.full(len(values), place, np.int32)
+                yield pa.record_batch({"place": places, "value": values})
+
+    keys = features.select(*(value_key(name, kind).alias(name) for name, kind in features.dtypes))
+    return keys.mapInArrow(distinct_values, "place int, value bigint")
+
+
 def value_key(name: str, kind: str) -> Column:
     """A number, timestamp or rounded double as a bigint that is equal for equal values."""
     value = F.col(name)
