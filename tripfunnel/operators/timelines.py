@@ -38,6 +38,7 @@ Step = Callable[[DataFrame], DataFrame]
 EVENT_TIME_ORDER = ("ts", "seq")
 
 _USER = ("user_id",)
+_MOMENT = ("user_id", "ts")
 # A booking is the last event of its session, so the number of earlier bookings names the session.
 _SESSION = ("user_id", "n_bookings")
 _TRIP = ("origin", "destination", "num_adults", "num_children")
@@ -92,8 +93,11 @@ class Timelines:
         heavy, n_partitions = None, window_partitions(rows.sparkSession, n_rows)
         if cuts.points:
             is_heavy = cuts.divide("user_id")
+            rows, heavy = rows.where(~is_heavy), parse(rows.where(is_heavy))
+            if dedupe is not _unchanged and _has_small_moments(cuts):
+                heavy = heavy.repartition(cuts.n_slices, *_MOMENT)
             # Here copies are removed first, because they may be what makes the user heavy.
-            rows, heavy = rows.where(~is_heavy), cuts.assign(dedupe(parse(rows.where(is_heavy))))
+            heavy = cuts.assign(dedupe(heavy))
         return cls(dedupe(parse(rows).repartition(n_partitions, "user_id")), heavy, cuts)
 
     @property
@@ -181,8 +185,7 @@ class Timelines:
         )
 
     def _mark_new_routes(self, events: DataFrame, *within: str) -> DataFrame:
-        has_route = route().isNotNull()
-        codes = F.least("origin", "destination"), F.greatest("origin", "destination")
+        has_route, codes = route().isNotNull(), _route_codes()
         uses = Window.partitionBy(*_SESSION, *within, has_route, *codes).orderBy(*self.order)
         return events.withColumn("is_new_route", has_route & (F.row_number().over(uses) == 1))
 
@@ -190,8 +193,9 @@ class Timelines:
         # Only a route's first use in each slice can be its first use in the session, so the
         # second window meets one row per slice even if a crawler asks for one route all day.
         in_slices = checkpoint(self._mark_new_routes(events, SLICE))
-        candidates = self._mark_new_routes(in_slices.where("is_new_route"))
-        return candidates.unionByName(in_slices.where("NOT is_new_route"))
+        candidates = in_slices.where("is_new_route")
+        candidates = candidates.repartition(self.cuts.n_slices, *_SESSION, *_route_codes())
+        return self._mark_new_routes(candidates).unionByName(in_slices.where("NOT is_new_route"))
 
 
 def _cuts(events: DataFrame, order: tuple[str, ...], n_rows: int) -> Cuts:
@@ -201,6 +205,20 @@ def _cuts(events: DataFrame, order: tuple[str, ...], n_rows: int) -> Cuts:
     return Cuts.find(events, _USER, order, n_rows, size)
 
 
+def _has_small_moments(cuts: Cuts) -> bool:
+    """Whether the cuts show that a user's rows of one time, and thus all copies, fit in a task.
+
+    A flood of copies must instead be thinned out before its shuffle, as a plain aggregate does.
+    """
+    if cuts.columns[: len(_MOMENT)] != _MOMENT:
+        return False
+    return len({tuple(map(point.get, _MOMENT)) for point in cuts.points}) == len(cuts.points)
+
+
+def _route_codes() -> tuple[Column, Column]:
+    return F.least("origin", "destination"), F.greatest("origin", "destination")
+
+
 def _repeats_booking(before: Column) -> Column:
     """Whether this and the preceding event book the same trip. A null never matches."""
     matches = [
